@@ -1,0 +1,49 @@
+"""Join helpers for dimension tables: broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (grids, regions, windows, months) sent whole to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Used for per-grid or per-region tables joined to cells or stations: their
+    size grows with the number of grids or regions, not with the cells, and the
+    count checks the bound before Spark copies the table to every executor.
+    Beyond the bound the join stays a shuffle join that AQE may still re-plan.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_per_grid(
+    cells: DataFrame,
+    per_grid: DataFrame,
+    keys=("grid_id",),
+    how: str = "inner",
+    block_rows: int = 256,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join cell rows to a table with one row per grid (or region) without a one-key shuffle.
+
+    All cells of a grid share its key, so a plain shuffle join would send a whole
+    raster to one task. A small per-grid table is broadcast; a large one is
+    replicated over row blocks (``row // block_rows``, using its ``height``) so the
+    shuffle key spreads each raster across tasks.
+    """
+    n = per_grid.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return cells.join(F.broadcast(per_grid), list(keys), how)
+    blocks = per_grid.withColumn(
+        "_blk", F.explode(F.sequence(F.lit(0), F.greatest((F.col("height") - 1) / block_rows, F.lit(0)).cast("int")))
+    )
+    return (
+        cells.withColumn("_blk", F.floor(F.col("row") / block_rows).cast("int"))
+        .join(blocks, [*keys, "_blk"], how)
+        .drop("_blk")
+    )
