@@ -266,3 +266,36 @@ def project_parts(parts: DataFrame, project, key=("region_id", "part_id")) -> Da
     per_ring = per_ring.select(*key, "ring", F.transform("_v", lambda p: F.struct(p["x"], p["y"])).alias("pts"))
     per_part = per_ring.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("ring", "pts"))).alias("_r"))
     return per_part.select(*key, F.transform("_r", lambda r: r["pts"]).alias("rings"))
+
+
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, point_key, x: str, y: str, box_key=("region_id",), tile: float = ENVELOPE_TILE
+) -> DataFrame:
+    """(point_key, box_key) for every box (x_min, y_min, x_max, y_max) containing the point.
+
+    Boxes are cut into tiles and points meet only the boxes of their tile.
+    """
+    tiles = boxes.select(
+        *box_key,
+        "x_min",
+        "y_min",
+        "x_max",
+        "y_max",
+        F.explode(F.sequence(F.floor(F.col("x_min") / tile), F.floor(F.col("x_max") / tile))).alias("tx"),
+    ).select(
+        *box_key,
+        "x_min",
+        "y_min",
+        "x_max",
+        "y_max",
+        "tx",
+        F.explode(F.sequence(F.floor(F.col("y_min") / tile), F.floor(F.col("y_max") / tile))).alias("ty"),
+    )
+    pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        *point_key, F.col(x).alias("_px"), F.col(y).alias("_py"),
+        F.floor(F.col(x) / tile).alias("tx"), F.floor(F.col(y) / tile).alias("ty"),
+    )
+    hit = pts.join(tiles, ["tx", "ty"]).filter(
+        F.col("_px").between(F.col("x_min"), F.col("x_max")) & F.col("_py").between(F.col("y_min"), F.col("y_max"))
+    )
+    return hit.select(*point_key, *box_key)
