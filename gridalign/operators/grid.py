@@ -193,3 +193,54 @@ def pixel_floor(x: Column, y: Column, a: Column, c: Column, e: Column, f: Column
 
 def on_grid(row: Column, col: Column, width: Column, height: Column) -> Column:
     return F.coalesce((row >= 0) & (row < height) & (col >= 0) & (col < width), F.lit(False))
+
+
+def suggested_grids(grids: DataFrame, samples: int = 20) -> DataFrame:
+    """A metric target grid of about native resolution covering each degree grid's extent.
+
+    The target CRS is the UTM zone of the grid centre. Points sampled along the
+    four edges are projected and their envelope is the target extent; the cell
+    size is the projected extent's diagonal over the source diagonal in cells, so
+    the target keeps about as many cells as the source.
+    """
+    k = F.sequence(F.lit(0), F.lit(samples))
+    w, h = F.col("width").cast("double"), F.col("height").cast("double")
+    t = F.col("_k") / F.lit(float(samples))
+    edge_pts = F.array(
+        F.struct((t * w).alias("u"), F.lit(0.0).alias("v")),
+        F.struct((t * w).alias("u"), h.alias("v")),
+        F.struct(F.lit(0.0).alias("u"), (t * h).alias("v")),
+        F.struct(w.alias("u"), (t * h).alias("v")),
+    )
+    g = grids.select("grid_id", "a", "b", "c", "d", "e", "f", "width", "height")
+    centre_lon = F.col("c") + F.col("a") * w / 2 + F.col("b") * h / 2
+    centre_lat = F.col("f") + F.col("d") * w / 2 + F.col("e") * h / 2
+    g = g.withColumn("epsg", utm_epsg(centre_lon, centre_lat))
+    pts = g.select("*", F.explode(k).alias("_k")).select("grid_id", "epsg", "a", "b", "c", "d", "e", "f", "width", "height", F.inline(edge_pts))
+    pts = pts.select(
+        "grid_id",
+        "epsg",
+        "width",
+        "height",
+        (F.col("a") * F.col("u") + F.col("b") * F.col("v") + F.col("c")).alias("lon"),
+        (F.col("d") * F.col("u") + F.col("e") * F.col("v") + F.col("f")).alias("lat"),
+    )
+    pts = to_utm(pts, "lon", "lat", "epsg", "px", "py")
+    env = pts.groupBy("grid_id", "epsg", "width", "height").agg(
+        F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1")
+    )
+    diag_px = F.sqrt(F.col("width").cast("double") ** 2 + F.col("height").cast("double") ** 2)
+    res = F.sqrt((F.col("x1") - F.col("x0")) ** 2 + (F.col("y1") - F.col("y0")) ** 2) / diag_px
+    env = env.withColumn("res", res)
+    return env.select(
+        "grid_id",
+        "epsg",
+        F.col("res").alias("a"),
+        F.lit(0.0).alias("b"),
+        F.col("x0").alias("c"),
+        F.lit(0.0).alias("d"),
+        (-F.col("res")).alias("e"),
+        F.col("y1").alias("f"),
+        F.ceil((F.col("x1") - F.col("x0")) / F.col("res")).cast("int").alias("width"),
+        F.ceil((F.col("y1") - F.col("y0")) / F.col("res")).cast("int").alias("height"),
+    )

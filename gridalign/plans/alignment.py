@@ -401,3 +401,79 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             "low_match_warning"
         ),
     )
+
+
+def default_target_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A UTM grid of about native resolution covering each raster's extent, for warps given no target."""
+    grids = RG.read_table(spark, tables_dir, "raster_grids")
+    axes = RG.read_table(spark, tables_dir, "raster_axes")
+    from ..operators.raster import grid_definitions
+
+    return GR.suggested_grids(grid_definitions(grids, axes))
+
+
+def source_centres_on_targets(spark, tables_dir, grids: DataFrame) -> DataFrame:
+    """Population source cells mapped to the common-grid cell containing their centre."""
+    pop = RG.population_grids(spark, tables_dir)
+    cells = RG.masked_population_cells(spark, tables_dir).select("grid_id", "row", "col")
+    meta = pop.select("grid_id", "region_id", F.col("a").alias("_a"), F.col("c").alias("_c"), F.col("e").alias("_e"), F.col("f").alias("_f"), "height")
+    t = broadcast_checked(grids.select("region_id", "epsg", F.col("c").alias("_tc"), F.col("f").alias("_tf"), F.col("width").alias("_tw"), F.col("height").alias("_th")))
+    meta = meta.join(t, "region_id")
+    j = join_per_grid(cells, meta, keys=("grid_id",))
+    j = j.withColumns(
+        {
+            "lon": F.col("_c") + F.col("_a") * (F.col("col") + 0.5),
+            "lat": F.col("_f") + F.col("_e") * (F.col("row") + 0.5),
+        }
+    )
+    from ..functions.utm import to_utm
+
+    j = to_utm(j, "lon", "lat", "epsg", "px", "py")
+    j = j.withColumns(
+        {
+            "t_col": F.floor((F.col("px") - F.col("_tc")) / F.lit(config.RESOLUTION_M)).try_cast("int"),
+            "t_row": F.floor((F.col("_tf") - F.col("py")) / F.lit(config.RESOLUTION_M)).try_cast("int"),
+        }
+    )
+    j = j.filter(GR.on_grid(F.col("t_row"), F.col("t_col"), F.col("_tw"), F.col("_th")))
+    return j.select("grid_id", "row", "col", "region_id", F.col("t_row").alias("_trow"), F.col("t_col").alias("_tcol"))
+
+
+def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFrame:
+    """Population warped onto each region's common grid with each named kernel, stacked by kernel."""
+    grids = RG.region_grids(RG.ward_parts(spark, tables_dir))
+    idx = RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir))
+    cells = RG.masked_population_cells(spark, tables_dir)
+    centres = None
+    out = []
+    for k in kernels:
+        if k == "nearest":
+            part = RS.nearest(idx, cells)
+        elif k in RS.CONVOLUTION_KERNELS:
+            part = RS.convolve(idx, cells, k).drop("month")
+        else:
+            if centres is None:
+                centres = source_centres_on_targets(spark, tables_dir, grids).select(
+                    "grid_id", "row", "col", "region_id", F.col("_trow").alias("t_row"), F.col("_tcol").alias("t_col")
+                )
+            agg = RS.aggregate_kernel(
+                centres.withColumnsRenamed({"t_row": "_tr2", "t_col": "_tc2"}).select(
+                    "grid_id", "row", "col", "region_id", "_tr2", "_tc2"
+                ),
+                idx.withColumnsRenamed({"row": "_tr2", "col": "_tc2"}),
+                cells,
+                k,
+                key=("region_id", "_tr2", "_tc2"),
+            )
+            part = agg.withColumnsRenamed({"_tr2": "row", "_tc2": "col"})
+        out.append(part.select("region_id", "grid_id", "row", "col", "value").withColumn("kernel", F.lit(k)))
+    res = out[0]
+    for p in out[1:]:
+        res = res.unionByName(p)
+    return res.select("region_id", "grid_id", "kernel", "row", "col", "value")
+
+
+def reproject_other_kernels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population warped with cubic, spline, Lanczos and the area kernels, one block of rows per kernel."""
+    others = [k for k in RS.ALL_KERNELS if k not in ("nearest", "bilinear")]
+    return reproject_with_kernels(spark, tables_dir, others)

@@ -146,6 +146,11 @@ def scan_monthly_raster_folder(spark: SparkSession, tables_dir: str) -> DataFram
     return R.date_raster_files(read_table(spark, tables_dir, "raster_files"))
 
 
-def skipped_raster_files(dated: DataFrame) -> DataFrame:
+def count_skipped(dated: DataFrame) -> DataFrame:
     """How many listed rasters were skipped, by status ('undated', 'invalid')."""
     return dated.filter(F.col("status") != "dated").groupBy("status").agg(F.count(F.lit(1)).alias("n_files"))
+
+
+def skipped_raster_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of listed monthly rasters skipped as undated or with an invalid month."""
+    return count_skipped(scan_monthly_raster_folder(spark, tables_dir))
