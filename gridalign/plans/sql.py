@@ -181,13 +181,13 @@ GROUP BY location_id
 
 MASKED_CONCENTRATION_SQL = """
 SELECT c.grid_id, c.month, c.row, c.col,
-       CASE WHEN c.value <> 'NaN'::DOUBLE AND c.value BETWEEN 0.0 AND 1000.0 THEN c.value END AS value
+       CASE WHEN lower(CAST(c.value AS VARCHAR)) NOT IN ('nan', '-nan') AND c.value BETWEEN 0.0 AND 1000.0 THEN c.value END AS value
 FROM raster_cells c JOIN raster_grids g ON c.grid_id = g.grid_id AND g.kind = 'concentration'
 """
 
 MASKED_POPULATION_SQL = """
 SELECT c.grid_id, CAST(NULL AS DATE) AS month, c.row, c.col,
-       CASE WHEN c.value <> 'NaN'::DOUBLE AND (g.nodata IS NULL OR c.value <> g.nodata)
+       CASE WHEN lower(CAST(c.value AS VARCHAR)) NOT IN ('nan', '-nan') AND (g.nodata IS NULL OR c.value <> g.nodata)
                  AND c.value BETWEEN 0.0 AND 50000.0 THEN c.value END AS value
 FROM raster_cells c JOIN raster_grids g ON c.grid_id = g.grid_id AND g.kind = 'population'
 """
@@ -197,11 +197,11 @@ WITH g AS (SELECT grid_id, width, height FROM raster_grids WHERE kind = 'concent
 c AS (SELECT c.* FROM raster_cells c JOIN g USING (grid_id)),
 a AS (
   SELECT grid_id, count(DISTINCT month) AS n_months,
-         count(*) FILTER (WHERE value <> 'NaN'::DOUBLE) AS n_valued,
-         count(*) FILTER (WHERE value <> 'NaN'::DOUBLE AND NOT value BETWEEN 0.0 AND 1000.0) AS n_oor,
-         min(value) FILTER (WHERE value <> 'NaN'::DOUBLE AND value BETWEEN 0.0 AND 1000.0) AS min_value,
-         max(value) FILTER (WHERE value <> 'NaN'::DOUBLE AND value BETWEEN 0.0 AND 1000.0) AS max_value,
-         avg(value) FILTER (WHERE value <> 'NaN'::DOUBLE AND value BETWEEN 0.0 AND 1000.0) AS mean_value
+         count(*) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')) AS n_valued,
+         count(*) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan') AND NOT value BETWEEN 0.0 AND 1000.0) AS n_oor,
+         min(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan') AND value BETWEEN 0.0 AND 1000.0) AS min_value,
+         max(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan') AND value BETWEEN 0.0 AND 1000.0) AS max_value,
+         avg(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan') AND value BETWEEN 0.0 AND 1000.0) AS mean_value
   FROM c GROUP BY grid_id
 ),
 j AS (
@@ -223,7 +223,7 @@ POPULATION_PROFILE_SQL = """
 WITH g AS (SELECT grid_id, width, height, nodata FROM raster_grids WHERE kind = 'population'),
 c AS (
   SELECT c.grid_id,
-         CASE WHEN c.value <> 'NaN'::DOUBLE AND (g.nodata IS NULL OR c.value <> g.nodata) THEN c.value END AS v
+         CASE WHEN lower(CAST(c.value AS VARCHAR)) NOT IN ('nan', '-nan') AND (g.nodata IS NULL OR c.value <> g.nodata) THEN c.value END AS v
   FROM raster_cells c JOIN g USING (grid_id)
 ),
 a AS (
