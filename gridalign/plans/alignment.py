@@ -440,10 +440,16 @@ def source_centres_on_targets(spark, tables_dir, grids: DataFrame) -> DataFrame:
 
 
 def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFrame:
-    """Population warped onto each region's common grid with each named kernel, stacked by kernel."""
+    """Population warped onto each region's common grid with each named kernel, stacked by kernel.
+
+    The target positions in source index space, the masked source cells and the
+    source-centre assignment are written once to the work folder and shared by
+    every kernel, which keeps each kernel's plan short.
+    """
+    out_dir = work_dir(spark, "reproject_kernels")
     grids = RG.region_grids(RG.ward_parts(spark, tables_dir))
-    idx = RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir))
-    cells = RG.masked_population_cells(spark, tables_dir)
+    idx = write_table(RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir)), f"{out_dir}/targets")
+    cells = write_table(RG.masked_population_cells(spark, tables_dir), f"{out_dir}/cells")
     centres = None
     out = []
     for k in kernels:
@@ -453,19 +459,20 @@ def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFra
             part = RS.convolve(idx, cells, k).drop("month")
         else:
             if centres is None:
-                centres = source_centres_on_targets(spark, tables_dir, grids).select(
-                    "grid_id", "row", "col", "region_id", F.col("_trow").alias("t_row"), F.col("_tcol").alias("t_col")
+                centres = write_table(
+                    source_centres_on_targets(spark, tables_dir, grids).select(
+                        "grid_id", "row", "col", "region_id", "_trow", "_tcol"
+                    ),
+                    f"{out_dir}/centres",
                 )
             agg = RS.aggregate_kernel(
-                centres.withColumnsRenamed({"t_row": "_tr2", "t_col": "_tc2"}).select(
-                    "grid_id", "row", "col", "region_id", "_tr2", "_tc2"
-                ),
-                idx.withColumnsRenamed({"row": "_tr2", "col": "_tc2"}),
+                centres.withColumnsRenamed({"_trow": "t_row", "_tcol": "t_col"}),
+                idx.withColumnsRenamed({"row": "t_row", "col": "t_col"}),
                 cells,
                 k,
-                key=("region_id", "_tr2", "_tc2"),
+                key=("region_id", "t_row", "t_col"),
             )
-            part = agg.withColumnsRenamed({"_tr2": "row", "_tc2": "col"})
+            part = agg.withColumnsRenamed({"t_row": "row", "t_col": "col"})
         out.append(part.select("region_id", "grid_id", "row", "col", "value").withColumn("kernel", F.lit(k)))
     res = out[0]
     for p in out[1:]:
