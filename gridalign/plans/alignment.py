@@ -36,10 +36,26 @@ class Regions:
     windows: DataFrame
 
 
-def regions_of(spark: SparkSession, tables_dir: str, resolution: float = config.RESOLUTION_M) -> Regions:
+def regions_of(
+    spark: SparkSession, tables_dir: str, resolution: float = config.RESOLUTION_M, out_dir: str | None = None
+) -> Regions:
+    """Boundaries, grids, masks and crop windows of all regions.
+
+    With ``out_dir`` they are written once and read back, so the many joins that
+    reuse them scan small Parquet tables instead of recomputing projections and
+    polygon spans, and a lost executor does not force that work again.
+    """
     parts = RG.ward_parts(spark, tables_dir)
     grids = RG.region_grids(parts, resolution)
-    return Regions(parts, grids, RG.boundary_mask(parts, grids), GR.nonempty(RG.crop_windows(parts, grids)))
+    if out_dir is not None:
+        parts = write_table(parts, f"{out_dir}/parts")
+        grids = write_table(grids, f"{out_dir}/grids")
+    mask = RG.boundary_mask(parts, grids)
+    windows = GR.nonempty(RG.crop_windows(parts, grids))
+    if out_dir is not None:
+        mask = write_table(mask, f"{out_dir}/mask")
+        windows = write_table(windows, f"{out_dir}/windows")
+    return Regions(parts, grids, mask, windows)
 
 
 def _targets(grids: DataFrame, cells: DataFrame | None = None) -> DataFrame:
@@ -285,12 +301,23 @@ def station_satellite_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def align_stations(spark: SparkSession, tables_dir: str, resolution: float = config.RESOLUTION_M) -> DataFrame:
-    """The station-month table for all regions, as a lazy plan."""
-    r = regions_of(spark, tables_dir, resolution)
+def align_stations(
+    spark: SparkSession, tables_dir: str, resolution: float = config.RESOLUTION_M, out_dir: str | None = None
+) -> DataFrame:
+    """The station-month table for all regions.
+
+    With ``out_dir``, the region tables and the aligned grids are written there
+    first (they are the saved rasters of the alignment, and reading them back
+    keeps the final plan short).
+    """
+    r = regions_of(spark, tables_dir, resolution, out_dir)
     conc = aligned_concentration(spark, tables_dir, r)
     pop, _ = aligned_population(spark, tables_dir, r)
     stations = alignment_stations(spark, tables_dir, r)
+    if out_dir is not None:
+        conc = write_table(conc, f"{out_dir}/aligned_concentration", ["region_id"])
+        pop = write_table(pop, f"{out_dir}/aligned_population", ["region_id"])
+        stations = write_table(stations, f"{out_dir}/stations")
     samples = station_samples(spark, tables_dir, r, conc, pop, stations)
     table = join_ground(samples, RG.stations_frame(spark, tables_dir), ground_means(spark, tables_dir))
     return table.select(
@@ -315,7 +342,7 @@ def align_stations(spark: SparkSession, tables_dir: str, resolution: float = con
 def align_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the station-month table for all regions; return the written table."""
     out = work_dir(spark, "align_station_months")
-    return write_table(align_stations(spark, tables_dir), f"{out}/station_months")
+    return write_table(align_stations(spark, tables_dir, out_dir=out), f"{out}/station_months")
 
 
 def station_month_ground_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,8 +376,10 @@ def station_month_ground_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: CRS, grid shapes, station counts, ground months, rows, matches and the low-match warning."""
-    r = regions_of(spark, tables_dir)
-    table = align_stations(spark, tables_dir)
+    out = work_dir(spark, "alignment_coverage")
+    table = write_table(align_stations(spark, tables_dir, out_dir=out), f"{out}/station_months")
+    read = spark.read.parquet
+    r = Regions(read(f"{out}/parts"), read(f"{out}/grids"), read(f"{out}/mask"), read(f"{out}/windows"))
     per_region = table.groupBy("region_id").agg(
         F.count_distinct("registry_file", "sheet_row").alias("n_stations"),
         F.count_distinct(F.when(F.col("population_at_station").isNull(), F.struct("registry_file", "sheet_row"))).alias(
