@@ -175,11 +175,15 @@ def run_ingestion(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[D
         pieces["readings"] = res.metrics
         return (row[0] if row else 0), res.flagged.count()
 
-    grids = read_table(spark, tables_dir, "raster_grids")
-    axes = read_table(spark, tables_dir, "raster_axes")
-    cells = read_table(spark, tables_dir, "raster_cells")
+    def raster_inputs():
+        return (
+            read_table(spark, tables_dir, "raster_grids"),
+            read_table(spark, tables_dir, "raster_axes"),
+            read_table(spark, tables_dir, "raster_cells"),
+        )
 
     def do_conc():
+        grids, axes, cells = raster_inputs()
         conc = R.grids_of_kind(grids, "concentration")
         res = rasters.ingest_concentration(conc, axes, R.cells_of(cells, conc), f"{out_dir}/concentration")
         n = res.records_in.first()[0]
@@ -188,6 +192,7 @@ def run_ingestion(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[D
         return n, n
 
     def do_pop():
+        grids, axes, cells = raster_inputs()
         pop = R.grids_of_kind(grids, "population")
         res = rasters.ingest_population(pop, axes, R.cells_of(cells, pop), f"{out_dir}/population")
         n = res.records_in.first()[0]

@@ -46,10 +46,18 @@ def _norm(v, digits=6):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, con, sql: str, digits: int = 6):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, con, sql: str, digits: int = 12):
     cols = spark_df.columns
     got = [tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect()]
     rel = con.sql(sql)
@@ -60,4 +68,4 @@ def assert_same_rows(spark_df, con, sql: str, digits: int = 6):
     want.sort(key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)

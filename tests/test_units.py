@@ -168,3 +168,18 @@ def test_bilinear_reproduces_linear_field(spark):
     out = {r.col: r.value for r in RS.convolve(RS.source_index(targets, src), cells, "bilinear").collect()}
     assert abs(out[0] - (2 * 1.2 + 3 * 1.7)) < 1e-9
     assert abs(out[1] - (2 * 2.75 + 3 * 3.5)) < 1e-9
+
+
+def test_ingestion_isolates_a_failing_source(spark, data_root, tmp_path):
+    from gridalign.plans import report
+    from gridalign.sources.tables import read_table
+
+    # a table folder holding only the tabular sources, so both raster loads fail
+    src = f"{data_root}/sf0.001"
+    partial = str(tmp_path / "tables")
+    for t in ("site_registry", "aq_readings"):
+        read_table(spark, src, t).write.parquet(f"{partial}/{t}.parquet")
+    status, rep = report.run_ingestion(spark, partial, str(tmp_path / "out"))
+    got = {r.source: r.status for r in status.collect()}
+    assert got == {"CPCB": "ok", "OpenAQ": "ok", "SatPM": "failed", "WorldPop": "failed"}
+    assert {r.source for r in rep.select("source").distinct().collect()} == {"CPCB", "OpenAQ"}
