@@ -195,6 +195,15 @@ def stations_on_source_grids(stations: DataFrame, grids: DataFrame, tile: float
     their tile, so stations are never paired with every grid.
     """
     b = R.grid_bounds(grids.select("grid_id", "a", "b", "c", "d", "e", "f", "width", "height"))
+    # Rounding can place a point up to half a cell outside the bounds on the grid, so pad by a cell.
+    pad = grids.select("grid_id", F.abs("a").alias("_pa"), F.abs("e").alias("_pe"))
+    b = b.join(pad, "grid_id").select(
+        "grid_id",
+        (F.col("left") - F.col("_pa")).alias("left"),
+        (F.col("right") + F.col("_pa")).alias("right"),
+        (F.col("bottom") - F.col("_pe")).alias("bottom"),
+        (F.col("top") + F.col("_pe")).alias("top"),
+    )
     tiles = b.select(
         "grid_id",
         F.explode(F.sequence(F.floor(F.col("left") / tile), F.floor(F.col("right") / tile))).alias("tx"),

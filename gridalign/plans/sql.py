@@ -356,3 +356,38 @@ SELECT region_id, grid_id,
        CAST(least(ceil(greatest(u0, u1)), width) AS INTEGER) AS col_stop
 FROM j
 """
+
+
+SAMPLE_POPULATION_AT_STATIONS_SQL = f"""
+WITH s AS ({USABLE_STATIONS_SQL}),
+g AS (SELECT grid_id, a, c, e, f, width, height FROM raster_grids WHERE kind = 'population'),
+p AS (
+  SELECT s.station_id, s.registry_file, s.sheet_row, g.grid_id, g.width, g.height,
+         CAST(round_even((s.latitude - g.f) / g.e, 0) AS BIGINT) AS row,
+         CAST(round_even((s.longitude - g.c) / g.a, 0) AS BIGINT) AS col
+  FROM s, g
+),
+m AS ({MASKED_POPULATION_SQL})
+SELECT p.station_id, p.registry_file, p.sheet_row, p.grid_id, CAST(p.row AS INTEGER) AS row,
+       CAST(p.col AS INTEGER) AS col, m.value AS population_at_station
+FROM p LEFT JOIN m ON m.grid_id = p.grid_id AND m.row = p.row AND m.col = p.col
+WHERE p.row >= 0 AND p.row < p.height AND p.col >= 0 AND p.col < p.width
+"""
+
+SAMPLE_CONCENTRATION_AT_STATIONS_SQL = f"""
+WITH s AS ({USABLE_STATIONS_SQL}),
+g AS (SELECT * FROM ({INFER_GEOREFERENCE_SQL}) WHERE grid_id IN (SELECT grid_id FROM raster_grids WHERE kind = 'concentration')),
+months AS (SELECT DISTINCT grid_id, month FROM raster_cells WHERE month IS NOT NULL),
+p AS (
+  SELECT s.station_id, s.registry_file, s.sheet_row, g.grid_id, g.width, g.height,
+         CAST(round_even((s.latitude - g.f) / g.e, 0) AS BIGINT) AS row,
+         CAST(round_even((s.longitude - g.c) / g.a, 0) AS BIGINT) AS col
+  FROM s, g
+),
+m AS ({MASKED_CONCENTRATION_SQL})
+SELECT p.station_id, p.registry_file, p.sheet_row, p.grid_id, mo.month, CAST(p.row AS INTEGER) AS row,
+       CAST(p.col AS INTEGER) AS col, m.value AS satellite_pm25
+FROM p JOIN months mo ON mo.grid_id = p.grid_id
+LEFT JOIN m ON m.grid_id = p.grid_id AND m.month = mo.month AND m.row = p.row AND m.col = p.col
+WHERE p.row >= 0 AND p.row < p.height AND p.col >= 0 AND p.col < p.width
+"""

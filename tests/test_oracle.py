@@ -33,6 +33,8 @@ CASES = {
     "boundary_bbox": (regions.boundary_bbox, S.BOUNDARY_BBOX_SQL),
     "utm_zone_per_region": (regions.utm_zone_per_region, S.UTM_ZONE_PER_REGION_SQL),
     "region_source_window": (regions.region_source_window, S.REGION_SOURCE_WINDOW_SQL),
+    "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
+    "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
 }
 
 
