@@ -7,6 +7,8 @@ The tests run both engines on the same tables and compare the rows.
 
 from __future__ import annotations
 
+from .. import config
+
 # Blank characters trimmed before typing text.
 _BLANKS = "' ' || chr(9) || chr(10) || chr(13)"
 # Plain decimal: optional sign, digits with an optional point, optional exponent.
@@ -391,3 +393,39 @@ FROM p JOIN months mo ON mo.grid_id = p.grid_id
 LEFT JOIN m ON m.grid_id = p.grid_id AND m.month = mo.month AND m.row = p.row AND m.col = p.col
 WHERE p.row >= 0 AND p.row < p.height AND p.col >= 0 AND p.col < p.width
 """
+
+
+_ALIAS_ROWS = ", ".join(
+    f"('{field}', {fi}, '{alias}', {ai})"
+    for fi, (field, names) in enumerate(config.READING_ALIASES.items())
+    for ai, alias in enumerate(names)
+)
+
+RESOLVE_JSON_COLUMNS_SQL = f"""
+WITH k AS (
+  SELECT file_name, line_no, unnest(json_keys(line)) AS key, generate_subscripts(json_keys(line), 1) AS pos
+  FROM reading_json
+),
+first_seen AS (SELECT file_name, key, min((line_no, pos)) AS fs FROM k GROUP BY file_name, key),
+aliases AS (SELECT * FROM (VALUES {_ALIAS_ROWS}) AS v(field, field_ord, alias, alias_rank)),
+hits AS (
+  SELECT f.file_name, a.field, a.alias_rank, f.key, f.fs
+  FROM first_seen f JOIN aliases a ON lower(trim(f.key, {_BLANKS})) = a.alias
+),
+best AS (SELECT file_name, field, arg_max(key, (-alias_rank, fs)) AS source_key FROM hits GROUP BY file_name, field),
+files AS (SELECT DISTINCT file_name FROM reading_json),
+fields AS (SELECT DISTINCT field FROM aliases)
+SELECT files.file_name, fields.field, best.source_key
+FROM files CROSS JOIN fields LEFT JOIN best ON best.file_name = files.file_name AND best.field = fields.field
+"""
+
+_REQUIRED_ROWS = ", ".join(f"('{f}', {i})" for i, f in enumerate(config.READING_REQUIRED))
+
+MISSING_REQUIRED_COLUMNS_SQL = f"""
+WITH r AS ({RESOLVE_JSON_COLUMNS_SQL}),
+req AS (SELECT * FROM (VALUES {_REQUIRED_ROWS}) AS v(field, ord))
+SELECT r.file_name,
+       coalesce(list(r.field ORDER BY req.ord) FILTER (WHERE r.source_key IS NULL), []::VARCHAR[]) AS missing
+FROM r JOIN req ON req.field = r.field
+GROUP BY r.file_name
+"""

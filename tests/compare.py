@@ -29,6 +29,15 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_only(tables_dir: str, tables) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with only the named tables of ``tables_dir`` as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet/*.parquet')")
+    return con
+
+
 def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):

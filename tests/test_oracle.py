@@ -5,7 +5,7 @@ import pytest
 from gridalign.plans import rasters, readings, regions, stations
 from gridalign.plans import sql as S
 
-from .compare import assert_same_rows, duck
+from .compare import assert_same_rows, duck, duck_only
 
 CASES = {
     "ingest_station_registry": (stations.ingest_station_registry, S.FLAGGED_STATIONS_SQL),
@@ -33,6 +33,8 @@ CASES = {
     "boundary_bbox": (regions.boundary_bbox, S.BOUNDARY_BBOX_SQL),
     "utm_zone_per_region": (regions.utm_zone_per_region, S.UTM_ZONE_PER_REGION_SQL),
     "region_source_window": (regions.region_source_window, S.REGION_SOURCE_WINDOW_SQL),
+    "resolve_json_columns": (readings.resolve_json_columns, S.RESOLVE_JSON_COLUMNS_SQL),
+    "missing_required_columns": (readings.missing_required_columns, S.MISSING_REQUIRED_COLUMNS_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
 }
@@ -44,3 +46,18 @@ def test_query_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_json_resolution_matches_sql_on_varied_keys(spark, tmp_path):
+    # made-up JSON lines with other key spellings, clashing keys and a file without a value key
+    lines = [
+        ("a", 1, '{"Location": "s1", " Lat": 19.1, "lng": "92.1", "pollutant": "pm25", "Value": 5, "value ": 7, "datetime": "2024-01-01"}'),
+        ("a", 2, '{"LocationID": "s1", "Latitude": 19.1, "lon": 92.1, "pollutant": "pm25", "measurement": 8, "timestamp": "2024-01-02"}'),
+        ("b", 1, '{"location_id": "s2", "latitude": 19.0, "longitude": 92.0, "parameter": "pm2.5", "date": "2024-01-01"}'),
+        ("c", 1, '{"note": "x"}'),
+    ]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(f"{folder}/reading_json.parquet")
+    con = duck_only(folder, ["reading_json"])
+    assert_same_rows(readings.resolve_json_columns(spark, folder), con, S.RESOLVE_JSON_COLUMNS_SQL)
+    assert_same_rows(readings.missing_required_columns(spark, folder), con, S.MISSING_REQUIRED_COLUMNS_SQL)
