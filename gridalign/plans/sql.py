@@ -429,3 +429,58 @@ SELECT r.file_name,
 FROM r JOIN req ON req.field = r.field
 GROUP BY r.file_name
 """
+
+
+# Per file and field, the winning normalised alias (NULL when unresolved).
+_JSON_FILE_ALIASES = f"""
+WITH k AS (
+  SELECT file_name, line_no, unnest(json_keys(line)) AS key, generate_subscripts(json_keys(line), 1) AS pos
+  FROM reading_json
+),
+first_seen AS (SELECT file_name, key, min((line_no, pos)) AS fs FROM k GROUP BY file_name, key),
+aliases AS (SELECT * FROM (VALUES {_ALIAS_ROWS}) AS v(field, field_ord, alias, alias_rank)),
+hits AS (
+  SELECT f.file_name, a.field, a.alias_rank, a.alias, f.fs
+  FROM first_seen f JOIN aliases a ON lower(trim(f.key, {_BLANKS})) = a.alias
+)
+SELECT file_name, field, arg_max(alias, (-alias_rank, fs)) AS alias FROM hits GROUP BY file_name, field
+"""
+
+
+def _json_field(field: str) -> str:
+    """Text of the last key of the line normalising to the file's alias for ``field``."""
+    key = f"list_filter(json_keys(l.line), lambda k: lower(trim(k, {_BLANKS})) = w.a_{field})[-1]"
+    return f"json_extract_string(l.line, '$.\"' || {key} || '\"')"
+
+
+_JSON_FIELDS = tuple(config.READING_ALIASES)
+
+_JSON_CANONICAL = f"""
+WITH fa AS ({_JSON_FILE_ALIASES}),
+w AS (
+  SELECT file_name, {", ".join(f"max(alias) FILTER (WHERE field = '{f}') AS a_{f}" for f in _JSON_FIELDS)}
+  FROM fa GROUP BY file_name
+)
+SELECT l.file_name, l.line_no,
+       {", ".join(f"{_json_field(f)} AS {f}" for f in _JSON_FIELDS)},
+       w.a_value IS NOT NULL AS has_value
+FROM reading_json l LEFT JOIN w ON w.file_name = l.file_name
+"""
+
+FLAGGED_JSON_READINGS_SQL = f"""
+WITH c AS ({_JSON_CANONICAL}),
+typed AS (
+  SELECT file_name, line_no, location_id, city,
+         {_num('latitude')} AS latitude, {_num('longitude')} AS longitude,
+         parameter, {_num('value')} AS value, unit, {_ts('date')} AS date, 'OpenAQ' AS source, has_value
+  FROM c
+  WHERE lower(parameter) IN ('pm25', 'pm2.5')
+)
+SELECT file_name, line_no, location_id, city, latitude, longitude, parameter, value, unit, date, source,
+  (location_id IS NULL OR latitude IS NULL OR longitude IS NULL OR (has_value AND value IS NULL) OR date IS NULL)
+    AS _flag_missing_core,
+  coalesce(NOT (latitude BETWEEN 6.0 AND 37.5 AND longitude BETWEEN 68.0 AND 97.5), TRUE) AS _flag_out_of_bbox,
+  has_value AND coalesce(NOT (value BETWEEN 0.0 AND 1000.0), TRUE) AS _flag_out_of_range,
+  row_number() OVER (PARTITION BY location_id, date, parameter ORDER BY file_name, line_no) > 1 AS _flag_duplicate
+FROM typed
+"""

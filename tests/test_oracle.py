@@ -34,6 +34,7 @@ CASES = {
     "utm_zone_per_region": (regions.utm_zone_per_region, S.UTM_ZONE_PER_REGION_SQL),
     "region_source_window": (regions.region_source_window, S.REGION_SOURCE_WINDOW_SQL),
     "resolve_json_columns": (readings.resolve_json_columns, S.RESOLVE_JSON_COLUMNS_SQL),
+    "ingest_readings_json": (readings.ingest_readings_json, S.FLAGGED_JSON_READINGS_SQL),
     "missing_required_columns": (readings.missing_required_columns, S.MISSING_REQUIRED_COLUMNS_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
@@ -61,3 +62,4 @@ def test_json_resolution_matches_sql_on_varied_keys(spark, tmp_path):
     con = duck_only(folder, ["reading_json"])
     assert_same_rows(readings.resolve_json_columns(spark, folder), con, S.RESOLVE_JSON_COLUMNS_SQL)
     assert_same_rows(readings.missing_required_columns(spark, folder), con, S.MISSING_REQUIRED_COLUMNS_SQL)
+    assert_same_rows(readings.ingest_readings_json(spark, folder), con, S.FLAGGED_JSON_READINGS_SQL)
