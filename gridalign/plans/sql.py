@@ -484,3 +484,52 @@ SELECT file_name, line_no, location_id, city, latitude, longitude, parameter, va
   row_number() OVER (PARTITION BY location_id, date, parameter ORDER BY file_name, line_no) > 1 AS _flag_duplicate
 FROM typed
 """
+
+
+KEY_CONCERN_PER_SOURCE_SQL = f"""
+WITH sc AS ({STATION_FLAG_COUNTS_SQL}),
+rc AS ({READING_FLAG_COUNTS_SQL}),
+cp AS ({CONCENTRATION_PROFILE_SQL}),
+pp AS ({POPULATION_PROFILE_SQL}),
+counts AS (SELECT * FROM sc UNION ALL SELECT * FROM rc),
+n_in AS (SELECT source, value AS n_records FROM counts WHERE metric = 'records_in'),
+tab AS (
+  SELECT c.source, 'tabular' AS kind, n_in.n_records, c.ordinal, c.metric, c.value
+  FROM counts c JOIN n_in ON n_in.source = c.source
+  WHERE c.metric NOT IN ('records_in', 'records_out', 'total_flags')
+),
+ras AS (
+  SELECT 'SatPM' AS source, 'raster' AS kind, coalesce(sum(n_cells), 0) AS n_records, 1 AS ordinal,
+         'n_nan' AS metric, coalesce(sum(n_nan), 0) AS value FROM cp
+  UNION ALL SELECT 'SatPM', 'raster', coalesce(sum(n_cells), 0), 2, 'n_out_of_range', coalesce(sum(n_out_of_range), 0) FROM cp
+  UNION ALL SELECT 'WorldPop', 'raster', coalesce(sum(n_cells), 0), 1, 'n_nodata', coalesce(sum(n_nodata), 0) FROM pp
+  UNION ALL SELECT 'WorldPop', 'raster', coalesce(sum(n_cells), 0), 2, 'n_out_of_range', coalesce(sum(n_out_of_range), 0) FROM pp
+),
+cand AS (SELECT * FROM tab UNION ALL SELECT * FROM ras)
+SELECT source, kind, CAST(n_records AS BIGINT) AS n_records, metric AS concern, CAST(value AS BIGINT) AS concern_value
+FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY value DESC, ordinal) AS rn FROM cand)
+WHERE rn = 1
+"""
+
+_CONC_METRICS = ("n_months", "n_cells", "n_nan", "pct_nan", "n_out_of_range", "pct_out_of_range", "min_value", "max_value", "mean_value")
+_POP_METRICS = ("n_cells", "n_nodata", "pct_nodata", "n_out_of_range", "pct_out_of_range", "min_value", "max_value", "total_population_sum")
+
+
+def _metric_rows(table: str, source: str, metrics) -> str:
+    names = ", ".join(f"'{m}'" for m in metrics)
+    values = ", ".join(f"CAST({m} AS DOUBLE)" for m in metrics)
+    return f"SELECT '{source}' AS source, grid_id, unnest([{names}]) AS metric, unnest([{values}]) AS value FROM {table}"
+
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH sc AS ({STATION_FLAG_COUNTS_SQL}),
+rc AS ({READING_FLAG_COUNTS_SQL}),
+cp AS ({CONCENTRATION_PROFILE_SQL}),
+pp AS ({POPULATION_PROFILE_SQL}),
+cov AS ({CONCENTRATION_TIME_COVERAGE_SQL})
+SELECT source, CAST(NULL AS VARCHAR) AS grid_id, metric, CAST(value AS DOUBLE) AS value FROM sc
+UNION ALL SELECT source, CAST(NULL AS VARCHAR), metric, CAST(value AS DOUBLE) FROM rc
+UNION ALL {_metric_rows('cp', 'SatPM', _CONC_METRICS)}
+UNION ALL {_metric_rows('cov', 'SatPM', ('n_time_steps',))}
+UNION ALL {_metric_rows('pp', 'WorldPop', _POP_METRICS)}
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridalign.plans import rasters, readings, regions, stations
+from gridalign.plans import rasters, readings, regions, report, stations
 from gridalign.plans import sql as S
 
 from .compare import assert_same_rows, duck, duck_only
@@ -36,6 +36,8 @@ CASES = {
     "resolve_json_columns": (readings.resolve_json_columns, S.RESOLVE_JSON_COLUMNS_SQL),
     "ingest_readings_json": (readings.ingest_readings_json, S.FLAGGED_JSON_READINGS_SQL),
     "missing_required_columns": (readings.missing_required_columns, S.MISSING_REQUIRED_COLUMNS_SQL),
+    "key_concern_per_source": (report.key_concern_per_source, S.KEY_CONCERN_PER_SOURCE_SQL),
+    "data_quality_report": (report.data_quality_report, S.DATA_QUALITY_REPORT_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
 }
