@@ -533,3 +533,19 @@ UNION ALL {_metric_rows('cp', 'SatPM', _CONC_METRICS)}
 UNION ALL {_metric_rows('cov', 'SatPM', ('n_time_steps',))}
 UNION ALL {_metric_rows('pp', 'WorldPop', _POP_METRICS)}
 """
+
+
+INGEST_ALL_SOURCES_SQL = f"""
+SELECT 'CPCB' AS source, 'tabular' AS kind, 'ok' AS status,
+       CAST(count(*) AS BIGINT) AS records_in, CAST(count(*) AS BIGINT) AS records_out
+FROM site_registry
+UNION ALL
+SELECT 'OpenAQ', 'tabular', 'ok', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM aq_readings WHERE lower(parameter) IN ('pm25', 'pm2.5')
+UNION ALL
+SELECT 'SatPM', 'raster', 'ok', CAST(coalesce(sum(n_cells), 0) AS BIGINT), CAST(coalesce(sum(n_cells), 0) AS BIGINT)
+FROM ({CONCENTRATION_PROFILE_SQL})
+UNION ALL
+SELECT 'WorldPop', 'raster', 'ok', CAST(coalesce(sum(n_cells), 0) AS BIGINT), CAST(coalesce(sum(n_cells), 0) AS BIGINT)
+FROM ({POPULATION_PROFILE_SQL})
+"""

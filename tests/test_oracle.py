@@ -38,6 +38,7 @@ CASES = {
     "missing_required_columns": (readings.missing_required_columns, S.MISSING_REQUIRED_COLUMNS_SQL),
     "key_concern_per_source": (report.key_concern_per_source, S.KEY_CONCERN_PER_SOURCE_SQL),
     "data_quality_report": (report.data_quality_report, S.DATA_QUALITY_REPORT_SQL),
+    "ingest_all_sources": (report.ingest_all_sources, S.INGEST_ALL_SOURCES_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
 }
