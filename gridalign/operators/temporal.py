@@ -48,23 +48,36 @@ def monthly_means(
     The mean is over readings, not days. ``latitude`` and ``longitude`` are each the
     first non-NULL value in file order. ``reliable`` marks months at or above the
     threshold and filters nothing.
+
+    Two aggregation steps: per (station, month, file) with numeric orderings only,
+    which Spark runs as a hash aggregate with map-side combine over all rows; then
+    per (station, month) over those much fewer partial rows, where the first
+    coordinates are picked by file name.
     """
+    file_col, line_col = order_cols
     day = utc_day(F.col("date"))
-    order = F.struct(*[F.col(c) for c in order_cols])
     rows = usable.select(
         "location_id",
         month_start(day).alias("month"),
+        F.col(file_col).alias("_file"),
+        F.col(line_col).cast("long").alias("_line"),
         _day_bit(day).alias("_bit"),
         "value",
         "latitude",
         "longitude",
-        order.alias("_order"),
     )
-    agg = rows.groupBy("location_id", "month").agg(
-        F.avg("value").alias("mean_pm25"),
-        F.bit_count(F.bit_or("_bit")).cast("long").alias("days_reported"),
-        F.min_by("latitude", F.when(F.col("latitude").isNotNull(), F.col("_order"))).alias("latitude"),
-        F.min_by("longitude", F.when(F.col("longitude").isNotNull(), F.col("_order"))).alias("longitude"),
+    per_file = rows.groupBy("location_id", "month", "_file").agg(
+        F.sum("value").alias("_sum"),
+        F.count("value").alias("_n"),
+        F.bit_or("_bit").alias("_bits"),
+        F.min_by("latitude", F.when(F.col("latitude").isNotNull(), F.col("_line"))).alias("_lat"),
+        F.min_by("longitude", F.when(F.col("longitude").isNotNull(), F.col("_line"))).alias("_lon"),
+    )
+    agg = per_file.groupBy("location_id", "month").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("mean_pm25"),
+        F.bit_count(F.bit_or("_bits")).cast("long").alias("days_reported"),
+        F.min_by("_lat", F.when(F.col("_lat").isNotNull(), F.col("_file"))).alias("latitude"),
+        F.min_by("_lon", F.when(F.col("_lon").isNotNull(), F.col("_file"))).alias("longitude"),
     )
     return (
         agg.withColumn("days_in_month", days_in_month(F.col("month")))
