@@ -2,7 +2,7 @@
 
 A text is the set of its lower-cased character n-grams, hashed to buckets. Each bucket's value is
 the log ratio of its share among toxic and among other texts, and a logistic regression learns one
-weight for each of the most telling buckets.
+weight for each of the buckets that tell most of toxic texts.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
 
-ORDERS = (3, 4, 5)
+ORDERS = (4, 5, 6)
 BUCKET_BITS = 20
 MAX_PER_CLASS = 4000  # labelled texts of each class that the model is fitted on
 MAX_FEATURES = 1000  # n-gram buckets that keep a weight
 MIN_TEXTS = 3  # buckets seen in fewer training texts are noise
 PIECE_CHARS = 1 << 20
 _FACTORS = np.array(
-    [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64
+    [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63]
+    + [0x2545F4914F6CDD1D],
+    np.uint64,
 )
 
 
@@ -70,7 +72,8 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         (toxic if label else other)[found] += 1
     ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((other + 0.5) / ((1 - labels).sum() + 1))
     telling = np.abs(ratio) * np.sqrt(toxic + other)
-    telling[toxic + other < MIN_TEXTS] = 0
+    # N-grams of harmless texts say little, and a long text has many of them.
+    telling[(toxic + other < MIN_TEXTS) | (ratio < 0)] = 0
     kept = np.sort(np.argsort(-telling, kind="stable")[:MAX_FEATURES])
     kept = kept[telling[kept] > 0]
     place = np.full(size, -1)
