@@ -22,20 +22,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     alone = pairs.filter("high = low").select(F.col("low").alias("node"), F.col("low").alias("component"))
     pairs = write_table(pairs.filter("high <> low").distinct(), f"{folder}/links")
-    done, turn = False, 0
-    while not done:
+    turn = 0
+    while not _is_star_forest(pairs):
         pairs = write_table(_small_star(_large_star(pairs)), f"{folder}/round-{turn}")
         turn += 1
-        # A forest of stars: every high node has one link, and no low node hangs below another.
-        inner = pairs.select(F.col("low").alias("high")).join(pairs.select("high"), "high", "left_semi")
-        several = pairs.groupBy("high").count().filter("count > 1").select("high")
-        done = inner.unionByName(several).isEmpty()
     ends = pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = pairs.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     stars = ends.unionByName(roots)
     return stars.unionByName(alone.distinct().join(stars.select("node"), "node", "left_anti"))
 
 
+def _is_star_forest(pairs: DataFrame) -> bool:
+    """Whether every high node has one link, and no low node hangs below another."""
+    sides = F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up"))))
+    nodes = pairs.select(sides.alias("side")).groupBy("side.node").agg(F.sum("side.up").alias("ups"), F.min("side.up").alias("least"))
+    return nodes.filter("ups > 1 or (ups = 1 and least = 0)").isEmpty()
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest in its neighbourhood."""
     both = pairs.select("high", "low").unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))

@@ -166,11 +166,11 @@ def _join_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(np.append(ready[0], a)), pa.array(np.append(ready[1], b))], ["a", "b"])
 
 
-def verified_links(sets: list[np.ndarray], side: np.ndarray, like: Similarity) -> list[tuple[int, int]]:
-    """Links that connect what is similar among some sets, without links inside a connected part.
+def similar_parts(sets: list[np.ndarray], side: np.ndarray, like: Similarity) -> np.ndarray:
+    """A number for each set, the same for sets that links of similar sets connect.
 
     With two sides, only sets of different sides are compared. The Hamming distance of small parity
-    sketches rules most pairs out; the rest are compared exactly.
+    sketches rules most pairs out; the rest are compared exactly, unless they are connected already.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order], np.int64)
@@ -180,20 +180,20 @@ def verified_links(sets: list[np.ndarray], side: np.ndarray, like: Similarity) -
         spot = mix(sets[i] + np.uint64(7))
         np.bitwise_xor.at(sketch[row], (spot >> np.uint64(6)) % np.uint64(words), np.uint64(1) << (spot & np.uint64(63)))
     part, mixed = np.arange(len(order)), len(set(side.tolist())) > 1
-    side, links = side[order], []
+    side = side[order]
     ends = np.searchsorted(sizes * like.least, sizes * like.most, "right")
     for i in range(len(order)):
         near = np.arange(i + 1, ends[i])
         near = near[(part[near] != part[i]) & ((side[near] != side[i]) | (not mixed))]
         unlike = np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1, dtype=np.int64)
         for j in near[unlike <= like.unshared(sizes[near] + sizes[i])]:
-            if part[i] == part[j]:
-                continue
-            shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
-            if like.most * shared >= like.least * (sizes[i] + sizes[j] - shared):
-                links.append((int(order[i]), int(order[j])))
-                part[part == part[j]] = part[i]
-    return links
+            if part[i] != part[j]:
+                shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if like.most * shared >= like.least * (sizes[i] + sizes[j] - shared):
+                    part[part == part[j]] = part[i]
+    found = np.empty(len(order), np.int64)
+    found[order] = part
+    return found
 
 
 def _verify(like: Similarity):
@@ -202,7 +202,11 @@ def _verify(like: Similarity):
         sets: list[np.ndarray] = []
         for keys, sizes in shingle_sets(texts, like.words):
             sets += np.split(keys, np.cumsum(sizes)[:-1])
-        return [(nodes[i], nodes[j]) for i, j in verified_links(sets, np.array(blocks), like)]
+        parts = similar_parts(sets, np.array(blocks), like).tolist()
+        first: dict[int, int] = {}
+        for part, node in zip(parts, nodes):
+            first[part] = min(node, first.get(part, node))
+        return [(first[part], node) for part, node in zip(parts, nodes) if node != first[part]]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
@@ -246,7 +250,8 @@ def near_duplicate_components(docs: DataFrame, like: Similarity = Similarity())
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    found = texts.join(members, "doc_id")
+    # Members grow with the documents, so they are never broadcast.
+    found = texts.join(members.hint("merge"), "doc_id")
     grouped = found.select("component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "node", "block", "text")
     links = grouped.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node").mapInArrow(_verify(like), "a long, b long")
     linked = connected_components(write_table(links, f"{folder}/links"))
