@@ -88,7 +88,7 @@ def fit(texts: list[str], labels: np.ndarray, good_share: float) -> QualityModel
 
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, max_per_class: int = MAX_PER_CLASS) -> QualityModel:
     """Fit on ``labels.quality`` of a bounded sample of the documents that ``learn_from`` admits."""
-    n = labels.filter(learn_from).agg(F.sum(F.col("quality").cast("int")), F.count("quality")).first()
+    n = labels.filter(learn_from & F.col("quality").isin(0, 1)).agg(F.sum(F.col("quality").cast("int")), F.count("quality")).first()
     good_share = ((n[0] or 0) + 1) / (n[1] + 2)
     sample = labelled_sample(docs, labels, "quality", learn_from, max_per_class)
 
