@@ -14,6 +14,7 @@ connects different texts is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -247,13 +248,23 @@ def near_duplicate_components(docs: DataFrame, like: Similarity = Similarity())
     candidates = connected_components(write_table(joined.distinct(), f"{folder}/candidates"))
 
     members = write_table(candidates.join(nodes, "node"), f"{folder}/members")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
+    # Similar sets are in the same class of sizes or in neighbouring ones: each class meets itself and the next.
+    width = 1.001 * math.log(like.most / like.least) + 0.001
+    members = members.withColumn("class", F.floor(F.log("n_shingles") / width))
+    members = members.withColumn("step", F.explode(F.array("class", F.col("class") - 1)))
+    steps = members.groupBy("component", "step").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"),
+        F.count(F.lit(1)).alias("n_sets"),
+        F.min("class").alias("bottom"),
+    )
+    steps = steps.filter("n_sets > 1 and bottom = step").select("component", "step", "n_blocks")
+    members = members.join(steps, ["component", "step"]).withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     # Members grow with the documents, so they are never broadcast.
     found = texts.join(members.hint("merge"), "doc_id")
-    grouped = found.select("component", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "node", "block", "text")
-    links = grouped.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node").mapInArrow(_verify(like), "a long, b long")
+    grouped = found.select("component", "step", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "node", "block", "text")
+    by = ("component", "step", "low", "high")
+    links = grouped.repartition(*by).sortWithinPartitions(*by, "node").mapInArrow(_verify(like), "a long, b long")
     linked = connected_components(write_table(links, f"{folder}/links"))
 
     named = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
