@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.utm import web_mercator_to_lonlat
-from .joins import broadcast_checked
 
 # Coordinate systems whose vertices are (longitude, latitude) degrees.
 DEGREE_CRS = ("OGC:CRS84", "EPSG:4326")
@@ -202,7 +201,7 @@ def cells_in_rings(
     """
     ids = [k for k in grid_ids if k not in ring_key]
     g = grids.select(*join_key, *ids, "a", "c", "e", "f", "width", "height")
-    ej = edge_rows.join(broadcast_checked(g), list(join_key))
+    ej = edge_rows.join(g, list(join_key))
     r_a = (F.col("y1") - F.col("f")) / F.col("e") - F.lit(0.5)
     r_b = (F.col("y2") - F.col("f")) / F.col("e") - F.lit(0.5)
     lo = F.greatest(F.floor(F.least(r_a, r_b)), F.lit(0)).cast("int")

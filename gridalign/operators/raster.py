@@ -156,7 +156,7 @@ def concentration_profile(grids: DataFrame, cells: DataFrame, value_range=config
     aggregation over the cells, then a join to the (small) grid list.
     """
     lo, hi = value_range
-    v = nan_to_null(F.col("value"))
+    v = F.when(~F.isnan("value"), F.col("value"))  # an infinite value is there, but out of range
     per_grid = cells.groupBy("grid_id").agg(
         F.count_distinct("month").alias("n_months"),
         F.count(v).alias("_n_valued"),
@@ -197,7 +197,7 @@ def population_profile(grids: DataFrame, cells: DataFrame, value_range=config.PO
     """Per population grid: nodata and implausible counts, range and total after masking."""
     lo, hi = value_range
     g = grids.select("grid_id", "width", "height", "nodata")
-    v = nan_to_null(F.col("value"))
+    v = F.when(~F.isnan("value"), F.col("value"))
     v = F.when(F.col("nodata").isNull() | (v != F.col("nodata")), v)
     joined = cells.join(g.select("grid_id", "nodata"), "grid_id")
     per_grid = joined.groupBy("grid_id").agg(

@@ -28,7 +28,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_checked
 
 CONVOLUTION_KERNELS = ("bilinear", "cubic", "cubicspline", "lanczos")
 AGGREGATE_KERNELS = ("average", "sum", "min", "max", "mode", "rms", "med", "q1", "q3")
@@ -54,7 +53,7 @@ def source_index(targets: DataFrame, src_grids: DataFrame, join_key=("region_id"
         F.col("width").alias("_sw"),
         F.col("height").alias("_sh"),
     )
-    t = targets.join(broadcast_checked(g), list(join_key))
+    t = targets.join(g, list(join_key))
     return t.withColumns(
         {
             "_u": (F.col("lon") - F.col("_sc")) / F.col("_sa") - F.lit(0.5),

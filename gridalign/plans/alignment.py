@@ -17,7 +17,6 @@ from .. import config
 from ..operators import geometry as G
 from ..operators import grid as GR
 from ..operators import resample as RS
-from ..operators.joins import broadcast_checked, join_per_grid
 from ..operators.temporal import monthly_means
 from ..operators.validate import usable_readings, validate_readings, validate_stations
 from ..session import work_dir
@@ -63,7 +62,7 @@ def _targets(grids: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     if cells is None:
         return GR.grid_cells_lonlat(grids)
     g = grids.select("region_id", "epsg", "a", "c", "e", "f")
-    t = cells.join(broadcast_checked(g), "region_id").select(
+    t = cells.join(g, "region_id").select(
         "region_id",
         "row",
         "col",
@@ -106,14 +105,14 @@ def preserve_total(warped: DataFrame, footprint: DataFrame) -> tuple[DataFrame,
         F.col("footprint_total") / F.col("warped_total"),
     ).otherwise(F.lit(1.0))
     fac = fac.withColumn("scale_factor", factor)
-    scaled = warped.join(broadcast_checked(fac.select("region_id", "grid_id", "scale_factor")), ["region_id", "grid_id"])
+    scaled = warped.join(fac.select("region_id", "grid_id", "scale_factor"), ["region_id", "grid_id"])
     return scaled.withColumn("value", F.col("value") * F.col("scale_factor")).drop("scale_factor"), fac
 
 
 def clip(cells: DataFrame, mask: DataFrame, windows: DataFrame, extra=("grid_id",)) -> DataFrame:
     """Keep cells inside the boundary mask and re-index them to the crop window."""
     inside = cells.join(mask, ["region_id", "row", "col"], "left_semi")
-    w = broadcast_checked(windows.select("region_id", "row_off", "col_off", "width", "height"))
+    w = windows.select("region_id", "row_off", "col_off", "width", "height")
     j = inside.join(w, "region_id")
     return j.select(
         "region_id",
@@ -173,7 +172,7 @@ def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
 def region_months(spark, tables_dir) -> DataFrame:
     """(region_id, month) of each region's concentration grids, from the cells before masking."""
     conc = RG.concentration_grids(spark, tables_dir).select("grid_id", "region_id")
-    return RG.concentration_months(spark, tables_dir).join(broadcast_checked(conc), "grid_id").select(
+    return RG.concentration_months(spark, tables_dir).join(conc, "grid_id").select(
         "region_id", "month"
     ).distinct()
 
@@ -185,18 +184,18 @@ def station_samples(spark, tables_dir, r: Regions, conc: DataFrame, pop: DataFra
     inner-joined to the (small) station pixels, and only that result is
     left-joined back, so no large table sits on the preserved side of a join.
     """
-    w = broadcast_checked(r.windows.select("region_id", "width", "height", "c", "f", "a", "e"))
+    w = r.windows.select("region_id", "width", "height", "c", "f", "a", "e")
     s = stations.join(w, "region_id")
     row, col = GR.pixel_round(F.col("x"), F.col("y"), F.col("a"), F.col("c"), F.col("e"), F.col("f"))
     s = s.withColumns({"row": row, "col": col})
     s = s.withColumn("on_grid", GR.on_grid(F.col("row"), F.col("col"), F.col("width"), F.col("height")))
     pix = s.select("registry_file", "sheet_row", "station_id", "region_id", "row", "col", "on_grid")
     key = ["region_id", "row", "col"]
-    pix_b = broadcast_checked(pix.filter("on_grid").select(*key).distinct())
+    pix_b = pix.filter("on_grid").select(*key).distinct()
     conc_hit = conc.join(pix_b, key).groupBy(*key, "month").agg(F.min_by("value", "grid_id").alias("satellite_pm25"))
     pop_hit = pop.join(pix_b, key).groupBy(*key).agg(F.min_by("value", "grid_id").alias("population_at_station"))
     months = region_months(spark, tables_dir)
-    rows = pix.join(broadcast_checked(months), "region_id")
+    rows = pix.join(months, "region_id")
     rows = rows.join(conc_hit, [*key, "month"], "left").join(pop_hit, key, "left")
     return rows
 
@@ -270,11 +269,9 @@ def population_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = regions_of(spark, tables_dir)
     cells, fac = aligned_population(spark, tables_dir, r)
     pop_grids = RG.population_grids(spark, tables_dir).select("grid_id", "region_id")
-    source = join_per_grid(
-        RG.masked_population_cells(spark, tables_dir).filter(F.col("value").isNotNull()),
-        pop_grids,
-        keys=("grid_id",),
-    ).groupBy("region_id", "grid_id").agg(F.sum("value").alias("source_total"))
+    totals = RG.masked_population_cells(spark, tables_dir).groupBy("grid_id").agg(F.sum("value").alias("source_total"))
+    source = totals.filter(F.col("source_total").isNotNull()).join(pop_grids, "grid_id")
+    source = source.select("region_id", "grid_id", "source_total")
     after = cells.groupBy("region_id", "grid_id").agg(F.sum("value").alias("aligned_total"))
     out = fac.join(source, ["region_id", "grid_id"], "left").join(after, ["region_id", "grid_id"], "left")
     return out.select(
@@ -354,7 +351,7 @@ def station_month_ground_table(spark: SparkSession, tables_dir: str) -> DataFram
     stations = RG.stations_frame(spark, tables_dir)
     assigned = RG.station_regions(stations, parts).filter(F.col("region_id").isNotNull())
     rows = assigned.select("station_id", "registry_file", "sheet_row", "region_id").join(
-        broadcast_checked(region_months(spark, tables_dir)), "region_id"
+        region_months(spark, tables_dir), "region_id"
     )
     table = join_ground(rows, stations, ground_means(spark, tables_dir)).select(
         "station_id",
@@ -446,9 +443,9 @@ def source_centres_on_targets(spark, tables_dir, grids: DataFrame) -> DataFrame:
     pop = RG.population_grids(spark, tables_dir)
     cells = RG.masked_population_cells(spark, tables_dir).select("grid_id", "row", "col")
     meta = pop.select("grid_id", "region_id", F.col("a").alias("_a"), F.col("c").alias("_c"), F.col("e").alias("_e"), F.col("f").alias("_f"), "height")
-    t = broadcast_checked(grids.select("region_id", "epsg", F.col("c").alias("_tc"), F.col("f").alias("_tf"), F.col("width").alias("_tw"), F.col("height").alias("_th")))
+    t = grids.select("region_id", "epsg", F.col("c").alias("_tc"), F.col("f").alias("_tf"), F.col("width").alias("_tw"), F.col("height").alias("_th"))
     meta = meta.join(t, "region_id")
-    j = join_per_grid(cells, meta, keys=("grid_id",))
+    j = cells.join(meta, "grid_id")
     j = j.withColumns(
         {
             "lon": F.col("_c") + F.col("_a") * (F.col("col") + 0.5),

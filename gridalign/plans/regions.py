@@ -15,7 +15,6 @@ from ..functions.utm import to_utm
 from ..operators import geometry as G
 from ..operators import grid as GR
 from ..operators import raster as R
-from ..operators.joins import broadcast_checked, join_per_grid
 from ..operators.validate import usable_stations as _usable_stations
 from ..operators.validate import validate_stations
 from ..sources.tables import read_registry, read_table
@@ -56,7 +55,7 @@ def region_grids(parts: DataFrame, resolution: float = config.RESOLUTION_M) -> D
 
 def parts_utm(parts: DataFrame) -> DataFrame:
     """Boundary parts with every vertex projected into the region's UTM zone."""
-    zones = broadcast_checked(GR.utm_zones(region_bbox(parts)).select("region_id", "epsg"))
+    zones = GR.utm_zones(region_bbox(parts)).select("region_id", "epsg")
     with_zone = parts.join(zones, "region_id")
 
     def project(df, x, y):
@@ -82,7 +81,7 @@ def station_regions(stations: DataFrame, parts: DataFrame) -> DataFrame:
 def projected_stations(stations_with_region: DataFrame, grids: DataFrame) -> DataFrame:
     """Stations with a region, projected into that region's zone."""
     s = stations_with_region.filter(F.col("region_id").isNotNull()).join(
-        broadcast_checked(grids.select("region_id", "epsg")), "region_id"
+        grids.select("region_id", "epsg"), "region_id"
     )
     return to_utm(s, "longitude", "latitude", "epsg", "x", "y")
 
@@ -142,7 +141,7 @@ def footprint_totals(grids: DataFrame, pop_grids: DataFrame, pop_cells: DataFram
         "height",
         *[v.alias(k) for k, v in GR.bounds_window(F.col("lon_min"), F.col("lat_min"), F.col("lon_max"), F.col("lat_max")).items()],
     )
-    inside = join_per_grid(pop_cells.filter(F.col("value").isNotNull()), win, keys=("grid_id",))
+    inside = pop_cells.filter(F.col("value").isNotNull()).join(win, "grid_id")
     inside = inside.filter(
         (F.col("row") >= F.col("row_off"))
         & (F.col("row") < F.col("row_stop"))
@@ -278,7 +277,7 @@ def station_common_grid_pixel(spark: SparkSession, tables_dir: str) -> DataFrame
     parts = ward_parts(spark, tables_dir)
     grids = region_grids(parts)
     s = projected_stations(station_regions(stations_frame(spark, tables_dir), parts), grids)
-    s = s.join(broadcast_checked(grids.drop("epsg")), "region_id")
+    s = s.join(grids.drop("epsg"), "region_id")
     row, col = GR.pixel_round(F.col("x"), F.col("y"), F.col("a"), F.col("c"), F.col("e"), F.col("f"))
     s = s.withColumns({"row": row, "col": col})
     return s.select(
@@ -361,7 +360,7 @@ def sample_concentration_at_stations(spark: SparkSession, tables_dir: str) -> Da
     """Monthly masked PM2.5 of the source cell under each usable station, per grid and month."""
     on = stations_on_source_grids(stations_frame(spark, tables_dir), concentration_grids(spark, tables_dir))
     months = concentration_months(spark, tables_dir)
-    rows = on.join(broadcast_checked(months), "grid_id")
+    rows = on.join(months, "grid_id")
     cells = masked_concentration_cells(spark, tables_dir).select(
         "grid_id", "month", "row", "col", F.col("value").alias("satellite_pm25")
     )

@@ -13,4 +13,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the written schema, partition values such as "007" keep their type.
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read
+    return reader.parquet(path)

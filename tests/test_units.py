@@ -183,3 +183,34 @@ def test_ingestion_isolates_a_failing_source(spark, data_root, tmp_path):
     got = {r.source: r.status for r in status.collect()}
     assert got == {"CPCB": "ok", "OpenAQ": "ok", "SatPM": "failed", "WorldPop": "failed"}
     assert {r.source for r in rep.select("source").distinct().collect()} == {"CPCB", "OpenAQ"}
+
+
+def test_partition_values_keep_their_type(spark, tmp_path):
+    from gridalign.sources.sinks import write_table
+
+    rows = spark.createDataFrame([("007", 1.0), ("7", 2.0)], "grid_id string, value double")
+    assert {r.grid_id for r in write_table(rows, str(tmp_path / "cells"), ["grid_id"]).collect()} == {"007", "7"}
+
+
+def test_infinite_cells_are_out_of_range_not_missing(spark):
+    from gridalign.operators import raster
+
+    grids = spark.createDataFrame([("g", 2, 2, None)], "grid_id string, width int, height int, nodata double")
+    values = [float("inf"), float("nan"), 5.0]
+    cells = spark.createDataFrame([("g", None, 0, i, v) for i, v in enumerate(values)], "grid_id string, month date, row int, col int, value double")
+    found = raster.population_profile(grids, cells).first()
+    assert (found.n_out_of_range, found.n_nodata, found.max_value) == (1, 2, 5.0)
+
+
+def test_stream_starts_with_a_file_without_pm25(spark, tmp_path):
+    """Made-up readings: the first file has another pollutant only."""
+    from gridalign.streaming import readings as stream
+
+    names = ["source_file", "location_id", "city", "latitude", "longitude", "parameter", "value", "unit", "date"]
+    schema = ", ".join(f"{n} string" for n in names) + ", line_no long"
+    for i, parameter in enumerate(["no2", "pm25"]):
+        row = (f"f{i}", "site_1", "x", "28.6", "77.2", parameter, "10.0", "ug/m3", "2024-01-05", 2)
+        landing = spark.createDataFrame([row], schema)
+        landing.write.mode("append").parquet(str(tmp_path / "landing"))
+        stream.run_readings_stream(spark, str(tmp_path / "landing"), landing.schema, str(tmp_path / "state"))
+    assert stream.flagged_table(spark, str(tmp_path / "state")).count() == 1
