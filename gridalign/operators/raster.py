@@ -145,6 +145,42 @@ def mask_population(cells: DataFrame, grids: DataFrame, value_range=config.POPUL
     )
 
 
+def flag_cells(cells: DataFrame, grids: DataFrame) -> DataFrame:
+    """Cells of known grids with flags instead of masks: implausible values stay for review.
+
+    Only NaN and the grid's nodata value become NULL.
+    """
+    v = nan_to_null(F.col("value"))
+    v = F.when(F.col("nodata").isNull() | (v != F.col("nodata")), v)
+    valued = cells.join(grids.select("grid_id", "kind", "nodata"), "grid_id").withColumn("value", v)
+    population = F.col("kind") == "population"
+    plausible = F.when(population, F.col("value").between(*config.POPULATION_RANGE)).otherwise(
+        F.col("value").between(*config.PM25_RANGE)
+    )
+    return valued.select(
+        "grid_id",
+        "kind",
+        "month",
+        "row",
+        "col",
+        "value",
+        F.col("value").isNull().alias("_flag_missing"),
+        F.coalesce(~plausible, F.lit(False)).alias("_flag_out_of_range"),
+    )
+
+
+def unmasked_profile(flagged: DataFrame) -> DataFrame:
+    """Per grid: flag counts, and range, mean and total over all values that are there."""
+    return flagged.groupBy("grid_id", "kind").agg(
+        F.count_if("_flag_missing").alias("n_missing"),
+        F.count_if("_flag_out_of_range").alias("n_out_of_range"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.sum("value").alias("total_value"),
+    )
+
+
 def _pct3(count, total):
     return F.when(total > 0, F.round(F.lit(100.0) * count / total, 3)).otherwise(F.lit(0.0))
 

@@ -149,8 +149,8 @@ def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
     """Usable stations with the region they align to, projected into its zone.
 
     A station belongs to the least region whose boundary contains it; failing
-    that, to the least region whose grid footprint contains it, so stations just
-    outside a city keep their rows (with empty samples), as a single-city run does.
+    that, to the least region whose grid footprint contains it. Stations outside every
+    footprint stay, with a NULL region.
     """
     stations = RG.stations_frame(spark, tables_dir)
     by_polygon = RG.station_regions(stations, r.parts)
@@ -166,7 +166,15 @@ def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
         F.min("region_id").alias("_near")
     )
     s = by_polygon.join(near, list(key), "left").withColumn("region_id", F.coalesce("region_id", "_near")).drop("_near")
-    return RG.projected_stations(s, r.grids)
+    outside = s.filter(F.col("region_id").isNull())
+    return RG.projected_stations(s, r.grids).unionByName(outside, allowMissingColumns=True)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``region_id``, where a NULL region equals a NULL region."""
+    right = right.withColumnRenamed("region_id", "_region")
+    joined = left.join(right, F.col("region_id").eqNullSafe(F.col("_region")), how)
+    return joined.withColumn("region_id", F.coalesce("region_id", "_region")).drop("_region")
 
 
 def region_months(spark, tables_dir) -> DataFrame:
@@ -183,19 +191,23 @@ def station_samples(spark, tables_dir, r: Regions, conc: DataFrame, pop: DataFra
     Station pixels are rounded on the cropped grid. The cell tables are first
     inner-joined to the (small) station pixels, and only that result is
     left-joined back, so no large table sits on the preserved side of a join.
+    Stations off every grid have empty samples.
     """
     w = r.windows.select("region_id", "width", "height", "c", "f", "a", "e")
-    s = stations.join(w, "region_id")
+    s = stations.join(w, "region_id", "left")
     row, col = GR.pixel_round(F.col("x"), F.col("y"), F.col("a"), F.col("c"), F.col("e"), F.col("f"))
     s = s.withColumns({"row": row, "col": col})
-    s = s.withColumn("on_grid", GR.on_grid(F.col("row"), F.col("col"), F.col("width"), F.col("height")))
+    on_grid = GR.on_grid(F.col("row"), F.col("col"), F.col("width"), F.col("height"))
+    s = s.withColumn("on_grid", F.coalesce(on_grid, F.lit(False)))
     pix = s.select("registry_file", "sheet_row", "station_id", "region_id", "row", "col", "on_grid")
     key = ["region_id", "row", "col"]
     pix_b = pix.filter("on_grid").select(*key).distinct()
     conc_hit = conc.join(pix_b, key).groupBy(*key, "month").agg(F.min_by("value", "grid_id").alias("satellite_pm25"))
     pop_hit = pop.join(pix_b, key).groupBy(*key).agg(F.min_by("value", "grid_id").alias("population_at_station"))
     months = region_months(spark, tables_dir)
-    rows = pix.join(months, "region_id")
+    # A station without a region gets the months of all regions.
+    months = months.unionByName(months.select(F.lit(None).cast("string").alias("region_id"), "month").distinct())
+    rows = null_safe_join(pix, months)
     rows = rows.join(conc_hit, [*key, "month"], "left").join(pop_hit, key, "left")
     return rows
 
@@ -372,7 +384,10 @@ def station_month_ground_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per region: CRS, grid shapes, station counts, ground months, rows, matches and the low-match warning."""
+    """Per region: CRS, grid shapes, station counts, ground months, rows, matches and the low-match warning.
+
+    A row with a NULL region counts the stations outside all of them, if there are any.
+    """
     out = work_dir(spark, "alignment_coverage")
     table = write_table(align_stations(spark, tables_dir, out_dir=out), f"{out}/station_months")
     read = spark.read.parquet
@@ -406,8 +421,8 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "region_id",
         "left",
     )
-    out = shapes.join(per_region, "region_id", "left")
-    out = out.join(n_dupe, "region_id", "left").join(ground, "region_id", "left")
+    out = null_safe_join(shapes, per_region, "full")
+    out = null_safe_join(null_safe_join(out, n_dupe, "left"), ground, "left")
     return out.select(
         "region_id",
         F.concat(F.lit("EPSG:"), F.col("epsg").cast("string")).alias("crs"),

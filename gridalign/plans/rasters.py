@@ -105,6 +105,15 @@ def ingest_population_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_population(pop, axes, R.cells_of(cells, pop), out).cells
 
 
+def flag_raster_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag the cells of all rasters without masking any; write them and a profile of the unmasked values."""
+    grids, _, cells = _inputs(spark, tables_dir)
+    out = work_dir(spark, "flag_raster_cells")
+    flagged = write_table(R.flag_cells(cells, grids), f"{out}/cells_flagged")
+    write_table(R.unmasked_profile(flagged), f"{out}/profile")
+    return flagged
+
+
 def concentration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing and implausible counts before masking, range and mean after, per concentration grid."""
     grids, cells = concentration_inputs(spark, tables_dir)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,14 @@ from ..operators.metrics import reading_flag_counts as _reading_flag_counts
 from ..operators.temporal import low_completeness_summary as _low_completeness_summary
 from ..operators.temporal import monthly_completeness as _monthly_completeness
 from ..operators.temporal import monthly_means
-from ..operators.validate import READING_FLAGS, usable_readings as _usable_readings, validate_readings
+from ..operators.nearest import nearest_station
+from ..operators.quality import flag_duplicates, flag_out_of_bbox, flag_out_of_range
+from ..operators.validate import READING_FLAGS, type_readings, usable_readings as _usable_readings, validate_readings
 from ..session import work_dir
+from ..sources.json_readings import canonical_json_readings, missing_fields, resolve_json_keys
 from ..sources.sinks import write_table
-from ..sources.tables import read_readings
+from ..sources.tables import read_readings, read_table
+from .stations import usable_stations
 
 
 @dataclass
@@ -78,8 +84,6 @@ def reading_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_ground_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground locations whose id equals no usable station id, with their month counts."""
-    from .stations import usable_stations
-
     means = monthly_ground_means(spark, tables_dir)
     ids = usable_stations(spark, tables_dir).select(F.col("station_id").alias("location_id")).distinct()
     unmatched = means.join(ids, "location_id", "left_anti")
@@ -89,69 +93,74 @@ def unmatched_ground_locations(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def match_ground_locations_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ground location with the nearest usable registry station within a kilometre, whatever their ids."""
+    place = F.min(F.struct("source_file", "line_no", "latitude", "longitude")).alias("first")
+    first = usable_readings(spark, tables_dir).groupBy("location_id").agg(place)
+    locations = first.select("location_id", "first.latitude", "first.longitude")
+    found = nearest_station(locations, usable_stations(spark, tables_dir))
+    same = F.when(F.col("distance_m").isNotNull(), F.coalesce(F.col("station_id") == F.col("location_id"), F.lit(False)))
+    return found.withColumn("same_id", same)
+
+
 def flag_json_readings(canonical: DataFrame, bbox: dict | None = None) -> DataFrame:
     """Type and flag canonical JSON readings as the CSV rows are, in (file_name, line_no) order.
 
-    A file without a value key ignores value in the missing check and raises no
-    range flag.
+    Fields without a key in their file are not checked: a file without a pollutant key keeps all
+    its lines, one without a value key raises no range flag.
     """
-    from ..operators.quality import flag_duplicates, flag_out_of_bbox, flag_out_of_range
-    from ..operators.validate import filter_pm25, type_readings
-
     bbox = bbox or config.VALID_BBOX
-    typed = type_readings(filter_pm25(canonical), order_cols=("file_name", "line_no", "_has_value"))
-    has_value = F.col("_has_value")
-    missing = (
-        F.col("location_id").isNull()
-        | F.col("latitude").isNull()
-        | F.col("longitude").isNull()
-        | (has_value & F.col("value").isNull())
-        | F.col("date").isNull()
-    )
+
+    def keyed(field: str):
+        return F.array_contains("_keyed", field)
+
+    kept = canonical.filter(~keyed("parameter") | F.lower("parameter").isin(list(config.PM25_PARAMETERS)))
+    typed = type_readings(kept, order_cols=("file_name", "line_no", "_keyed"))
+    missing = [keyed(f) & F.col(f).isNull() for f in ("location_id", "latitude", "longitude", "value", "date")]
     flagged = typed.withColumns(
         {
-            "_flag_missing_core": missing,
+            "_flag_missing_core": reduce(or_, missing),
             "_flag_out_of_bbox": flag_out_of_bbox(typed, "latitude", "longitude", bbox),
-            "_flag_out_of_range": has_value & flag_out_of_range(typed, "value", *config.PM25_RANGE),
+            "_flag_out_of_range": keyed("value") & flag_out_of_range(typed, "value", *config.PM25_RANGE),
             "_flag_duplicate": flag_duplicates(typed, ["location_id", "date", "parameter"], ("file_name", "line_no")),
         }
     )
-    return flagged.drop("_has_value")
+    return flagged.drop("_keyed")
 
 
 def json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..sources.tables import read_table
-
+    """The main delivery of JSON lines."""
     return read_table(spark, tables_dir, "reading_json")
 
 
+def all_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON lines of the main delivery and of the further exports."""
+    columns = ("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
+    exports = read_table(spark, tables_dir, "json_exports")
+    return json_lines(spark, tables_dir).select(*columns).unionByName(exports.select(*columns))
+
+
 def ingest_json_lines(lines: DataFrame, out_dir: str, bbox: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve keys per file, type, filter and flag JSON readings; write the table and the unresolved fields."""
-    from ..sources.json_readings import canonical_json_readings, missing_fields, resolve_json_keys
-
-    resolution = resolve_json_keys(lines)
+    resolution = write_table(resolve_json_keys(lines), f"{out_dir}/json_keys")
     unresolved = write_table(
         resolution.filter(F.col("source_key").isNull()).select("file_name", "field"), f"{out_dir}/json_unresolved"
     )
-    flagged = write_table(flag_json_readings(canonical_json_readings(lines), bbox), f"{out_dir}/json_flagged")
-    return flagged, unresolved
+    flagged = flag_json_readings(canonical_json_readings(lines, resolution), bbox)
+    return write_table(flagged, f"{out_dir}/json_flagged"), unresolved
 
 
 def ingest_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load JSON-lines readings, resolve their keys per file, keep PM2.5, type, flag and write them."""
-    flagged, _ = ingest_json_lines(json_lines(spark, tables_dir), work_dir(spark, "ingest_readings_json"))
+    flagged, _ = ingest_json_lines(all_json_lines(spark, tables_dir), work_dir(spark, "ingest_readings_json"))
     return flagged
 
 
 def resolve_json_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per JSON file and canonical field, the original key feeding it (NULL when unresolved)."""
-    from ..sources.json_readings import resolve_json_keys
-
     return resolve_json_keys(json_lines(spark, tables_dir)).select("file_name", "field", "source_key")
 
 
 def missing_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per JSON file, the required fields that no key resolves, in required order."""
-    from ..sources.json_readings import missing_fields, resolve_json_keys
-
     return missing_fields(resolve_json_keys(json_lines(spark, tables_dir)))

@@ -431,40 +431,21 @@ GROUP BY r.file_name
 """
 
 
-# Per file and field, the winning normalised alias (NULL when unresolved).
-_JSON_FILE_ALIASES = f"""
-WITH k AS (
-  SELECT file_name, line_no, unnest(json_keys(line)) AS key, generate_subscripts(json_keys(line), 1) AS pos
-  FROM reading_json
-),
-first_seen AS (SELECT file_name, key, min((line_no, pos)) AS fs FROM k GROUP BY file_name, key),
-aliases AS (SELECT * FROM (VALUES {_ALIAS_ROWS}) AS v(field, field_ord, alias, alias_rank)),
-hits AS (
-  SELECT f.file_name, a.field, a.alias_rank, a.alias, f.fs
-  FROM first_seen f JOIN aliases a ON lower(trim(f.key, {_BLANKS})) = a.alias
-)
-SELECT file_name, field, arg_max(alias, (-alias_rank, fs)) AS alias FROM hits GROUP BY file_name, field
-"""
-
-
-def _json_field(field: str) -> str:
-    """Text of the last key of the line normalising to the file's alias for ``field``."""
-    key = f"list_filter(json_keys(l.line), lambda k: lower(trim(k, {_BLANKS})) = w.a_{field})[-1]"
-    return f"json_extract_string(l.line, '$.\"' || {key} || '\"')"
-
-
+_JSON_LINES = """(
+  SELECT file_name, line_no, line FROM reading_json UNION ALL SELECT file_name, CAST(line_no AS INTEGER), line FROM json_exports
+)"""
 _JSON_FIELDS = tuple(config.READING_ALIASES)
 
+# Every line with its fields as text, each read from the one key its file has for it, and the keys themselves.
 _JSON_CANONICAL = f"""
-WITH fa AS ({_JSON_FILE_ALIASES}),
+WITH keys AS ({RESOLVE_JSON_COLUMNS_SQL.replace("reading_json", _JSON_LINES)}),
 w AS (
-  SELECT file_name, {", ".join(f"max(alias) FILTER (WHERE field = '{f}') AS a_{f}" for f in _JSON_FIELDS)}
-  FROM fa GROUP BY file_name
+  SELECT file_name, {", ".join(f"max(source_key) FILTER (WHERE field = '{f}') AS k_{f}" for f in _JSON_FIELDS)}
+  FROM keys GROUP BY file_name
 )
-SELECT l.file_name, l.line_no,
-       {", ".join(f"{_json_field(f)} AS {f}" for f in _JSON_FIELDS)},
-       w.a_value IS NOT NULL AS has_value
-FROM reading_json l LEFT JOIN w ON w.file_name = l.file_name
+SELECT l.file_name, l.line_no, {", ".join(f"k_{f}" for f in _JSON_FIELDS)},
+       {", ".join(f"""json_extract_string(l.line, '$."' || k_{f} || '"') AS {f}""" for f in _JSON_FIELDS)}
+FROM {_JSON_LINES} l LEFT JOIN w ON w.file_name = l.file_name
 """
 
 FLAGGED_JSON_READINGS_SQL = f"""
@@ -472,15 +453,17 @@ WITH c AS ({_JSON_CANONICAL}),
 typed AS (
   SELECT file_name, line_no, location_id, city,
          {_num('latitude')} AS latitude, {_num('longitude')} AS longitude,
-         parameter, {_num('value')} AS value, unit, {_ts('date')} AS date, 'OpenAQ' AS source, has_value
+         parameter, {_num('value')} AS value, unit, {_ts('date')} AS date, 'OpenAQ' AS source,
+         k_location_id, k_latitude, k_longitude, k_value, k_date
   FROM c
-  WHERE lower(parameter) IN ('pm25', 'pm2.5')
+  WHERE k_parameter IS NULL OR lower(parameter) IN ('pm25', 'pm2.5')
 )
 SELECT file_name, line_no, location_id, city, latitude, longitude, parameter, value, unit, date, source,
-  (location_id IS NULL OR latitude IS NULL OR longitude IS NULL OR (has_value AND value IS NULL) OR date IS NULL)
-    AS _flag_missing_core,
+  (k_location_id IS NOT NULL AND location_id IS NULL) OR (k_latitude IS NOT NULL AND latitude IS NULL)
+    OR (k_longitude IS NOT NULL AND longitude IS NULL) OR (k_value IS NOT NULL AND value IS NULL)
+    OR (k_date IS NOT NULL AND date IS NULL) AS _flag_missing_core,
   coalesce(NOT (latitude BETWEEN 6.0 AND 37.5 AND longitude BETWEEN 68.0 AND 97.5), TRUE) AS _flag_out_of_bbox,
-  has_value AND coalesce(NOT (value BETWEEN 0.0 AND 1000.0), TRUE) AS _flag_out_of_range,
+  k_value IS NOT NULL AND coalesce(NOT (value BETWEEN 0.0 AND 1000.0), TRUE) AS _flag_out_of_range,
   row_number() OVER (PARTITION BY location_id, date, parameter ORDER BY file_name, line_no) > 1 AS _flag_duplicate
 FROM typed
 """
@@ -549,3 +532,36 @@ UNION ALL
 SELECT 'WorldPop', 'raster', 'ok', CAST(coalesce(sum(n_cells), 0) AS BIGINT), CAST(coalesce(sum(n_cells), 0) AS BIGINT)
 FROM ({POPULATION_PROFILE_SQL})
 """
+
+
+FLAGGED_RASTER_CELLS_SQL = """
+WITH c AS (
+  SELECT c.grid_id, g.kind, c.month, c.row, c.col,
+         CASE WHEN CAST(c.value AS VARCHAR) <> 'nan' AND (g.nodata IS NULL OR c.value <> g.nodata) THEN c.value END AS value
+  FROM raster_cells c JOIN raster_grids g ON g.grid_id = c.grid_id
+)
+SELECT *, value IS NULL AS _flag_missing,
+       coalesce(value < 0 OR value > CASE kind WHEN 'population' THEN 50000 ELSE 1000 END, FALSE) AS _flag_out_of_range
+FROM c
+"""
+
+# The distance is the haversine on a sphere of mean Earth radius, of every location to every station.
+GROUND_LOCATION_MATCHES_SQL = f"""
+WITH l AS (
+  SELECT location_id, arg_min(latitude, (source_file, line_no)) AS latitude, arg_min(longitude, (source_file, line_no)) AS longitude
+  FROM ({USABLE_READINGS_SQL}) GROUP BY location_id
+),
+near AS (
+  SELECT l.location_id, s.registry_file, s.sheet_row, s.station_id,
+         2 * 6371008.8 * asin(sqrt(pow(sin(radians(s.latitude - l.latitude) / 2), 2)
+           + cos(radians(l.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - l.longitude) / 2), 2))) AS distance_m
+  FROM l CROSS JOIN ({USABLE_STATIONS_SQL}) s
+),
+best AS (
+  SELECT * FROM near WHERE distance_m <= 1000
+  QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY round(distance_m, 6), registry_file, sheet_row) = 1
+)
+SELECT l.location_id, l.latitude, l.longitude, b.registry_file, b.sheet_row, b.station_id, round(b.distance_m, 3) AS distance_m,
+       CASE WHEN b.registry_file IS NOT NULL THEN coalesce(b.station_id = l.location_id, FALSE) END AS same_id
+FROM l LEFT JOIN best b ON b.location_id = l.location_id
+"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.parse import parse_decimal
 from ..operators.metrics import station_flag_counts as _station_flag_counts
+from ..operators.quality import flag_duplicates, flag_out_of_bbox
 from ..operators.validate import (
     STATION_FLAGS,
     clean_stations,
@@ -17,7 +19,7 @@ from ..operators.validate import (
 )
 from ..session import work_dir
 from ..sources.sinks import write_table
-from ..sources.tables import read_registry
+from ..sources.tables import read_registry, read_table
 
 
 @dataclass
@@ -100,3 +102,61 @@ def station_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def colocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate pairs shared by several registry rows."""
     return colocated(flagged_registry(spark, tables_dir))
+
+
+def resolve_sheet_records(sheets: DataFrame) -> DataFrame:
+    """Records of ``sheets(registry_file, sheet_row, cells)`` as canonical text fields.
+
+    Row 1 of a file holds its headers. A field is read from the column of the first alias present,
+    the last such column if several headers are alike. ``_keyed`` lists the fields that have one.
+    A file without row 1 has none.
+    """
+    headers = sheets.filter("sheet_row = 1").select(
+        "registry_file",
+        F.reverse(F.transform("cells", lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))).alias("_names"),
+    )
+
+    def column(aliases: list[str]):
+        from_end = F.coalesce(*(F.nullif(F.array_position("_names", a), F.lit(0)) for a in aliases))
+        return (F.size("_names") - from_end).cast("int")
+
+    places = headers.select("registry_file", *(column(a).alias(f"_at_{f}") for f, a in config.STATION_ALIASES.items()))
+    records = sheets.filter("sheet_row > 1").join(places, "registry_file", "left")
+    keyed = F.array_compact(F.array(*(F.when(F.col(f"_at_{f}").isNotNull(), F.lit(f)) for f in config.STATION_ALIASES)))
+    fields = [F.get("cells", F.col(f"_at_{f}")).alias(f) for f in config.STATION_ALIASES]
+    return records.select("registry_file", "sheet_row", *fields, F.coalesce(keyed, F.array().cast("array<string>")).alias("_keyed"))
+
+
+def flag_sheet_records(records: DataFrame) -> DataFrame:
+    """Type and flag records as the registry is, but each file by itself.
+
+    Fields without a header are not checked for missing or repeated values; a file without
+    coordinate headers misses them all.
+    """
+    typed = records.withColumns({c: parse_decimal(F.col(c)) for c in ("latitude", "longitude")})
+    has_id, has_lat, has_lon = (F.array_contains("_keyed", f) for f in ("station_id", "latitude", "longitude"))
+    missing = (has_lat & F.col("latitude").isNull()) | (has_lon & F.col("longitude").isNull())
+    required = [F.when(~F.array_contains("_keyed", f), F.lit(f)) for f in config.STATION_REQUIRED]
+    order = ("sheet_row",)
+    return typed.select(
+        "registry_file",
+        F.col("sheet_row").cast("long").alias("sheet_row"),
+        *config.STATION_ALIASES,
+        F.lit(config.SOURCE_STATIONS).alias("source"),
+        F.array_compact(F.array(*required)).alias("missing_required"),
+        (missing | ~(has_lat | has_lon)).alias("_flag_missing_coords"),
+        flag_out_of_bbox(typed, "latitude", "longitude", config.VALID_BBOX).alias("_flag_out_of_bbox"),
+        (has_id & flag_duplicates(typed, ["registry_file", "station_id"], order)).alias("_flag_duplicate_station"),
+        ((has_lat | has_lon) & flag_duplicates(typed, ["registry_file", "latitude", "longitude"], order)).alias(
+            "_flag_duplicate_location"
+        ),
+    )
+
+
+def ingest_registry_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load registry sheets as delivered, write the flagged records and each file's missing required columns."""
+    out = work_dir(spark, "ingest_registry_sheets")
+    records = resolve_sheet_records(read_table(spark, tables_dir, "registry_sheets"))
+    flagged = write_table(flag_sheet_records(records), f"{out}/sheets_flagged")
+    write_table(flagged.select("registry_file", "missing_required").distinct(), f"{out}/missing_columns")
+    return flagged

@@ -3,7 +3,8 @@
 Keys resolve per file, as headers do for a table: a key normalises by trimming
 blanks and lower-casing, and for each canonical field the first alias present in
 the file wins. The resolution is computed with one aggregation over the keys of
-all lines and joined back to the lines by file, so no file is gathered in a task.
+all lines. It has few rows for each file, so once it is written Spark broadcasts it
+to the lines rather than shuffling them by file.
 """
 
 from __future__ import annotations
@@ -65,35 +66,23 @@ def missing_fields(resolution: DataFrame, required: Sequence[str] = config.READI
     return per_file.select("file_name", missing.alias("missing"))
 
 
-def _pick(alias_col):
-    """Value of the last entry of a line whose normalised key equals ``alias_col``."""
-    matches = F.filter("_entries", lambda e: e["norm"] == alias_col)
-    return F.when(alias_col.isNotNull(), F.try_element_at(matches, F.lit(-1))["value"])
+def canonical_json_readings(lines: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Lines as canonical text fields plus ``_keyed``, the fields their file has a key for.
 
-
-def canonical_json_readings(lines: DataFrame, aliases: Mapping[str, Sequence[str]] = config.READING_ALIASES) -> DataFrame:
-    """Lines as canonical text fields plus ``_has_value`` (the file has a value key).
-
-    Within a line, among keys normalising to the file's winning alias, the later key
-    wins. JSON numbers arrive as their text, so numbers and numeric strings parse alike.
+    Each field is read from the one key that ``resolution`` names for the whole file; a line
+    without that key has NULL there. JSON numbers arrive as their text, so numbers and numeric
+    strings parse alike.
     """
-    resolution = resolve_json_keys(lines, aliases)
-    per_file = resolution.groupBy("file_name").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("alias"))).alias(f"_alias_{f}") for f in aliases]
-    )
+    source = F.when(F.col("source_key").isNotNull(), F.struct("field", "source_key"))
+    per_file = resolution.groupBy("file_name").agg(F.map_from_entries(F.collect_list(source)).alias("_source"))
     parsed = lines.select(
-        "file_name",
-        "line_no",
-        F.map_entries(F.from_json(F.col("line"), "map<string,string>")).alias("_entries"),
-    )
-    parsed = parsed.withColumn(
-        "_entries",
-        F.transform(
-            "_entries",
-            lambda e: F.struct(F.lower(F.trim(e["key"], F.lit(" \t\r\n"))).alias("norm"), e["value"].alias("value")),
-        ),
+        "file_name", "line_no", F.map_entries(F.from_json(F.col("line"), "map<string,string>")).alias("_entries")
     )
+
+    def value(field: str):
+        key = F.col("_source")[field]
+        return F.try_element_at(F.filter("_entries", lambda e: e["key"] == key), F.lit(-1))["value"]
+
+    fields = [value(f).alias(f) for f in FIELDS]
     joined = parsed.join(per_file, "file_name", "left")
-    out = {f: _pick(F.col(f"_alias_{f}")) for f in aliases}
-    out["_has_value"] = F.col("_alias_value").isNotNull()
-    return joined.select("file_name", "line_no", *[v.alias(k) for k, v in out.items()])
+    return joined.select("file_name", "line_no", *fields, F.map_keys("_source").alias("_keyed"))

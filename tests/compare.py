@@ -17,6 +17,8 @@ TABLES = (
     "raster_cells",
     "raster_files",
     "city_bounds",
+    "json_exports",
+    "registry_sheets",
 )
 
 

@@ -1,8 +1,9 @@
 """Each query against its reference SQL, on the sf0.01 tables and on the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridalign.plans import rasters, readings, regions, report, stations
+from gridalign.plans import alignment, rasters, readings, regions, report, stations
 from gridalign.plans import sql as S
 
 from .compare import assert_same_rows, duck, duck_only
@@ -41,6 +42,7 @@ CASES = {
     "ingest_all_sources": (report.ingest_all_sources, S.INGEST_ALL_SOURCES_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
+    "flag_raster_cells": (rasters.flag_raster_cells, S.FLAGGED_RASTER_CELLS_SQL),
 }
 
 
@@ -62,7 +64,24 @@ def test_json_resolution_matches_sql_on_varied_keys(spark, tmp_path):
     ]
     folder = str(tmp_path / "tables")
     spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(f"{folder}/reading_json.parquet")
-    con = duck_only(folder, ["reading_json"])
+    exports = [("d", 1, '{"sno": 1, "value": "3"}'), ("d", 2, '{"Value": 4, "lat": 19}')]
+    spark.createDataFrame(exports, "file_name string, line_no long, line string").write.parquet(f"{folder}/json_exports.parquet")
+    con = duck_only(folder, ["reading_json", "json_exports"])
     assert_same_rows(readings.resolve_json_columns(spark, folder), con, S.RESOLVE_JSON_COLUMNS_SQL)
     assert_same_rows(readings.missing_required_columns(spark, folder), con, S.MISSING_REQUIRED_COLUMNS_SQL)
     assert_same_rows(readings.ingest_readings_json(spark, folder), con, S.FLAGGED_JSON_READINGS_SQL)
+
+
+def test_ground_locations_meet_their_nearest_station(spark, sf001):
+    found = readings.match_ground_locations_by_distance(spark, sf001)
+    assert_same_rows(found.withColumn("distance_m", F.round("distance_m", 3)), duck(sf001), S.GROUND_LOCATION_MATCHES_SQL)
+
+
+def test_alignment_keeps_every_usable_station(spark, sf001):
+    key = ("registry_file", "sheet_row")
+    table = alignment.align_station_months(spark, sf001)
+    rows = {tuple(r) for r in table.select(*key).distinct().collect()}
+    assert rows == {tuple(r) for r in stations.usable_stations(spark, sf001).select(*key).collect()}
+    outside = table.filter("region_id IS NULL").select("satellite_pm25", "population_at_station").distinct().collect()
+    assert all(tuple(r) == (None, None) for r in outside)
+    assert table.groupBy(*key, "month").count().filter("count > 1").isEmpty()

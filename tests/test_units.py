@@ -9,6 +9,7 @@ from gridalign.functions.parse import parse_decimal, parse_utc_timestamp
 from gridalign.functions.utm import from_utm, to_utm, utm_epsg
 from gridalign.operators import geometry as G
 from gridalign.operators import grid as GR
+from gridalign.plans.stations import flag_sheet_records, resolve_sheet_records
 from gridalign.sources.columns import resolve_header_names
 from gridalign.sources.json_readings import canonical_json_readings, missing_fields, resolve_json_keys
 
@@ -54,10 +55,36 @@ def test_json_key_resolution(spark):
     assert res[("b", "value")] is None and res[("b", "unit")] is None
     missing = {r.file_name: r.missing for r in missing_fields(resolve_json_keys(df)).collect()}
     assert missing == {"a": [], "b": ["value"]}
-    canon = {(r.file_name, r.line_no): r for r in canonical_json_readings(df).collect()}
+    canon = {(r.file_name, r.line_no): r for r in canonical_json_readings(df, resolve_json_keys(df)).collect()}
     assert canon[("a", 1)].value == "7"
-    assert canon[("a", 2)].value == "8"
-    assert canon[("b", 1)]._has_value is False
+    assert canon[("a", 2)].value is None  # its file's values are under the other key
+    assert "value" in canon[("a", 1)]._keyed and "value" not in canon[("b", 1)]._keyed
+
+
+def test_sheet_headers_resolve_per_file(spark):
+    # made-up registry sheets: repeated headers, a short row, and files without coordinates or without an id
+    sheets = [
+        ("a", 1, [" Station Code", "LAT", "Long ", "lat", "City"]),
+        ("a", 2, ["s1", "1", "77.5", "28.5", "Delhi"]),
+        ("a", 3, ["s1", "1", "77.5", "28.5"]),
+        ("a", 4, ["s2", "1", None, "95", "Delhi"]),
+        ("b", 1, ["Name", "location"]),
+        ("b", 2, ["x", "Pune"]),
+        ("b", 3, ["x", "Pune"]),
+    ]
+    df = spark.createDataFrame(sheets, "registry_file string, sheet_row long, cells array<string>")
+    found = {(r.registry_file, r.sheet_row): r for r in flag_sheet_records(resolve_sheet_records(df)).collect()}
+    flags = {k: tuple(r[c] for c in r.asDict() if c.startswith("_flag_")) for k, r in found.items()}
+    assert (found["a", 2].station_id, found["a", 2].latitude, found["a", 2].longitude) == ("s1", 28.5, 77.5)
+    assert found["a", 3].city is None and found["a", 3].missing_required == []
+    assert found["b", 2].missing_required == ["station_id", "latitude", "longitude"] and found["b", 2].city == "Pune"
+    assert flags == {
+        ("a", 2): (False, False, False, False),
+        ("a", 3): (False, False, True, True),
+        ("a", 4): (True, True, False, False),
+        ("b", 2): (True, True, False, False),
+        ("b", 3): (True, True, False, False),
+    }
 
 
 def test_utm_known_point(spark):
