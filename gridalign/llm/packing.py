@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import work_dir
+from ..sources.sinks import write_table
 from .mixing import word_count
 
 MAX_LENGTH = 2048  # longer documents are split into sequences of this length
@@ -53,7 +55,9 @@ def sequences(docs: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
 
     Words are runs of characters other than ASCII white space. Documents without words have no sequence.
     """
-    sized = docs.select("doc_id", word_count(F.col("text")).alias("_size")).filter("_size > 0")
+    sized = docs.select("doc_id", word_count(F.col("text")).alias("_size"))
+    # Written once: every later step needs the lengths, and counting words is the costly part.
+    sized = write_table(sized, f"{work_dir(docs.sparkSession, 'packing')}/lengths").filter("_size > 0")
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_size") - 1, F.lit(max_length).cast("long")))
     cut = sized.select("doc_id", "_size", start.alias("first_word"))
     return cut.select("doc_id", "first_word", F.least(F.col("_size") - F.col("first_word"), F.lit(max_length)).alias("length"))
