@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
+from ..session import work_dir
+from ..sources.sinks import write_table
+
 MAX_ROUNDS = 3  # a document is taken this often at most
 SLICE_BITS = 10  # a source's queue is summed in 2 ** 10 parts side by side
 
@@ -89,6 +92,8 @@ def fair_queue(docs: DataFrame, targets: DataFrame, max_rounds: int = MAX_ROUNDS
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """For every row of ``docs(doc_id, text, source)`` what a mix with cyclic source weights takes of it."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Written once: sources, slices and queues all need the sizes, and counting words is the costly part.
+    sized = write_table(sized, f"{work_dir(docs.sparkSession, 'mixing')}/sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return fair_queue(sized, source_targets(cyclic_weights(sources, weights), max_rounds), max_rounds)
 
