@@ -1,9 +1,9 @@
 """Near duplicates: a parity-sketch join on sets of word shingles.
 
 Every shingle flips one position of a wide bit sketch, so two sketches differ in at most as many
-positions as the sets have unshared shingles. The sketch is cut into more segments than a pair at
-the threshold can disturb: similar sets agree on a whole segment, and an equality join on segments
-finds them. Sets are joined per band of sizes, because the number of segments depends on the size.
+positions as the sets have unshared shingles. The sketch is cut into groups of three segments, more
+than a pair at the threshold can disturb: similar sets agree on two segments of some group, and an
+equality join on such pairs of segments finds them. Sets are joined per band of sizes, because the number of segments depends on the size.
 What the join finds is verified exactly on the shingle sets.
 
 Equal sets are one node from the start, a segment shared by many sets links them to one of them
@@ -29,6 +29,7 @@ from .components import connected_components
 from .words import mix, shingle_sets
 
 BAND_GROWTH = 1.5  # sizes of a band's sets differ by this factor at most
+SPARE_GROUPS = 8  # one more group of segments for so many unshared shingles, to choose from
 BLOCK_SHINGLES = 1 << 21  # a task verifies two blocks of about so many shingles
 HELD_SEGMENTS = 1 << 21  # segments that a task links on its own before it passes them on
 
@@ -50,42 +51,63 @@ class Similarity:
         return total * (self.most - self.least) // (self.most + self.least)
 
 
-def _bands(like: Similarity, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each band up to ``largest``, the unshared shingles it must bear, and its segments."""
+def _bands(like: Similarity, largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """First size of each band up to ``largest``, and its groups of three segments."""
     first = [1]
     while first[-1] <= largest:
         first.append(max(first[-1] + 1, int(first[-1] * BAND_GROWTH)))
     starts = np.array(first, np.int64)
     # The smaller set of a pair is in the band, the larger at most 1 / similarity times as large.
     bearable = (starts[1:] - 1) * (like.most - like.least) // like.least
-    return starts[:-1], bearable, np.where(bearable == 0, 1, bearable + 2 + bearable // 5)
+    return starts[:-1], np.where(bearable == 0, 0, bearable // 2 + 1 + bearable // SPARE_GROUPS)
 
 
 def _segments(keys: np.ndarray, sizes: np.ndarray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Joinable segment values of some sets, and the set that each belongs to."""
-    starts, bearable, n_segments = _bands(like, int(sizes.max(initial=1)))
+    """Joinable values of some sets, and the set that each belongs to.
+
+    A value stands for two of the three segments of a group. To disturb all values of a group, a pair
+    of sets must differ in two of its segments, so groups for half the unshared shingles suffice.
+    Values of few shingles would meet by chance: a set leaves them out as far as the rest still
+    suffice. Both sets of a pair rank a value that they share alike, so one of those that the
+    stricter set keeps is kept by the other too.
+    """
+    starts, n_groups = _bands(like, int(sizes.max(initial=1)))
     own = np.searchsorted(starts, sizes, "right") - 1
     # A set also joins the band below if a similar smaller set can be there.
     below = (own > 0) & (sizes * like.least <= (starts[own] - 1) * like.most) & (sizes > 0)
     entries = np.concatenate([np.flatnonzero(sizes > 0), np.flatnonzero(below)])
     band = np.concatenate([own[sizes > 0], own[below] - 1])
-    begins = np.cumsum(sizes) - sizes
-    counts = sizes[entries]
+    partner = np.concatenate([sizes[sizes > 0] * like.most // like.least, starts[own[below]] - 1])
+    some = n_groups[band] > 0  # without groups, only equal sets are similar
+    entries, band, partner = entries[some], band[some], partner[some]
+    bearable, groups = like.unshared(sizes[entries] + partner), n_groups[band]
+
+    begins, counts = np.cumsum(sizes) - sizes, sizes[entries]
     at = np.repeat(begins[entries] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    width = n_segments[band]
-    offsets = np.cumsum(width) - width
+    offsets = np.cumsum(groups) - groups
     codes = mix(keys[at] + np.uint64(1))
-    place = ((codes >> np.uint64(32)) * np.repeat(width, counts).astype(np.uint64)) >> np.uint64(32)
-    slots = np.repeat(offsets, counts) + place.astype(np.int64)
-    parity = np.zeros(int(width.sum()), np.uint64)
+    place = ((codes >> np.uint64(32)) * np.repeat(3 * groups, counts).astype(np.uint64)) >> np.uint64(32)
+    slots = np.repeat(3 * offsets, counts) + place.astype(np.int64)
+    parity = np.zeros(3 * int(groups.sum()), np.uint64)
     np.bitwise_xor.at(parity, slots, mix(codes))
-    filled = np.bincount(slots, minlength=len(parity)) > 0
-    entry = np.repeat(np.arange(len(entries)), width)
-    # With more filled segments than can be disturbed, a filled one must agree, and empty ones can go.
-    enough = np.bincount(entry[filled], minlength=len(entries)) > bearable[band]
-    kept = filled | ~enough[entry]
-    number = (np.arange(len(parity)) - offsets[entry]).astype(np.uint64) + (band[entry].astype(np.uint64) << np.uint64(32))
-    return mix(parity ^ mix(number + np.uint64(1)))[kept], entries[entry[kept]]
+    held = np.bincount(slots, minlength=len(parity)).reshape(-1, 3)
+    entry = np.repeat(np.arange(len(entries)), groups)
+    number = np.arange(len(parity)) - np.repeat(3 * offsets, 3 * groups)
+    number = number.astype(np.uint64) + (np.repeat(band, 3 * groups).astype(np.uint64) << np.uint64(32))
+    parity = mix(parity ^ mix(number + np.uint64(1))).reshape(-1, 3)
+    values = mix(parity + np.uint64(3) * parity[:, [1, 2, 0]])
+    rank = 4 * (held + held[:, [1, 2, 0]]) + (values & np.uint64(3)).astype(np.int64)
+    rank[held + held[:, [1, 2, 0]] == 0] = 0
+
+    # The highest rank from which a set's values still suffice, by bisection; from 0 on all are kept.
+    low, high = np.zeros(len(entries), np.int64), np.full(len(entries), int(rank.max(initial=0)) + 1)
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        left = (rank >= middle[entry][:, None]).sum(axis=1)
+        enough = np.bincount(entry, np.array([0, 1, 1, 2])[left], len(entries)) > bearable
+        low, high = np.where(enough, middle, low), np.where(enough, high, middle)
+    kept = rank >= low[entry][:, None]
+    return values[kept], np.repeat(entries[entry], kept.sum(axis=1))
 
 
 def _set_ids(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
