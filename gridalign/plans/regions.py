@@ -221,6 +221,15 @@ def stations_on_source_grids(stations: DataFrame, grids: DataFrame, tile: float
     )
 
 
+def cells_at(pixels: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells that lie under one of ``pixels`` (grid_id, row, col).
+
+    The pixels of stations are few, so Spark can send them to the cells; a left join from the
+    stations alone would shuffle every raster.
+    """
+    return cells.join(pixels.select("grid_id", "row", "col"), ["grid_id", "row", "col"], "left_semi")
+
+
 # ---------------------------------------------------------------- registered queries
 
 
@@ -351,7 +360,7 @@ def sample_population_at_stations(spark: SparkSession, tables_dir: str) -> DataF
     """Masked population of the source cell under each usable station, per population grid."""
     on = stations_on_source_grids(stations_frame(spark, tables_dir), population_grids(spark, tables_dir))
     cells = masked_population_cells(spark, tables_dir).select("grid_id", "row", "col", F.col("value").alias("population_at_station"))
-    return on.join(cells, ["grid_id", "row", "col"], "left").select(
+    return on.join(cells_at(on, cells), ["grid_id", "row", "col"], "left").select(
         "station_id", "registry_file", "sheet_row", "grid_id", "row", "col", "population_at_station"
     )
 
@@ -364,6 +373,6 @@ def sample_concentration_at_stations(spark: SparkSession, tables_dir: str) -> Da
     cells = masked_concentration_cells(spark, tables_dir).select(
         "grid_id", "month", "row", "col", F.col("value").alias("satellite_pm25")
     )
-    return rows.join(cells, ["grid_id", "month", "row", "col"], "left").select(
+    return rows.join(cells_at(on, cells), ["grid_id", "month", "row", "col"], "left").select(
         "station_id", "registry_file", "sheet_row", "grid_id", "month", "row", "col", "satellite_pm25"
     )
