@@ -17,6 +17,8 @@ from ..operators import grid as GR
 from ..operators import raster as R
 from ..operators.validate import usable_stations as _usable_stations
 from ..operators.validate import validate_stations
+from ..session import work_dir
+from ..sources.sinks import write_table
 from ..sources.tables import read_registry, read_table
 
 
@@ -221,6 +223,13 @@ def stations_on_source_grids(stations: DataFrame, grids: DataFrame, tile: float
     )
 
 
+def station_pixels(spark: SparkSession, tables_dir: str, grids: DataFrame) -> DataFrame:
+    """Pixels of the usable stations on source grids, written so that Spark knows their size when it plans joins."""
+    on = stations_on_source_grids(stations_frame(spark, tables_dir), grids)
+    on = on.select("station_id", "registry_file", "sheet_row", "grid_id", "row", "col")
+    return write_table(on, f"{work_dir(spark, 'station-pixels')}/pixels")
+
+
 def cells_at(pixels: DataFrame, cells: DataFrame) -> DataFrame:
     """Cells that lie under one of ``pixels`` (grid_id, row, col).
 
@@ -358,7 +367,7 @@ def ward_population_in_boundary(spark: SparkSession, tables_dir: str) -> DataFra
 
 def sample_population_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked population of the source cell under each usable station, per population grid."""
-    on = stations_on_source_grids(stations_frame(spark, tables_dir), population_grids(spark, tables_dir))
+    on = station_pixels(spark, tables_dir, population_grids(spark, tables_dir))
     cells = masked_population_cells(spark, tables_dir).select("grid_id", "row", "col", F.col("value").alias("population_at_station"))
     return on.join(cells_at(on, cells), ["grid_id", "row", "col"], "left").select(
         "station_id", "registry_file", "sheet_row", "grid_id", "row", "col", "population_at_station"
@@ -367,7 +376,7 @@ def sample_population_at_stations(spark: SparkSession, tables_dir: str) -> DataF
 
 def sample_concentration_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly masked PM2.5 of the source cell under each usable station, per grid and month."""
-    on = stations_on_source_grids(stations_frame(spark, tables_dir), concentration_grids(spark, tables_dir))
+    on = station_pixels(spark, tables_dir, concentration_grids(spark, tables_dir))
     months = concentration_months(spark, tables_dir)
     rows = on.join(months, "grid_id")
     cells = masked_concentration_cells(spark, tables_dir).select(
