@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 from . import (
     exact_duplicates,
+    fill_middle,
     html_text,
+    language_id,
     mixing,
     near_duplicates,
     ngram_model,
     packing,
     quality,
+    token_alignment,
     toxicity,
     url_rules,
     vector_search,
@@ -99,3 +106,47 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = ngram_model.score_texts(docs, model)
     total = F.lit(model.words.total).cast("long")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", total.alias("train_tokens"), "base_score", "score")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of each document, learnt from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold(4) == 2
+    model = language_id.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.labelled(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged to fill in its middle, as hashes of the output and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", fill_middle.fill_middle(F.col("text"), fill_middle.draws_of(F.col("doc_id"))).alias("found"))
+    found = found.select("doc_id", "found.*").withColumn("restored", fill_middle.restored(F.col("output"), F.col("form")))
+    hashes = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
+
+
+def token_links(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how usual its links are in the corpus.
+
+    Tokenizer files are read from ``tokenizers_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    files = token_alignment.Tokenizers.read(tokenizers_dir or os.environ["TOKENIZER_DIR"])
+    docs, folder = read_table(spark, tables_dir, "documents"), work_dir(spark, "token-links")
+    found = docs.select("doc_id", token_alignment.aligned(F.col("text"), files).alias("found")).select("doc_id", "found.*")
+    found = write_table(found.withColumn("row", F.monotonically_increasing_id()), f"{folder}/alignments")
+    counts = write_table(token_alignment.pair_counts(found), f"{folder}/counts")
+    groups = token_alignment.groups_text(F.col("a_ids"), F.col("b_ids"), F.col("steps"))
+    n_groups = F.size(F.filter("steps", lambda step: step == 3)).cast("long")
+    described = found.select(
+        "row",
+        "doc_id",
+        *[F.size(ids).cast("long").alias(name) for ids, name in (("a_ids", "n_a"), ("b_ids", "n_b"))],
+        n_groups.alias("n_groups"),
+        F.size("steps").cast("long").alias("n_links"),
+        F.when(F.size("steps") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "a_ids",
+        "b_ids",
+        "steps",
+    )
+    return token_alignment.link_strength(spark, described, counts).drop("row")
