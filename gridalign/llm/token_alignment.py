@@ -23,12 +23,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STRETCH_TOKENS = 256  # A tokens that one pair of pointers passes
 PART_CHARS = 1 << 18  # longer texts are encoded in parts of about this size
-BATCH_CHARS = 1 << 20  # characters of the texts encoded at once
+BATCH_BYTES = 1 << 20  # of the texts encoded at once, but for a longer one
+BATCH_LINKS = 1 << 20  # links looked at at once, but for those of a longer text
 MAX_PAIRS = 8_000_000  # counts that a task holds at once, 16 bytes each
 #: How byte-level BPE vocabularies of this family split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -188,20 +190,26 @@ def aligned(text: Column, files: Tokenizers) -> Column:
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = _encoders(files)
         for texts in batches:
-            found, held, size = [], [], 0
-            for text in texts.to_pylist():
-                held.append(text)
-                size += len(text or "")
-                if size >= BATCH_CHARS:
-                    found.append(align_batch(encoders, held))
-                    held, size = [], 0
-            if held or not found:
-                found.append(align_batch(encoders, held))
-            yield pa.concat_arrays(found)
+            for at, to in _runs(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), BATCH_BYTES):
+                yield align_batch(encoders, texts.slice(at, to - at).to_pylist())
 
     return align(text)
 
 
+def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive rows with at most ``most`` in all, or one row with more."""
+    ends, at = np.cumsum(sizes, dtype=np.int64), 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield at, to
+        at = to
+
+
+def _alignment_runs(a: pa.Array, b: pa.Array, steps: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    for at, to in _runs(steps.value_lengths().to_numpy(zero_copy_only=False), BATCH_LINKS):
+        yield tuple(x.slice(at, to - at) for x in (a, b, steps))
+
+
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists and the number in each."""
     return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
@@ -223,8 +231,9 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(_links(*(_flat(batch.column(i))[0] for i in range(3))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+            for run in _alignment_runs(*batch.columns):
+                pairs, n = np.unique(_links(*(_flat(x)[0] for x in run)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     counted = alignments.select("a_ids", "b_ids", "steps").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counted = counted.select(F.shiftright("pair", 32).cast("int").alias("b"), F.col("pair").bitwiseAND((1 << 32) - 1).cast("int").alias("a"), "n")
@@ -269,7 +278,7 @@ def _strength(shared):
     @F.arrow_udf("n_best long, count_sum long")
     def strength(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pairs, counts = shared.value  # negative counts are the best of their B id
-        for a, b, steps in batches:
+        for a, b, steps in chain.from_iterable(_alignment_runs(*batch) for batch in batches):
             moves, sizes = _flat(steps)
             links = _links(_flat(a)[0], _flat(b)[0], moves)
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
@@ -287,7 +296,7 @@ def groups_text(a_ids: Column, b_ids: Column, steps: Column) -> Column:
     @F.arrow_udf("string")
     def written(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         names: list[bytes] = []
-        for a, b, steps in batches:
+        for a, b, steps in chain.from_iterable(_alignment_runs(*batch) for batch in batches):
             (a_ids, a_sizes), (b_ids, b_sizes), (moves, _) = _flat(a), _flat(b), _flat(steps)
             top = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
             if len(names) < 3 * top:
