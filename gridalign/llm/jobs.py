@@ -134,17 +134,18 @@ def token_links(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None
     files = token_alignment.Tokenizers.read(tokenizers_dir or os.environ["TOKENIZER_DIR"])
     docs, folder = read_table(spark, tables_dir, "documents"), work_dir(spark, "token-links")
     found = docs.select("doc_id", token_alignment.aligned(F.col("text"), files).alias("found")).select("doc_id", "found.*")
-    found = write_table(found.withColumn("row", F.monotonically_increasing_id()), f"{folder}/alignments")
+    groups_hash = F.when(F.size("steps") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = found.withColumns({"row": F.monotonically_increasing_id(), "groups_sha256": groups_hash}).drop("groups")
+    found = write_table(found, f"{folder}/alignments")
     counts = write_table(token_alignment.pair_counts(found), f"{folder}/counts")
-    groups = token_alignment.groups_text(F.col("a_ids"), F.col("b_ids"), F.col("steps"))
-    n_groups = F.size(F.filter("steps", lambda step: step == 3)).cast("long")
     described = found.select(
         "row",
         "doc_id",
-        *[F.size(ids).cast("long").alias(name) for ids, name in (("a_ids", "n_a"), ("b_ids", "n_b"))],
-        n_groups.alias("n_groups"),
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        F.size(F.filter("steps", lambda step: step == 3)).cast("long").alias("n_groups"),
         F.size("steps").cast("long").alias("n_links"),
-        F.when(F.size("steps") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        "groups_sha256",
         "a_ids",
         "b_ids",
         "steps",

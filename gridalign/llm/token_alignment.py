@@ -6,7 +6,8 @@ moved at once. Each step links the two tokens under a pair and moves past whiche
 end at the same byte, a group of tokens closes.
 
 An alignment holds the token ids of both sides and one step for each link: 1 moves on to the next A token,
-2 to the next B token, 3 to both. Links and groups follow from the steps. A text that is missing or empty,
+2 to the next B token, 3 to both. Links and groups follow from the steps; groups also come as text, with ids
+parted by commas, the sides by a bar and the groups by semicolons, as in ``12,7|30;5|8,9``. A text that is missing or empty,
 or that a tokenizer doesn't give back byte by byte, has no tokens. Repeated rows count each time; other
 columns of the table play no part.
 """
@@ -37,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 MAX_BLANKS = 100_000
 _MANY_BLANKS = re.compile(r"\s{%d}" % MAX_BLANKS)
-_TOKENS = "a_ids array<int>, b_ids array<int>, steps array<tinyint>"
+_TOKENS = "a_ids array<int>, b_ids array<int>, steps array<tinyint>, groups string"
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,7 @@ class Encoders:
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.names = [b"%d%s" % (i, mark) for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in (b",", b"|", b";")]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in found]) for found in (self.a_bytes, self.b_bytes))
         # If no piece has a blank after another character, a blank between letters always starts a token of B.
         self.cuts = not any(re.search("[^▁]▁", p) for p in pieces)
@@ -168,8 +170,25 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
 
 
+def groups_text(a: np.ndarray, b: np.ndarray, steps: np.ndarray, names: list[bytes], sizes: np.ndarray) -> pa.Array:
+    """The groups of each text; ``names`` holds every id with a comma, a bar and a semicolon behind it, ``sizes`` the tokens of each text."""
+    cut = steps == 3
+    a_cuts, b_cuts = np.cumsum(steps & 1)[cut], np.cumsum(steps >> 1)[cut]
+    marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    marks_a[a_cuts - 1], marks_b[b_cuts - 1] = 1, 2
+    # Each A token stands behind the B tokens of earlier groups, each B token behind the A tokens up to its own group.
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.repeat(np.append(0, b_cuts)[:-1], np.diff(a_cuts, prepend=0))] = 3 * a.astype(np.int64) + marks_a
+    order[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = 3 * b.astype(np.int64) + marks_b
+    written, at, found = [names[i] for i in order.tolist()], 0, []
+    for end in np.cumsum(sizes).tolist():
+        found.append(b"".join(written[at:end])[:-1])
+        at = end
+    return pa.array(found, pa.binary()).cast(pa.string())
+
+
 def align_batch(encoders: Encoders, texts: list[str | None]) -> pa.StructArray:
-    """Token ids and steps of each text."""
+    """Token ids, steps and groups of each text."""
     a, b, a_counts, b_counts = encoders.encode(texts)
     a_ends, b_ends = np.cumsum(encoders.a_sizes[a]), np.cumsum(encoders.b_sizes[b])
     begins = np.zeros(len(a), bool)
@@ -180,11 +199,14 @@ def align_batch(encoders: Encoders, texts: list[str | None]) -> pa.StructArray:
     step_ends = np.searchsorted(a_done, np.cumsum(a_counts)) + 1
     step_ends[np.cumsum(a_counts) == 0] = 0
     step_counts = np.diff(step_ends, prepend=0)
-    return pa.StructArray.from_arrays([_lists(a, a_counts), _lists(b, b_counts), _lists(steps, step_counts)], ["a_ids", "b_ids", "steps"])
+    groups = groups_text(a, b, steps, encoders.names, a_counts + b_counts)
+    return pa.StructArray.from_arrays(
+        [_lists(a, a_counts), _lists(b, b_counts), _lists(steps, step_counts), groups], ["a_ids", "b_ids", "steps", "groups"]
+    )
 
 
 def aligned(text: Column, files: Tokenizers) -> Column:
-    """The alignment of ``text`` as a struct of ``a_ids``, ``b_ids`` and ``steps``."""
+    """The alignment of ``text`` as a struct of ``a_ids``, ``b_ids``, ``steps`` and ``groups``."""
 
     @F.arrow_udf(_TOKENS)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -288,32 +310,3 @@ def _strength(shared):
             yield pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_best", "count_sum"])
 
     return strength
-
-
-def groups_text(a_ids: Column, b_ids: Column, steps: Column) -> Column:
-    """The groups as text: ids of A, a bar, ids of B; groups are parted by semicolons, ids by commas."""
-
-    @F.arrow_udf("string")
-    def written(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        names: list[bytes] = []
-        for a, b, steps in chain.from_iterable(_alignment_runs(*batch) for batch in batches):
-            (a_ids, a_sizes), (b_ids, b_sizes), (moves, _) = _flat(a), _flat(b), _flat(steps)
-            top = int(max(a_ids.max(initial=0), b_ids.max(initial=0))) + 1
-            if len(names) < 3 * top:
-                names = [b"%d%s" % (i, mark) for i in range(top) for mark in (b",", b"|", b";")]
-            cut = moves == 3
-            a_cuts, b_cuts = np.cumsum(moves & 1)[cut], np.cumsum(moves >> 1)[cut]
-            # Each A token stands behind the B tokens of earlier groups, each B token behind the A tokens of its own.
-            a_group, b_group = np.repeat(np.arange(len(a_cuts)), np.diff(a_cuts, prepend=0)), np.repeat(np.arange(len(b_cuts)), np.diff(b_cuts, prepend=0))
-            order = np.empty(len(a_ids) + len(b_ids), np.int64)
-            a_marks, b_marks = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
-            a_marks[a_cuts - 1], b_marks[b_cuts - 1] = 1, 2
-            order[np.arange(len(a_ids)) + np.append(0, b_cuts)[a_group]] = 3 * a_ids.astype(np.int64) + a_marks
-            order[np.arange(len(b_ids)) + a_cuts[b_group]] = 3 * b_ids.astype(np.int64) + b_marks
-            ends, at, out = np.cumsum(a_sizes + b_sizes), 0, []
-            for end in ends.tolist():
-                out.append(b"".join(map(names.__getitem__, order[at:end].tolist()))[:-1].decode())
-                at = end
-            yield pa.array(out, pa.string())
-
-    return written(a_ids, b_ids, steps)
