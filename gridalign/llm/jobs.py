@@ -134,20 +134,9 @@ def token_links(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None
     files = token_alignment.Tokenizers.read(tokenizers_dir or os.environ["TOKENIZER_DIR"])
     docs, folder = read_table(spark, tables_dir, "documents"), work_dir(spark, "token-links")
     found = docs.select("doc_id", token_alignment.aligned(F.col("text"), files).alias("found")).select("doc_id", "found.*")
-    groups_hash = F.when(F.size("steps") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    groups_hash = F.when(F.col("n_links") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     found = found.withColumns({"row": F.monotonically_increasing_id(), "groups_sha256": groups_hash}).drop("groups")
     found = write_table(found, f"{folder}/alignments")
     counts = write_table(token_alignment.pair_counts(found), f"{folder}/counts")
-    described = found.select(
-        "row",
-        "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        F.size(F.filter("steps", lambda step: step == 3)).cast("long").alias("n_groups"),
-        F.size("steps").cast("long").alias("n_links"),
-        "groups_sha256",
-        "a_ids",
-        "b_ids",
-        "steps",
-    )
-    return token_alignment.link_strength(spark, described, counts).drop("row")
+    found = token_alignment.link_strength(spark, found, counts)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -6,7 +6,8 @@ moved at once. Each step links the two tokens under a pair and moves past whiche
 end at the same byte, a group of tokens closes.
 
 An alignment holds the token ids of both sides and one step for each link: 1 moves on to the next A token,
-2 to the next B token, 3 to both. Links and groups follow from the steps; groups also come as text, with ids
+2 to the next B token, 3 to both. They are packed in bytes, ids as little-endian integers of 2 bytes or, for
+larger vocabularies, 4, since a corpus has about as many as its texts have words. Links and groups follow from the steps; groups also come as text, with ids
 parted by commas, the sides by a bar and the groups by semicolons, as in ``12,7|30;5|8,9``. A text that is missing or empty,
 or that a tokenizer doesn't give back byte by byte, has no tokens. Repeated rows count each time; other
 columns of the table play no part.
@@ -38,7 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 MAX_BLANKS = 100_000
 _MANY_BLANKS = re.compile(r"\s{%d}" % MAX_BLANKS)
-_TOKENS = "a_ids array<int>, b_ids array<int>, steps array<tinyint>, groups string"
+_RESULT = "n_a long, n_b long, n_groups long, n_links long, groups string, a_ids binary, b_ids binary, steps binary"
 
 
 @dataclass(frozen=True)
@@ -166,8 +167,10 @@ def merge_steps(a_ends: np.ndarray, b_ends: np.ndarray, a_starts_text: np.ndarra
     return steps[steps > 0]
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(values))
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's values as bytes."""
+    ends = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
 
 def groups_text(a: np.ndarray, b: np.ndarray, steps: np.ndarray, names: list[bytes], sizes: np.ndarray) -> pa.Array:
@@ -199,16 +202,27 @@ def align_batch(encoders: Encoders, texts: list[str | None]) -> pa.StructArray:
     step_ends = np.searchsorted(a_done, np.cumsum(a_counts)) + 1
     step_ends[np.cumsum(a_counts) == 0] = 0
     step_counts = np.diff(step_ends, prepend=0)
-    groups = groups_text(a, b, steps, encoders.names, a_counts + b_counts)
+    done = np.append(0, np.cumsum(steps == 3))[step_ends]
+    id_type = np.uint16 if len(encoders.names) <= 3 << 16 else np.uint32
     return pa.StructArray.from_arrays(
-        [_lists(a, a_counts), _lists(b, b_counts), _lists(steps, step_counts), groups], ["a_ids", "b_ids", "steps", "groups"]
+        [
+            pa.array(a_counts),
+            pa.array(b_counts),
+            pa.array(np.diff(done, prepend=0)),
+            pa.array(step_counts),
+            groups_text(a, b, steps, encoders.names, a_counts + b_counts),
+            _packed(a.astype(id_type), a_counts),
+            _packed(b.astype(id_type), b_counts),
+            _packed(steps, step_counts),
+        ],
+        ["n_a", "n_b", "n_groups", "n_links", "groups", "a_ids", "b_ids", "steps"],
     )
 
 
 def aligned(text: Column, files: Tokenizers) -> Column:
-    """The alignment of ``text`` as a struct of ``a_ids``, ``b_ids``, ``steps`` and ``groups``."""
+    """The alignment of ``text`` as a struct: its size, its groups as text, and ``a_ids``, ``b_ids`` and ``steps`` packed."""
 
-    @F.arrow_udf(_TOKENS)
+    @F.arrow_udf(_RESULT)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = _encoders(files)
         for texts in batches:
@@ -228,21 +242,26 @@ def _runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 
 def _alignment_runs(a: pa.Array, b: pa.Array, steps: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
-    for at, to in _runs(steps.value_lengths().to_numpy(zero_copy_only=False), BATCH_LINKS):
+    for at, to in _runs(pc.binary_length(steps).to_numpy(zero_copy_only=False), BATCH_LINKS):
         yield tuple(x.slice(at, to - at) for x in (a, b, steps))
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists and the number in each."""
-    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+def _bytes_of(packed: pa.Array) -> np.ndarray:
+    """The bytes of all rows, one after another."""
+    packed = packed.cast(pa.large_binary())
+    ends = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset : packed.offset + len(packed) + 1]
+    return np.frombuffer(packed.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
 
 
-def _links(a: np.ndarray, b: np.ndarray, steps: np.ndarray) -> np.ndarray:
+def _links(a: pa.Array, b: pa.Array, steps: pa.Array) -> np.ndarray:
     """The id pair of every link as one number, B's id first."""
-    a_moves, b_moves = steps & 1, steps >> 1
-    a_at = np.cumsum(a_moves, dtype=np.int64) - a_moves
-    b_at = np.cumsum(b_moves, dtype=np.int64) - b_moves
-    return (b[b_at].astype(np.int64) << 32) | a[a_at]
+    moves = _bytes_of(steps)
+    sides = []
+    for packed, own in ((a, moves & 1), (b, moves >> 1)):
+        data, at = _bytes_of(packed), np.cumsum(own, dtype=np.int64)
+        ids = data.view(np.uint32 if len(data) and len(data) == 4 * at[-1] else np.uint16)
+        sides.append(ids[at - own].astype(np.int64))
+    return (sides[1] << 32) | sides[0]
 
 
 def pair_counts(alignments: DataFrame) -> DataFrame:
@@ -254,7 +273,7 @@ def pair_counts(alignments: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in _alignment_runs(*batch.columns):
-                pairs, n = np.unique(_links(*(_flat(x)[0] for x in run)), return_counts=True)
+                pairs, n = np.unique(_links(*run), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     counted = alignments.select("a_ids", "b_ids", "steps").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -300,12 +319,11 @@ def _strength(shared):
     @F.arrow_udf("n_best long, count_sum long")
     def strength(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pairs, counts = shared.value  # negative counts are the best of their B id
-        for a, b, steps in chain.from_iterable(_alignment_runs(*batch) for batch in batches):
-            moves, sizes = _flat(steps)
-            links = _links(_flat(a)[0], _flat(b)[0], moves)
+        for run in chain.from_iterable(_alignment_runs(*batch) for batch in batches):
+            links = _links(*run)
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
             n = np.where(pairs[at] == links, counts[at], 0) if len(pairs) else np.zeros(len(links), np.int64)
-            ends = np.cumsum(sizes)
+            ends = np.cumsum(pc.binary_length(run[2]).to_numpy(zero_copy_only=False), dtype=np.int64)
             sums = [np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[np.append(0, ends)]) for x in (n < 0, np.abs(n))]
             yield pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_best", "count_sum"])
 

@@ -76,12 +76,12 @@ def plain_token_links(texts, folder):
             groups.append("|".join(",".join(str(x[0]) for x in side if low <= x[1] < cut) for side in (a, b)))
             low = cut
         links.append(own)
-        rows.append((doc_id, len(a), len(b), len(groups), len(own), hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""))
+        rows.append(((doc_id, len(a), len(b), len(groups), len(own)), hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""))
     counts = Counter(pair for own in links for pair in own)
     best = {}
     for (_, b), n in counts.items():
         best[b] = max(best.get(b, 0), n)
-    return [(*row, sum(counts[p] == best[p[1]] for p in own), sum(counts[p] for p in own)) for row, own in zip(rows, links)]
+    return [(*sizes, sum(counts[p] == best[p[1]] for p in own), sum(counts[p] for p in own), groups) for (sizes, groups), own in zip(rows, links)]
 
 
 @pytest.mark.parametrize("stretch, part, pairs", [(256, 1 << 18, 8_000_000), (3, 50, 100)])
@@ -101,7 +101,7 @@ def test_token_links_of_no_documents(spark, tmp_path):
 def test_endless_white_space_and_words():
     encoders = token_alignment.Encoders(token_alignment.Tokenizers.read(os.environ["TOKENIZER_DIR"]))
     for text in (" " * 600_000, "a" * 300_000, "x" + "\n" * 300_000 + "y"):
-        assert len(token_alignment.align_batch(encoders, [text]).field("steps")[0]) > 0
+        assert len(token_alignment.align_batch(encoders, [text]).field("steps")[0].as_py()) > 0
 
 
 def test_languages_of_held_out_documents(spark, data_root):
