@@ -126,6 +126,16 @@ def grid_corners_lonlat(grids: DataFrame, key: str = "region_id") -> DataFrame:
     )
 
 
+def cell_sizes_lonlat(grids: DataFrame, key: str = "region_id") -> DataFrame:
+    """The size in degrees of a cell in the middle of each metric grid: (key, lon_step, lat_step)."""
+    x, y = F.col("c") + F.col("a") * F.col("width") / 2, F.col("f") + F.col("e") * F.col("height") / 2
+    half_x, half_y = F.col("a") / 2, F.col("e") / 2
+    sides = [(x - half_x, y), (x + half_x, y), (x, y - half_y), (x, y + half_y)]
+    points = grids.select(key, "epsg", F.inline(F.array(*[F.struct(px.alias("px"), py.alias("py")) for px, py in sides])))
+    found = from_utm(points, "px", "py", "epsg", "lon", "lat").groupBy(key)
+    return found.agg((F.max("lon") - F.min("lon")).alias("lon_step"), (F.max("lat") - F.min("lat")).alias("lat_step"))
+
+
 def crop_windows(grids: DataFrame, envelope: DataFrame, key: str = "region_id") -> DataFrame:
     """Window of each grid covering a metric envelope (x_min..y_max), and the shifted affine.
 

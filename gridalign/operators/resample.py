@@ -1,24 +1,20 @@
-"""Warping cell tables onto target grids with joins and aggregations.
+"""Warping cell tables onto target grids.
 
-Every target cell centre is mapped into the source grid's index space; a kernel
-names the source cells it reads ("taps") with their weights; an equi-join on
-(grid_id, row, col) fetches their values and a group-by per target cell combines
-them. Taps on missing cells drop out and the remaining weights are renormalised,
-so a NULL never spreads into its neighbours. All months of a monthly raster are
-warped in the same plan: the tap table is built once and joined to every month.
+Every target cell centre is mapped into the source grid's index space, and a kernel says which source
+cells it reads with which weights. Missing cells drop out and the remaining weights are scaled up, so a
+NULL never spreads into its neighbours. All months of a monthly raster are warped in the same plan.
 
 Kernels:
 
 * ``nearest``: the source cell containing the target centre.
-* ``bilinear``: 2 × 2 taps with weights (1 − |du|)(1 − |dv|); the target is
-  empty when the source cell containing its centre is empty.
-* ``cubic`` (Keys, a = −0.5), ``cubicspline`` (cubic B-spline): 4 × 4 taps;
-  ``lanczos`` (a = 3): 6 × 6 taps; weights renormalised over valid taps.
-* ``average``, ``sum``, ``min``, ``max``, ``mode``, ``rms``, ``med``, ``q1``,
-  ``q3``: source cells are assigned to the target cell containing their centre
-  and aggregated there (downsampling). A target that receives no source centre
-  (upsampling) takes the value of the source cell containing it, except for
-  ``sum``, which stays empty.
+* ``bilinear``: weights fall off in a straight line from the centre, along rows and along columns. They
+  reach zero after one source cell or, where the target has the larger cells, after as many as make up a
+  target cell, rounded up. So no source cell is skipped, and a linear field stays as it is in both
+  directions. The target is empty when the source cell containing its centre is.
+* ``cubic`` (Keys, a = -0.5), ``cubicspline`` (cubic B-spline): 4 x 4 cells; ``lanczos`` (a = 3): 6 x 6.
+* ``average``, ``sum``, ``min``, ``max``, ``mode``, ``rms``, ``med``, ``q1``, ``q3``: over all source cells
+  that share area with the target cell. ``average`` and ``rms`` weigh them by the shared area, ``sum`` takes
+  each cell's part that lies in the target cell, the others count cells.
 """
 
 from __future__ import annotations
@@ -28,20 +24,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.utm import to_utm
+from .overlap import overlaps
 
-CONVOLUTION_KERNELS = ("bilinear", "cubic", "cubicspline", "lanczos")
-AGGREGATE_KERNELS = ("average", "sum", "min", "max", "mode", "rms", "med", "q1", "q3")
-ALL_KERNELS = ("nearest", *CONVOLUTION_KERNELS, *AGGREGATE_KERNELS)
+CONVOLUTION_KERNELS = ("cubic", "cubicspline", "lanczos")
+AREA_KERNELS = ("average", "sum", "min", "max", "mode", "rms", "med", "q1", "q3")
+ALL_KERNELS = ("nearest", "bilinear", *CONVOLUTION_KERNELS, *AREA_KERNELS)
 
-_RADIUS = {"bilinear": 1, "cubic": 2, "cubicspline": 2, "lanczos": 3}
+_RADIUS = {"cubic": 2, "cubicspline": 2, "lanczos": 3}
 
 
-def source_index(targets: DataFrame, src_grids: DataFrame, join_key=("region_id",)) -> DataFrame:
-    """Targets (join_key, row, col, lon, lat) with the source grid and their index-space position.
+def source_index(targets: DataFrame, src_grids: DataFrame, steps: DataFrame | None = None, join_key=("region_id",)) -> DataFrame:
+    """Targets (join_key, row, col, lon, lat) with the source grid and their place in its index space.
 
-    ``u`` and ``v`` are the target centre in source column and row units minus a
-    half, so integer values fall on source cell centres. Source grids are one row
-    per raster, joined by checked broadcast.
+    ``_u`` and ``_v`` are the target centre in source columns and rows less a half, so whole numbers are
+    centres of source cells. ``_reach_u`` and ``_reach_v`` say after how many source cells the weights of
+    the bilinear kernel reach zero: one, unless ``steps`` (join_key, lon_step, lat_step), the size of a
+    target cell in degrees, is larger than a source cell.
     """
     g = src_grids.select(
         *join_key,
@@ -53,8 +52,13 @@ def source_index(targets: DataFrame, src_grids: DataFrame, join_key=("region_id"
         F.col("width").alias("_sw"),
         F.col("height").alias("_sh"),
     )
-    t = targets.join(g, list(join_key))
-    return t.withColumns(
+    reach = {"_reach_u": F.lit(1), "_reach_v": F.lit(1)}
+    if steps is not None:
+        g = g.join(steps, list(join_key))
+        for name, step, size in (("_reach_u", "lon_step", "_sa"), ("_reach_v", "lat_step", "_se")):
+            reach[name] = F.greatest(F.ceil(F.col(step) / F.abs(size) - 1e-6), F.lit(1)).cast("int")
+    g = g.withColumns(reach).drop("lon_step", "lat_step")
+    return targets.join(g, list(join_key)).withColumns(
         {
             "_u": (F.col("lon") - F.col("_sc")) / F.col("_sa") - F.lit(0.5),
             "_v": (F.col("lat") - F.col("_sf")) / F.col("_se") - F.lit(0.5),
@@ -62,11 +66,66 @@ def source_index(targets: DataFrame, src_grids: DataFrame, join_key=("region_id"
     )
 
 
+def blocks_of_four(cells: DataFrame) -> DataFrame:
+    """All months of each 2 x 2 block of cells in one row: (grid_id, _r0, _c0, months).
+
+    ``months`` holds a month and the values ``v00`` to ``v11`` by row and column. Blocks overlap, so every
+    target centre lies between the four centres of exactly one.
+    """
+    corners = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (0, 1) for j in (0, 1)])
+    spread = cells.filter(F.col("value").isNotNull()).select("grid_id", "row", "col", "month", "value", F.inline(corners))
+    keyed = spread.select("grid_id", (F.col("row") - F.col("i")).alias("_r0"), (F.col("col") - F.col("j")).alias("_c0"), "month", "i", "j", "value")
+    # Both groupings find their rows where this one shuffle puts them.
+    keyed = keyed.repartition("grid_id", "_r0", "_c0")
+    values = [F.max(F.when((F.col("i") == i) & (F.col("j") == j), F.col("value"))).alias(f"v{i}{j}") for i in (0, 1) for j in (0, 1)]
+    by_month = keyed.groupBy("grid_id", "_r0", "_c0", "month").agg(*values)
+    months = F.collect_list(F.struct("month", "v00", "v01", "v10", "v11")).alias("months")
+    return by_month.groupBy("grid_id", "_r0", "_c0").agg(months)
+
+
+def _between_four(indexed: DataFrame, cells: DataFrame, key) -> DataFrame:
+    """Bilinear values where the weights reach one source cell: one join and nothing to add up."""
+    t = indexed.select(*key, "grid_id", F.floor("_v").cast("int").alias("_r0"), F.floor("_u").cast("int").alias("_c0"), "_u", "_v")
+    j = t.join(blocks_of_four(cells), ["grid_id", "_r0", "_c0"])
+    j = j.select(*key, "grid_id", (F.col("_u") - F.col("_c0")).alias("_fu"), (F.col("_v") - F.col("_r0")).alias("_fv"), F.inline("months"))
+    fu, fv = F.col("_fu"), F.col("_fv")
+    weights = {"v00": (1 - fv) * (1 - fu), "v01": (1 - fv) * fu, "v10": fv * (1 - fu), "v11": fv * fu}
+    total, weight = F.lit(0.0), F.lit(0.0)
+    for name, w in weights.items():
+        total += F.coalesce(F.col(name) * w, F.lit(0.0))
+        weight += F.when(F.col(name).isNotNull(), w).otherwise(0.0)
+    centre = F.when(fv < 0.5, F.when(fu < 0.5, F.col("v00")).otherwise(F.col("v01"))).otherwise(
+        F.when(fu < 0.5, F.col("v10")).otherwise(F.col("v11"))
+    )
+    return j.select(*key, "grid_id", "month", F.when(centre.isNotNull(), total / weight).alias("value"))
+
+
+def _over_window(indexed: DataFrame, cells: DataFrame, key) -> DataFrame:
+    """Bilinear values where a target cell spans several source cells: the sum over all that the weights reach."""
+    t = indexed.select(*key, "grid_id", "_u", "_v", "_reach_u", "_reach_v")
+    for index, at, reach in (("_tr", "_v", "_reach_v"), ("_tc", "_u", "_reach_u")):
+        base = F.floor(at).cast("int")
+        t = t.withColumn(index, F.explode(F.sequence(base - F.col(reach) + 1, base + F.col(reach))))
+    weight = (1 - F.abs(F.col("_u") - F.col("_tc")) / F.col("_reach_u")) * (1 - F.abs(F.col("_v") - F.col("_tr")) / F.col("_reach_v"))
+    centre = (F.col("_tc") == F.floor(F.col("_u") + 0.5)) & (F.col("_tr") == F.floor(F.col("_v") + 0.5))
+    t = t.select(*key, "grid_id", "_tr", "_tc", weight.alias("_w"), centre.alias("_contains")).filter("_w > 0")
+    return _weighted(t, cells, key, needs_centre=True)
+
+
+def bilinear(indexed: DataFrame, cells: DataFrame, key=("region_id", "row", "col")) -> DataFrame:
+    """Warp ``cells`` (grid_id, month, row, col, value; NULL = missing) onto the targets.
+
+    Returns (key, grid_id, month, value) for targets with a value; others are absent. Grids that are coarser
+    than their target, the usual case, read one row for each target cell.
+    """
+    fine = (F.col("_reach_u") > 1) | (F.col("_reach_v") > 1)
+    found = _between_four(indexed.filter(~fine), cells, key).unionByName(_over_window(indexed.filter(fine), cells, key))
+    return found.filter(F.col("value").isNotNull())
+
+
 def _kernel_weight(kernel: str, d: Column) -> Column:
     """1-D kernel weight at signed distance ``d`` (in source cells)."""
     ad = F.abs(d)
-    if kernel == "bilinear":
-        return F.greatest(F.lit(1.0) - ad, F.lit(0.0))
     if kernel == "cubic":
         a = -0.5
         near = (a + 2) * ad**3 - (a + 3) * ad**2 + 1
@@ -106,24 +165,21 @@ def taps(indexed: DataFrame, kernel: str) -> DataFrame:
 
 
 def convolve(indexed: DataFrame, cells: DataFrame, kernel: str, key=("region_id", "row", "col")) -> DataFrame:
-    """Warp ``cells`` (grid_id, month, row, col, value; NULL = missing) with a convolution kernel.
+    """Warp ``cells`` with a wider kernel; columns and absent targets are as for ``bilinear``."""
+    found = _weighted(taps(indexed, kernel).select(*key, "grid_id", "_tr", "_tc", "_w", "_contains"), cells, key, needs_centre=False)
+    return found.filter(F.col("value").isNotNull())
 
-    Returns (key, grid_id, month, value) for targets with a value; others are absent.
-    """
-    tp = taps(indexed, kernel).select(*key, "grid_id", "_tr", "_tc", "_w", "_contains")
+
+def _weighted(weights: DataFrame, cells: DataFrame, key, needs_centre: bool) -> DataFrame:
+    """The weighted mean of the source cells (_tr, _tc) of each target and month."""
     src = cells.filter(F.col("value").isNotNull()).select(
         "grid_id", F.col("row").alias("_tr"), F.col("col").alias("_tc"), "month", "value"
     )
-    j = tp.join(src, ["grid_id", "_tr", "_tc"])
-    agg = j.groupBy(*key, "grid_id", "month").agg(
-        F.sum(F.col("_w") * F.col("value")).alias("_num"),
-        F.sum("_w").alias("_den"),
-        F.max(F.col("_contains").cast("int")).alias("_has"),
+    sums = weights.join(src, ["grid_id", "_tr", "_tc"]).groupBy(*key, "grid_id", "month").agg(
+        F.sum(F.col("_w") * F.col("value")).alias("_num"), F.sum("_w").alias("_den"), F.max("_contains").alias("_has")
     )
-    value = F.when((F.col("_has") == 1) & (F.col("_den") != 0), F.col("_num") / F.col("_den"))
-    if kernel != "bilinear":
-        value = F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
-    return agg.select(*key, "grid_id", "month", value.alias("value")).filter(F.col("value").isNotNull())
+    usable = (F.col("_den") != 0) & (F.col("_has") if needs_centre else F.lit(True))
+    return sums.select(*key, "grid_id", "month", F.when(usable, F.col("_num") / F.col("_den")).alias("value"))
 
 
 def nearest(indexed: DataFrame, cells: DataFrame, key=("region_id", "row", "col")) -> DataFrame:
@@ -142,37 +198,37 @@ def nearest(indexed: DataFrame, cells: DataFrame, key=("region_id", "row", "col"
     return j.select(*key, "grid_id", F.when(F.col("_on"), F.col("value")).alias("value"))
 
 
-def aggregate_kernel(
-    src_centres: DataFrame,
-    indexed: DataFrame,
-    cells: DataFrame,
-    kernel: str,
-    key=("region_id", "row", "col"),
-) -> DataFrame:
-    """Area kernels on a single-band raster: aggregate source cells whose centre falls in each target cell.
+def projected_cells(cells: DataFrame, src_grids: DataFrame, target_grids: DataFrame) -> DataFrame:
+    """Source cells as rectangles on the metric grid of their region, as ``overlaps`` takes them.
 
-    ``src_centres`` has (grid_id, row, col) of source cells with their target
-    (key) already computed; targets that receive no centre fall back to the
-    containing source cell (not for ``sum``).
+    A side lies where its middle is projected to. Neighbours share that middle, so cells leave no gaps
+    between them and never overlap. Write the result before using it further: a filter on it would
+    repeat the whole projection.
     """
-    v = F.col("value")
-    aggs = {
-        "average": F.avg(v),
-        "sum": F.sum(v),
+    s = src_grids.select("grid_id", "region_id", *[F.col(n).alias(f"_s{n}") for n in "acef"])
+    t = target_grids.select("region_id", "epsg", *[F.col(n).alias(f"_t{n}") for n in "acef"], "width", "height")
+    found = cells.filter(F.col("value").isNotNull()).select("grid_id", "row", "col", "value").join(s.join(t, "region_id"), "grid_id")
+    for name, row, col in (("u0", 0.5, 0.0), ("u1", 0.5, 1.0), ("v0", 0.0, 0.5), ("v1", 1.0, 0.5)):
+        lon, lat = F.col("_sc") + F.col("_sa") * (F.col("col") + col), F.col("_sf") + F.col("_se") * (F.col("row") + row)
+        found = to_utm(found.withColumns({"_lon": lon, "_lat": lat}), "_lon", "_lat", "epsg", "_x", "_y")
+        place = (F.col("_x") - F.col("_tc")) / F.col("_ta") if name[0] == "u" else (F.col("_y") - F.col("_tf")) / F.col("_te")
+        found = found.withColumn(name, place)
+    return found.select("region_id", "grid_id", "value", "width", "height", "u0", "u1", "v0", "v1")
+
+
+def area_kernels(rectangles: DataFrame, kernels=AREA_KERNELS) -> DataFrame:
+    """All named area kernels in one pass: (region_id, grid_id, row, col) and a column for each kernel."""
+    v, area = F.col("value"), F.col("area")
+    found = {
+        "average": F.sum(area * v) / F.sum(area),
+        "sum": F.sum(F.col("share") * v),
         "min": F.min(v),
         "max": F.max(v),
-        "mode": F.mode(v),
-        "rms": F.sqrt(F.avg(v * v)),
+        "mode": F.mode(v, True),
+        "rms": F.sqrt(F.sum(area * v * v) / F.sum(area)),
         "med": F.percentile(v, 0.5),
         "q1": F.percentile(v, 0.25),
         "q3": F.percentile(v, 0.75),
     }
-    valued = src_centres.join(
-        cells.filter(v.isNotNull()).select("grid_id", "row", "col", "value"), ["grid_id", "row", "col"]
-    )
-    direct = valued.groupBy(*key, "grid_id").agg(aggs[kernel].alias("value"))
-    if kernel == "sum":
-        return direct
-    near = nearest(indexed, cells, key=key)
-    fallback = near.join(direct.select(*key, "grid_id"), [*key, "grid_id"], "left_anti")
-    return direct.unionByName(fallback.filter(F.col("value").isNotNull()))
+    shared = overlaps(rectangles).withColumnsRenamed({"t_row": "row", "t_col": "col"})
+    return shared.groupBy("region_id", "grid_id", "row", "col").agg(*[found[k].alias(k) for k in kernels])

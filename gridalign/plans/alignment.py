@@ -9,6 +9,7 @@ boundary mask and the tap weights are built once and joined to every month.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,17 +78,17 @@ def _targets(grids: DataFrame, cells: DataFrame | None = None) -> DataFrame:
 
 def warp_concentration(spark, tables_dir, grids: DataFrame, targets: DataFrame) -> DataFrame:
     """Bilinear warp of every month of each region's concentration grids onto target cells."""
-    idx = RS.source_index(targets, RG.concentration_grids(spark, tables_dir))
-    return RS.convolve(idx, RG.masked_concentration_cells(spark, tables_dir), "bilinear")
+    idx = RS.source_index(targets, RG.concentration_grids(spark, tables_dir), GR.cell_sizes_lonlat(grids))
+    return RS.bilinear(idx, RG.masked_concentration_cells(spark, tables_dir))
 
 
 def warp_population(spark, tables_dir, grids: DataFrame, kernel: str = "bilinear") -> DataFrame:
     """Warp of each region's population grids onto the whole common grid (no scaling)."""
-    idx = RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir))
+    idx = RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir), GR.cell_sizes_lonlat(grids))
     cells = RG.masked_population_cells(spark, tables_dir)
     if kernel == "nearest":
         return RS.nearest(idx, cells)
-    return RS.convolve(idx, cells, kernel).drop("month")
+    return RS.bilinear(idx, cells).drop("month")
 
 
 def preserve_total(warped: DataFrame, footprint: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -453,72 +454,33 @@ def default_target_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GR.suggested_grids(grid_definitions(grids, axes))
 
 
-def source_centres_on_targets(spark, tables_dir, grids: DataFrame) -> DataFrame:
-    """Population source cells mapped to the common-grid cell containing their centre."""
-    pop = RG.population_grids(spark, tables_dir)
-    cells = RG.masked_population_cells(spark, tables_dir).select("grid_id", "row", "col")
-    meta = pop.select("grid_id", "region_id", F.col("a").alias("_a"), F.col("c").alias("_c"), F.col("e").alias("_e"), F.col("f").alias("_f"), "height")
-    t = grids.select("region_id", "epsg", F.col("c").alias("_tc"), F.col("f").alias("_tf"), F.col("width").alias("_tw"), F.col("height").alias("_th"))
-    meta = meta.join(t, "region_id")
-    j = cells.join(meta, "grid_id")
-    j = j.withColumns(
-        {
-            "lon": F.col("_c") + F.col("_a") * (F.col("col") + 0.5),
-            "lat": F.col("_f") + F.col("_e") * (F.col("row") + 0.5),
-        }
-    )
-    from ..functions.utm import to_utm
-
-    j = to_utm(j, "lon", "lat", "epsg", "px", "py")
-    j = j.withColumns(
-        {
-            "t_col": F.floor((F.col("px") - F.col("_tc")) / F.lit(config.RESOLUTION_M)).try_cast("int"),
-            "t_row": F.floor((F.col("_tf") - F.col("py")) / F.lit(config.RESOLUTION_M)).try_cast("int"),
-        }
-    )
-    j = j.filter(GR.on_grid(F.col("t_row"), F.col("t_col"), F.col("_tw"), F.col("_th")))
-    return j.select("grid_id", "row", "col", "region_id", F.col("t_row").alias("_trow"), F.col("t_col").alias("_tcol"))
-
-
 def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFrame:
     """Population warped onto each region's common grid with each named kernel, stacked by kernel.
 
-    The target positions in source index space, the masked source cells and the
-    source-centre assignment are written once to the work folder and shared by
-    every kernel, which keeps each kernel's plan short.
+    The target positions and the masked source cells are written once to the work folder and shared by
+    the kernels. All area kernels come from one pass over the cells.
     """
     out_dir = work_dir(spark, "reproject_kernels")
-    grids = RG.region_grids(RG.ward_parts(spark, tables_dir))
-    idx = write_table(RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir)), f"{out_dir}/targets")
+    grids = write_table(RG.region_grids(RG.ward_parts(spark, tables_dir)), f"{out_dir}/grids")
+    sources = RG.population_grids(spark, tables_dir)
     cells = write_table(RG.masked_population_cells(spark, tables_dir), f"{out_dir}/cells")
-    centres = None
+    by_area = [k for k in kernels if k in RS.AREA_KERNELS]
     out = []
-    for k in kernels:
-        if k == "nearest":
-            part = RS.nearest(idx, cells)
-        elif k in RS.CONVOLUTION_KERNELS:
-            part = RS.convolve(idx, cells, k).drop("month")
-        else:
-            if centres is None:
-                centres = write_table(
-                    source_centres_on_targets(spark, tables_dir, grids).select(
-                        "grid_id", "row", "col", "region_id", "_trow", "_tcol"
-                    ),
-                    f"{out_dir}/centres",
-                )
-            agg = RS.aggregate_kernel(
-                centres.withColumnsRenamed({"_trow": "t_row", "_tcol": "t_col"}),
-                idx.withColumnsRenamed({"row": "t_row", "col": "t_col"}),
-                cells,
-                k,
-                key=("region_id", "t_row", "t_col"),
-            )
-            part = agg.withColumnsRenamed({"t_row": "row", "t_col": "col"})
-        out.append(part.select("region_id", "grid_id", "row", "col", "value").withColumn("kernel", F.lit(k)))
-    res = out[0]
-    for p in out[1:]:
-        res = res.unionByName(p)
-    return res.select("region_id", "grid_id", "kernel", "row", "col", "value")
+    if len(by_area) < len(kernels):
+        idx = write_table(RS.source_index(_targets(grids), sources, GR.cell_sizes_lonlat(grids)), f"{out_dir}/targets")
+        for k in kernels:
+            if k == "nearest":
+                out.append(RS.nearest(idx, cells).withColumn("kernel", F.lit(k)))
+            elif k == "bilinear":
+                out.append(RS.bilinear(idx, cells).withColumn("kernel", F.lit(k)))
+            elif k in RS.CONVOLUTION_KERNELS:
+                out.append(RS.convolve(idx, cells, k).withColumn("kernel", F.lit(k)))
+    if by_area:
+        rectangles = write_table(RS.projected_cells(cells, sources, grids), f"{out_dir}/rectangles")
+        found = RS.area_kernels(rectangles, by_area)
+        out.append(found.unpivot(["region_id", "grid_id", "row", "col"], by_area, "kernel", "value"))
+    columns = ["region_id", "grid_id", "kernel", "row", "col", "value"]
+    return reduce(DataFrame.unionByName, [found.select(*columns) for found in out])
 
 
 def reproject_other_kernels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,7 +192,7 @@ def test_bilinear_reproduces_linear_field(spark):
     )
     src = spark.createDataFrame([("t", "g", 1.0, 0.0, -1.0, 0.0, 6, 6)], "region_id string, grid_id string, a double, c double, e double, f double, width int, height int")
     targets = spark.createDataFrame([("t", 0, 0, 1.7, -2.2), ("t", 0, 1, 3.25, -4.0)], "region_id string, row int, col int, lon double, lat double")
-    out = {r.col: r.value for r in RS.convolve(RS.source_index(targets, src), cells, "bilinear").collect()}
+    out = {r.col: r.value for r in RS.bilinear(RS.source_index(targets, src), cells).collect()}
     assert abs(out[0] - (2 * 1.2 + 3 * 1.7)) < 1e-9
     assert abs(out[1] - (2 * 2.75 + 3 * 3.5)) < 1e-9
 
