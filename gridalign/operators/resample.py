@@ -34,17 +34,30 @@ ALL_KERNELS = ("nearest", "bilinear", *CONVOLUTION_KERNELS, *AREA_KERNELS)
 _RADIUS = {"cubic": 2, "cubicspline": 2, "lanczos": 3}
 
 
-def source_index(targets: DataFrame, src_grids: DataFrame, steps: DataFrame | None = None, join_key=("region_id",)) -> DataFrame:
+def with_reach(src_grids: DataFrame, steps: DataFrame, join_key=("region_id",)) -> DataFrame:
+    """Source grids with ``reach_u`` and ``reach_v``: after how many source cells bilinear weights reach zero.
+
+    That is one, unless a target cell, ``steps`` (join_key, lon_step, lat_step) in degrees, is larger.
+    """
+
+    def reach(step: str, size: str) -> Column:
+        return F.greatest(F.ceil(F.col(step) / F.abs(size) - 1e-6), F.lit(1)).cast("int")
+
+    sized = src_grids.join(steps, list(join_key)).withColumns({"reach_u": reach("lon_step", "a"), "reach_v": reach("lat_step", "e")})
+    return sized.drop("lon_step", "lat_step")
+
+
+def source_index(targets: DataFrame, src_grids: DataFrame, join_key=("region_id",)) -> DataFrame:
     """Targets (join_key, row, col, lon, lat) with the source grid and their place in its index space.
 
     ``_u`` and ``_v`` are the target centre in source columns and rows less a half, so whole numbers are
-    centres of source cells. ``_reach_u`` and ``_reach_v`` say after how many source cells the weights of
-    the bilinear kernel reach zero: one, unless ``steps`` (join_key, lon_step, lat_step), the size of a
-    target cell in degrees, is larger than a source cell.
+    centres of source cells.
     """
+    reach = [F.col(f"reach_{n}").alias(f"_reach_{n}") for n in "uv" if f"reach_{n}" in src_grids.columns]
     g = src_grids.select(
         *join_key,
         "grid_id",
+        *reach,
         F.col("a").alias("_sa"),
         F.col("c").alias("_sc"),
         F.col("e").alias("_se"),
@@ -52,12 +65,6 @@ def source_index(targets: DataFrame, src_grids: DataFrame, steps: DataFrame | No
         F.col("width").alias("_sw"),
         F.col("height").alias("_sh"),
     )
-    reach = {"_reach_u": F.lit(1), "_reach_v": F.lit(1)}
-    if steps is not None:
-        g = g.join(steps, list(join_key))
-        for name, step, size in (("_reach_u", "lon_step", "_sa"), ("_reach_v", "lat_step", "_se")):
-            reach[name] = F.greatest(F.ceil(F.col(step) / F.abs(size) - 1e-6), F.lit(1)).cast("int")
-    g = g.withColumns(reach).drop("lon_step", "lat_step")
     return targets.join(g, list(join_key)).withColumns(
         {
             "_u": (F.col("lon") - F.col("_sc")) / F.col("_sa") - F.lit(0.5),
@@ -112,15 +119,20 @@ def _over_window(indexed: DataFrame, cells: DataFrame, key) -> DataFrame:
     return _weighted(t, cells, key, needs_centre=True)
 
 
-def bilinear(indexed: DataFrame, cells: DataFrame, key=("region_id", "row", "col")) -> DataFrame:
-    """Warp ``cells`` (grid_id, month, row, col, value; NULL = missing) onto the targets.
+def bilinear(targets_of, src_grids: DataFrame, cells: DataFrame, key=("region_id", "row", "col")) -> DataFrame:
+    """Warp ``cells`` (grid_id, month, row, col, value; NULL = missing) onto targets.
 
-    Returns (key, grid_id, month, value) for targets with a value; others are absent. Grids that are coarser
-    than their target, the usual case, read one row for each target cell.
+    ``src_grids`` come from ``with_reach``. ``targets_of`` gives the targets of the regions (region_id) it is
+    called with: grids that are coarser than their target, the usual case, read one row for each target
+    cell, the others a window, and no region's targets are made for a way that it doesn't take.
+    Returns (key, grid_id, month, value) for targets with a value; others are absent.
     """
-    fine = (F.col("_reach_u") > 1) | (F.col("_reach_v") > 1)
-    found = _between_four(indexed.filter(~fine), cells, key).unionByName(_over_window(indexed.filter(fine), cells, key))
-    return found.filter(F.col("value").isNotNull())
+    fine = (F.col("reach_u") > 1) | (F.col("reach_v") > 1)
+    found = []
+    for grids, way in ((src_grids.filter(~fine), _between_four), (src_grids.filter(fine), _over_window)):
+        targets = targets_of(grids.select("region_id").distinct())
+        found.append(way(source_index(targets, grids), cells, key))
+    return found[0].unionByName(found[1]).filter(F.col("value").isNotNull())
 
 
 def _kernel_weight(kernel: str, d: Column) -> Column:

@@ -76,19 +76,27 @@ def _targets(grids: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     return from_utm(t, "x", "y", "epsg", "lon", "lat").drop("epsg")
 
 
-def warp_concentration(spark, tables_dir, grids: DataFrame, targets: DataFrame) -> DataFrame:
+def _warp(sources: DataFrame, cells: DataFrame, grids: DataFrame, mask: DataFrame | None = None) -> DataFrame:
+    """Bilinear warp onto all cells of ``grids``, or only those of ``mask``."""
+
+    def targets_of(regions: DataFrame) -> DataFrame:
+        own = grids.join(regions, "region_id", "left_semi")
+        return _targets(own, mask)
+
+    return RS.bilinear(targets_of, RS.with_reach(sources, GR.cell_sizes_lonlat(grids)), cells)
+
+
+def warp_concentration(spark, tables_dir, grids: DataFrame, mask: DataFrame | None = None) -> DataFrame:
     """Bilinear warp of every month of each region's concentration grids onto target cells."""
-    idx = RS.source_index(targets, RG.concentration_grids(spark, tables_dir), GR.cell_sizes_lonlat(grids))
-    return RS.bilinear(idx, RG.masked_concentration_cells(spark, tables_dir))
+    return _warp(RG.concentration_grids(spark, tables_dir), RG.masked_concentration_cells(spark, tables_dir), grids, mask)
 
 
 def warp_population(spark, tables_dir, grids: DataFrame, kernel: str = "bilinear") -> DataFrame:
     """Warp of each region's population grids onto the whole common grid (no scaling)."""
-    idx = RS.source_index(_targets(grids), RG.population_grids(spark, tables_dir), GR.cell_sizes_lonlat(grids))
-    cells = RG.masked_population_cells(spark, tables_dir)
+    sources, cells = RG.population_grids(spark, tables_dir), RG.masked_population_cells(spark, tables_dir)
     if kernel == "nearest":
-        return RS.nearest(idx, cells)
-    return RS.bilinear(idx, cells).drop("month")
+        return RS.nearest(RS.source_index(_targets(grids), sources), cells)
+    return _warp(sources, cells, grids).drop("month")
 
 
 def preserve_total(warped: DataFrame, footprint: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,11 +118,9 @@ def preserve_total(warped: DataFrame, footprint: DataFrame) -> tuple[DataFrame,
     return scaled.withColumn("value", F.col("value") * F.col("scale_factor")).drop("scale_factor"), fac
 
 
-def clip(cells: DataFrame, mask: DataFrame, windows: DataFrame, extra=("grid_id",)) -> DataFrame:
-    """Keep cells inside the boundary mask and re-index them to the crop window."""
-    inside = cells.join(mask, ["region_id", "row", "col"], "left_semi")
-    w = windows.select("region_id", "row_off", "col_off", "width", "height")
-    j = inside.join(w, "region_id")
+def crop(cells: DataFrame, windows: DataFrame, extra=("grid_id",)) -> DataFrame:
+    """Re-index cells to the crop window of their region."""
+    j = cells.join(windows.select("region_id", "row_off", "col_off"), "region_id")
     return j.select(
         "region_id",
         *extra,
@@ -127,23 +133,25 @@ def clip(cells: DataFrame, mask: DataFrame, windows: DataFrame, extra=("grid_id"
 def aligned_concentration(spark, tables_dir, r: Regions) -> DataFrame:
     """Monthly PM2.5 on each region's cropped grid, only inside the boundary.
 
-    Only mask cells are warped (the crop comes first), which is all the clipped
-    grid needs.
+    Only cells of the mask are warped, which is all the clipped grid needs.
     """
-    warped = warp_concentration(spark, tables_dir, r.grids, _targets(r.grids, r.mask))
-    return clip(warped, r.mask, r.windows)
+    return crop(warp_concentration(spark, tables_dir, r.grids, r.mask), r.windows)
 
 
-def aligned_population(spark, tables_dir, r: Regions) -> tuple[DataFrame, DataFrame]:
-    """Total-preserving population on each region's cropped grid, and the per-region totals.
+def scaled_population(spark, tables_dir, grids: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Total-preserving population on each region's whole common grid, and the per-region totals.
 
-    The whole grid is warped first because the scale factor is taken over the
-    unclipped result.
+    The warped cells are written to ``out_dir`` first: the scale factor needs the total of all of them.
     """
-    warped = warp_population(spark, tables_dir, r.grids)
-    footprint = RG.footprint_totals(r.grids, RG.population_grids(spark, tables_dir), RG.masked_population_cells(spark, tables_dir))
-    scaled, fac = preserve_total(warped, footprint)
-    return clip(scaled, r.mask, r.windows), fac
+    warped = write_table(warp_population(spark, tables_dir, grids), f"{out_dir}/warped_population")
+    footprint = RG.footprint_totals(grids, RG.population_grids(spark, tables_dir), RG.masked_population_cells(spark, tables_dir))
+    return preserve_total(warped, footprint)
+
+
+def aligned_population(spark, tables_dir, r: Regions, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Total-preserving population on each region's cropped grid, and the per-region totals."""
+    scaled, fac = scaled_population(spark, tables_dir, r.grids, out_dir)
+    return crop(scaled.join(r.mask, ["region_id", "row", "col"], "left_semi"), r.windows), fac
 
 
 def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
@@ -243,10 +251,8 @@ def join_ground(rows: DataFrame, stations: DataFrame, means: DataFrame) -> DataF
 
 def resample_concentration_bilinear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bilinear warp of every month's PM2.5 grid onto each region's whole common grid."""
-    r = regions_of(spark, tables_dir)
-    return warp_concentration(spark, tables_dir, r.grids, _targets(r.grids)).select(
-        "region_id", "grid_id", "month", "row", "col", "value"
-    )
+    grids = write_table(RG.region_grids(RG.ward_parts(spark, tables_dir)), f"{work_dir(spark, 'concentration')}/grids")
+    return warp_concentration(spark, tables_dir, grids).select("region_id", "grid_id", "month", "row", "col", "value")
 
 
 def reproject_population_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,30 +263,29 @@ def reproject_population_nearest(spark: SparkSession, tables_dir: str) -> DataFr
 
 def resample_population_preserving_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bilinear population warp rescaled by one factor to keep the source total under the footprint."""
-    grids = RG.region_grids(RG.ward_parts(spark, tables_dir))
-    warped = warp_population(spark, tables_dir, grids)
-    footprint = RG.footprint_totals(grids, RG.population_grids(spark, tables_dir), RG.masked_population_cells(spark, tables_dir))
-    scaled, _ = preserve_total(warped, footprint)
+    out = work_dir(spark, "population")
+    grids = write_table(RG.region_grids(RG.ward_parts(spark, tables_dir)), f"{out}/grids")
+    scaled, _ = scaled_population(spark, tables_dir, grids, out)
     return scaled.select("region_id", "grid_id", "row", "col", "value")
 
 
 def aligned_concentration_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly PM2.5 on each region's common grid, masked outside the boundary and cropped."""
-    return aligned_concentration(spark, tables_dir, regions_of(spark, tables_dir)).select(
-        "region_id", "grid_id", "month", "row", "col", "value"
-    )
+    r = regions_of(spark, tables_dir, out_dir=work_dir(spark, "concentration"))
+    return aligned_concentration(spark, tables_dir, r).select("region_id", "grid_id", "month", "row", "col", "value")
 
 
 def aligned_population_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total-preserving population on each region's common grid, masked and cropped."""
-    cells, _ = aligned_population(spark, tables_dir, regions_of(spark, tables_dir))
+    out = work_dir(spark, "population")
+    cells, _ = aligned_population(spark, tables_dir, regions_of(spark, tables_dir, out_dir=out), out)
     return cells.select("region_id", "grid_id", "row", "col", "value")
 
 
 def population_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-source population against the population left after warping and clipping, per region."""
-    r = regions_of(spark, tables_dir)
-    cells, fac = aligned_population(spark, tables_dir, r)
+    out = work_dir(spark, "population")
+    cells, fac = aligned_population(spark, tables_dir, regions_of(spark, tables_dir, out_dir=out), out)
     pop_grids = RG.population_grids(spark, tables_dir).select("grid_id", "region_id")
     totals = RG.masked_population_cells(spark, tables_dir).groupBy("grid_id").agg(F.sum("value").alias("source_total"))
     source = totals.filter(F.col("source_total").isNotNull()).join(pop_grids, "grid_id")
@@ -300,9 +305,10 @@ def population_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_satellite_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Satellite PM2.5 and population at every aligned usable station and month."""
-    r = regions_of(spark, tables_dir)
+    out = work_dir(spark, "station_samples")
+    r = regions_of(spark, tables_dir, out_dir=out)
     conc = aligned_concentration(spark, tables_dir, r)
-    pop, _ = aligned_population(spark, tables_dir, r)
+    pop, _ = aligned_population(spark, tables_dir, r, out)
     stations = alignment_stations(spark, tables_dir, r)
     s = station_samples(spark, tables_dir, r, conc, pop, stations)
     return s.select(
@@ -311,23 +317,16 @@ def station_satellite_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def align_stations(
-    spark: SparkSession, tables_dir: str, resolution: float = config.RESOLUTION_M, out_dir: str | None = None
-) -> DataFrame:
+def align_stations(spark: SparkSession, tables_dir: str, out_dir: str, resolution: float = config.RESOLUTION_M) -> DataFrame:
     """The station-month table for all regions.
 
-    With ``out_dir``, the region tables and the aligned grids are written there
-    first (they are the saved rasters of the alignment, and reading them back
-    keeps the final plan short).
+    The region tables and the aligned grids are written to ``out_dir`` first: they are the saved rasters
+    of the alignment, and reading them back keeps the final plan short.
     """
     r = regions_of(spark, tables_dir, resolution, out_dir)
-    conc = aligned_concentration(spark, tables_dir, r)
-    pop, _ = aligned_population(spark, tables_dir, r)
-    stations = alignment_stations(spark, tables_dir, r)
-    if out_dir is not None:
-        conc = write_table(conc, f"{out_dir}/aligned_concentration", ["region_id"])
-        pop = write_table(pop, f"{out_dir}/aligned_population", ["region_id"])
-        stations = write_table(stations, f"{out_dir}/stations")
+    conc = write_table(aligned_concentration(spark, tables_dir, r), f"{out_dir}/aligned_concentration", ["region_id"])
+    pop = write_table(aligned_population(spark, tables_dir, r, out_dir)[0], f"{out_dir}/aligned_population", ["region_id"])
+    stations = write_table(alignment_stations(spark, tables_dir, r), f"{out_dir}/stations")
     samples = station_samples(spark, tables_dir, r, conc, pop, stations)
     table = join_ground(samples, RG.stations_frame(spark, tables_dir), ground_means(spark, tables_dir))
     return table.select(
@@ -467,12 +466,12 @@ def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFra
     by_area = [k for k in kernels if k in RS.AREA_KERNELS]
     out = []
     if len(by_area) < len(kernels):
-        idx = write_table(RS.source_index(_targets(grids), sources, GR.cell_sizes_lonlat(grids)), f"{out_dir}/targets")
+        idx = write_table(RS.source_index(_targets(grids), sources), f"{out_dir}/targets")
         for k in kernels:
             if k == "nearest":
                 out.append(RS.nearest(idx, cells).withColumn("kernel", F.lit(k)))
             elif k == "bilinear":
-                out.append(RS.bilinear(idx, cells).withColumn("kernel", F.lit(k)))
+                out.append(_warp(sources, cells, grids).withColumn("kernel", F.lit(k)))
             elif k in RS.CONVOLUTION_KERNELS:
                 out.append(RS.convolve(idx, cells, k).withColumn("kernel", F.lit(k)))
     if by_area:

@@ -88,12 +88,16 @@ def projected_stations(stations_with_region: DataFrame, grids: DataFrame) -> Dat
     return to_utm(s, "longitude", "latitude", "epsg", "x", "y")
 
 
-def boundary_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
-    """(region_id, row, col) of common-grid cells whose centre is inside the projected boundary."""
+def ward_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
+    """(region_id, part_id, row, col) of common-grid cells whose centre is inside the projected ward."""
     projected = parts_utm(parts).drop("epsg")
     e = G.edges(projected, key=("region_id", "part_id"))
-    rings = G.cells_in_rings(e, grids, ring_key=("region_id", "part_id"), join_key=("region_id",))
-    return G.cells_in_regions(G.cells_in_parts(rings))
+    return G.cells_in_parts(G.cells_in_rings(e, grids, ring_key=("region_id", "part_id"), join_key=("region_id",)))
+
+
+def boundary_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
+    """(region_id, row, col) of common-grid cells whose centre is inside the projected boundary."""
+    return G.cells_in_regions(ward_mask(parts, grids))
 
 
 def crop_windows(parts: DataFrame, grids: DataFrame) -> DataFrame:

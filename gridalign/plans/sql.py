@@ -565,3 +565,44 @@ SELECT l.location_id, l.latitude, l.longitude, b.registry_file, b.sheet_row, b.s
        CASE WHEN b.registry_file IS NOT NULL THEN coalesce(b.station_id = l.location_id, FALSE) END AS same_id
 FROM l LEFT JOIN best b ON b.location_id = l.location_id
 """
+
+POPULATION_UNDER_SATELLITE_CELLS_SQL = f"""
+WITH raster_grids AS (SELECT * FROM main.raster_grids UNION ALL BY NAME SELECT * FROM main.town_grids),
+raster_axes AS (SELECT * FROM main.raster_axes UNION ALL BY NAME SELECT * FROM main.town_axes),
+raster_cells AS (SELECT * FROM main.raster_cells UNION ALL BY NAME SELECT * FROM main.town_cells),
+s AS (
+  SELECT g.region_id, i.* FROM ({INFER_GEOREFERENCE_SQL}) i
+  JOIN raster_grids g ON g.grid_id = i.grid_id AND g.kind = 'concentration'
+  WHERE i.a IS NOT NULL AND i.e IS NOT NULL
+),
+r AS (SELECT grid_id, CAST(unnest(range(height)) AS INTEGER) AS row FROM s),
+k AS (SELECT grid_id, CAST(unnest(range(width)) AS INTEGER) AS col FROM s),
+cell AS (
+  SELECT s.region_id, s.grid_id, r.row, k.col,
+         least(s.c + s.a * k.col, s.c + s.a * (k.col + 1)) AS x0, greatest(s.c + s.a * k.col, s.c + s.a * (k.col + 1)) AS x1,
+         least(s.f + s.e * r.row, s.f + s.e * (r.row + 1)) AS y0, greatest(s.f + s.e * r.row, s.f + s.e * (r.row + 1)) AS y1
+  FROM s JOIN r USING (grid_id) JOIN k USING (grid_id)
+),
+grids AS (
+  SELECT * FROM raster_grids
+  WHERE kind = 'population' AND a IS NOT NULL AND c IS NOT NULL AND e IS NOT NULL AND f IS NOT NULL
+),
+people AS (
+  SELECT g.region_id, g.grid_id, m.value,
+         least(g.c + g.a * m.col, g.c + g.a * (m.col + 1)) AS x0, greatest(g.c + g.a * m.col, g.c + g.a * (m.col + 1)) AS x1,
+         least(g.f + g.e * m.row, g.f + g.e * (m.row + 1)) AS y0, greatest(g.f + g.e * m.row, g.f + g.e * (m.row + 1)) AS y1
+  FROM ({MASKED_POPULATION_SQL}) m JOIN grids g USING (grid_id) WHERE m.value IS NOT NULL
+),
+shared AS (
+  SELECT p.grid_id AS population_grid_id, cell.grid_id AS concentration_grid_id, cell.row, cell.col,
+         sum(p.value * (least(p.x1, cell.x1) - greatest(p.x0, cell.x0)) * (least(p.y1, cell.y1) - greatest(p.y0, cell.y0))
+             / ((p.x1 - p.x0) * (p.y1 - p.y0))) AS population
+  FROM people p JOIN cell ON cell.region_id = p.region_id AND p.x0 < cell.x1 AND p.x1 > cell.x0 AND p.y0 < cell.y1 AND p.y1 > cell.y0
+  GROUP BY ALL
+)
+SELECT cell.region_id, grids.grid_id AS population_grid_id, cell.grid_id AS concentration_grid_id, cell.row, cell.col,
+       coalesce(shared.population, 0.0) AS population
+FROM cell JOIN grids ON grids.region_id = cell.region_id
+LEFT JOIN shared ON shared.population_grid_id = grids.grid_id AND shared.concentration_grid_id = cell.grid_id
+  AND shared.row = cell.row AND shared.col = cell.col
+"""

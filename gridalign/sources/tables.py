@@ -7,7 +7,8 @@ until the validators type them, so nothing is lost to an eager cast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,34 @@ TABLES = (
 )
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, ``{tables_dir}/{name}.parquet``."""
+@dataclass(frozen=True)
+class Deliveries:
+    """A folder in which some tables came in several deliveries; jobs take it in place of the folder's path.
+
+    ``more`` names the tables that add rows to another one. Their columns get the types of the first.
+    """
+
+    folder: str
+    more: Mapping[str, Sequence[str]]
+
+
+#: Rasters and boundaries of cities, and of the towns around them.
+CITIES_AND_TOWNS = {
+    "city_bounds": ["town_bounds"],
+    "raster_grids": ["town_grids"],
+    "raster_axes": ["town_axes"],
+    "raster_cells": ["town_cells"],
+}
+
+
+def read_table(spark: SparkSession, tables_dir: str | Deliveries, name: str) -> DataFrame:
+    """One input table, ``{tables_dir}/{name}.parquet``, with the rows of all its deliveries."""
+    if isinstance(tables_dir, Deliveries):
+        first = read_table(spark, tables_dir.folder, name)
+        for other in tables_dir.more.get(name, []):
+            rows = read_table(spark, tables_dir.folder, other)
+            first = first.unionByName(rows.select(*[F.col(f.name).cast(f.dataType) for f in first.schema]))
+        return first
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

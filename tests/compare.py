@@ -19,6 +19,9 @@ TABLES = (
     "city_bounds",
     "json_exports",
     "registry_sheets",
+    "town_grids",
+    "town_axes",
+    "town_cells",
 )
 
 

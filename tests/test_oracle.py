@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridalign.plans import alignment, rasters, readings, regions, report, stations
+from gridalign.plans import alignment, exposure, rasters, readings, regions, report, stations
 from gridalign.plans import sql as S
 
 from .compare import assert_same_rows, duck, duck_only
@@ -42,6 +42,7 @@ CASES = {
     "ingest_all_sources": (report.ingest_all_sources, S.INGEST_ALL_SOURCES_SQL),
     "sample_population_at_stations": (regions.sample_population_at_stations, S.SAMPLE_POPULATION_AT_STATIONS_SQL),
     "sample_concentration_at_stations": (regions.sample_concentration_at_stations, S.SAMPLE_CONCENTRATION_AT_STATIONS_SQL),
+    "population_under_satellite_cells": (exposure.population_under_satellite_cells, S.POPULATION_UNDER_SATELLITE_CELLS_SQL),
     "flag_raster_cells": (rasters.flag_raster_cells, S.FLAGGED_RASTER_CELLS_SQL),
 }
 

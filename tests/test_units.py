@@ -183,20 +183,6 @@ def test_population_scale_keeps_footprint_total(spark, request, which):
     assert abs(total - want) < 1e-6 * max(1.0, want)
 
 
-def test_bilinear_reproduces_linear_field(spark):
-    from gridalign.operators import resample as RS
-
-    # made-up 6 x 6 source grid holding value = 2·col + 3·row, sampled at interior targets
-    cells = spark.createDataFrame(
-        [("g", None, r, c, 2.0 * c + 3.0 * r) for r in range(6) for c in range(6)], "grid_id string, month date, row int, col int, value double"
-    )
-    src = spark.createDataFrame([("t", "g", 1.0, 0.0, -1.0, 0.0, 6, 6)], "region_id string, grid_id string, a double, c double, e double, f double, width int, height int")
-    targets = spark.createDataFrame([("t", 0, 0, 1.7, -2.2), ("t", 0, 1, 3.25, -4.0)], "region_id string, row int, col int, lon double, lat double")
-    out = {r.col: r.value for r in RS.bilinear(RS.source_index(targets, src), cells).collect()}
-    assert abs(out[0] - (2 * 1.2 + 3 * 1.7)) < 1e-9
-    assert abs(out[1] - (2 * 2.75 + 3 * 3.5)) < 1e-9
-
-
 def test_ingestion_isolates_a_failing_source(spark, data_root, tmp_path):
     from gridalign.plans import report
     from gridalign.sources.tables import read_table

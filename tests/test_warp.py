@@ -19,12 +19,16 @@ def field(spark, size, value, missing=()):
     return spark.createDataFrame(rows, CELLS)
 
 
+def bilinear(targets, source, cells):
+    return RS.bilinear(lambda regions: targets.join(regions, "region_id", "left_semi"), source, cells)
+
+
 def warped(spark, cells, size, step, places, reach_step):
     """Values at ``places`` (x, y) of a source of unit cells, for target cells of ``reach_step``."""
     source = spark.createDataFrame([("r", "g", 1.0, 0.0, -1.0, 0.0, size, size)], GRID)
     steps = spark.createDataFrame([("r", reach_step, reach_step)], "region_id string, lon_step double, lat_step double")
     targets = spark.createDataFrame([("r", i, 0, x, -y) for i, (x, y) in enumerate(places)], "region_id string, row int, col int, lon double, lat double")
-    return {r.row: r.value for r in RS.bilinear(RS.source_index(targets, source, steps), cells).collect()}
+    return {r.row: r.value for r in bilinear(targets, RS.with_reach(source, steps), cells).collect()}
 
 
 @pytest.mark.parametrize("step", [0.1, 1.0, 1.3, 2.0, 3.7])
@@ -57,7 +61,7 @@ def test_months_are_warped_apart(spark):
     )
     source = spark.createDataFrame([("r", "g", 1.0, 0.0, -1.0, 0.0, 2, 2)], GRID)
     target = spark.createDataFrame([("r", 0, 0, 1.0, -1.0)], "region_id string, row int, col int, lon double, lat double")
-    found = {r.month.month: r.value for r in RS.bilinear(RS.source_index(target, source), cells).collect()}
+    found = {r.month.month: r.value for r in bilinear(target, source.withColumns({"reach_u": F.lit(1), "reach_v": F.lit(1)}), cells).collect()}
     assert found == {1: 10.5, 2: 20.5}
 
 
