@@ -10,7 +10,7 @@ so overlapping wards never cancel.
 Nothing here pairs every point with every edge. Points meet edges through an
 equi-join on a horizontal band, after a tile join on region envelopes; grid cells
 never meet edges at all: edges are cut by grid rows into crossings, crossings
-pair into column spans, and spans expand into the cells inside.
+pair into column spans, spans are merged and cut, and only then become cells.
 """
 
 from __future__ import annotations
@@ -183,23 +183,24 @@ def points_in_parts(
     return _parity_to_inside(crossings, point_key, part_key)
 
 
-def cells_in_rings(
+def spans_in_parts(
     edge_rows: DataFrame,
     grids: DataFrame,
-    ring_key=("region_id", "part_id"),
+    part_key=("region_id", "part_id"),
     join_key=("region_id",),
     grid_ids=(),
 ) -> DataFrame:
-    """Cells of each grid whose centre lies inside each ring: (ring_key, grid_ids, ring, row, col).
-
-    ``grids`` holds ``join_key``, optional ``grid_ids`` and an axis-aligned affine
-    (c, a with a > 0, f, e of either sign, width, height); each edge meets the
-    grids sharing its ``join_key``. An edge is cut by every grid row whose centre
-    line it crosses; the sorted crossings of a ring on a row pair into spans
-    (even-odd), and each span becomes the columns whose centres lie in it. Work
-    is edges × rows crossed plus the cells inside, never edges × cells.
+    """Runs of cells whose centres lie inside each part: (part_key, grid_ids, row, spans).
+
+    ``grids`` holds ``join_key``, optional ``grid_ids`` and an axis-aligned affine (c, a with a > 0, f, e of
+    either sign, width, height); each edge meets the grids sharing its ``join_key``. An edge is cut by every
+    grid row whose centre line it crosses, and the sorted crossings of a ring on a row pair into spans
+    (even-odd). The spans of holes are then cut out of those of the outer ring. ``spans`` are first and last
+    columns, in order. Work is edges x rows crossed, however many cells lie inside.
+
+    The crossings are shuffled once, by grid row; grouping by part and by region finds them in place.
     """
-    ids = [k for k in grid_ids if k not in ring_key]
+    ids = [k for k in grid_ids if k not in part_key]
     g = grids.select(*join_key, *ids, "a", "c", "e", "f", "width", "height")
     ej = edge_rows.join(g, list(join_key))
     r_a = (F.col("y1") - F.col("f")) / F.col("e") - F.lit(0.5)
@@ -210,40 +211,63 @@ def cells_in_rings(
     yc = F.col("f") + F.col("e") * (F.col("row") + F.lit(0.5))
     cut = ej.filter((F.col("y1") > yc) != (F.col("y2") > yc))
     x_cross = F.col("x1") + (yc - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    group = [*ring_key, *ids, "ring", "row", "a", "c", "width"]
-    per_row = cut.select(*group, x_cross.alias("_x")).groupBy(*group).agg(
-        F.array_sort(F.collect_list("_x")).alias("_xs")
+    # The first column whose centre is not left of the crossing.
+    column = F.ceil((x_cross - F.col("c")) / F.col("a") - F.lit(0.5))
+    column = F.least(F.greatest(column, F.lit(0)), F.col("width")).cast("int")
+    cut = cut.select(*part_key, *ids, "ring", "row", column.alias("_x")).repartition(*join_key, *ids, "row")
+    per_ring = cut.groupBy(*part_key, *ids, "ring", "row").agg(F.array_sort(F.collect_list("_x")).alias("_xs"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size("_xs") / 2).cast("int") - 1),
+        lambda k: _span(F.col("_xs")[k * 2], F.col("_xs")[k * 2 + 1] - 1),
     )
-    n_spans = F.floor(F.size("_xs") / 2).cast("int")
-    spans = per_row.filter(n_spans > 0).select(
-        *group,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), n_spans - 1),
-                lambda k: F.struct(F.col("_xs")[k * 2].alias("x0"), F.col("_xs")[k * 2 + 1].alias("x1")),
-            )
-        ).alias("_s"),
+    per_ring = per_ring.filter(F.size("_xs") > 1).withColumn("_spans", _not_empty(pairs))
+    per_part = per_ring.groupBy(*part_key, *ids, "row").agg(
+        F.flatten(F.collect_list(F.when(F.col("ring") == 0, F.col("_spans")))).alias("_outer"),
+        F.flatten(F.collect_list(F.when(F.col("ring") > 0, F.col("_spans")))).alias("_holes"),
     )
-    c0 = F.greatest(F.ceil((F.col("_s.x0") - F.col("c")) / F.col("a") - F.lit(0.5)), F.lit(0)).cast("int")
-    c1 = F.least(F.ceil((F.col("_s.x1") - F.col("c")) / F.col("a") - F.lit(0.5)) - 1, F.col("width") - 1).cast("int")
-    cells = spans.select(*ring_key, *ids, "ring", "row", c0.alias("_c0"), c1.alias("_c1")).filter(
-        F.col("_c1") >= F.col("_c0")
+
+    def without(spans: Column, hole: Column) -> Column:
+        sides = F.transform(
+            spans,
+            lambda s: F.array(
+                _span(s["first"], F.least(s["last"], hole["first"] - 1)),
+                _span(F.greatest(s["first"], hole["last"] + 1), s["last"]),
+            ),
+        )
+        return _not_empty(F.flatten(sides))
+
+    return per_part.select(*part_key, *ids, "row", F.aggregate("_holes", F.col("_outer"), without).alias("spans")).filter(
+        F.size("spans") > 0
     )
-    return cells.select(*ring_key, *ids, "ring", "row", F.explode(F.sequence("_c0", "_c1")).alias("col"))
 
 
-def cells_in_parts(ring_cells: DataFrame, ring_key=("region_id", "part_id"), extra=()) -> DataFrame:
-    """Cells inside each part: inside the outer ring and in no hole of that part."""
-    keys = [*ring_key, *extra, "row", "col"]
-    outer = ring_cells.filter(F.col("ring") == 0).select(*keys)
-    holes = ring_cells.filter(F.col("ring") > 0).select(*keys).distinct()
-    return outer.join(holes, keys, "left_anti")
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))
+
+
+def _not_empty(spans: Column) -> Column:
+    return F.filter(spans, lambda s: s["first"] <= s["last"])
+
+
+def spans_in_regions(part_spans: DataFrame, region_key=("region_id",), grid_ids=()) -> DataFrame:
+    """Runs of cells inside any part of each region: overlapping spans of a row are merged in one sweep."""
+    spans = F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")
+    per_row = part_spans.groupBy(*region_key, *grid_ids, "row").agg(spans)
+    start = F.struct(F.lit(-1).alias("last"), F.slice("spans", 1, 0).alias("done"))
+
+    def sweep(state: Column, s: Column) -> Column:
+        # What earlier spans cover already is left out of this one.
+        new = _span(F.greatest(s["first"], state["last"] + 1), s["last"])
+        return F.struct(F.greatest(state["last"], s["last"]).alias("last"), F.concat(state["done"], F.array(new)).alias("done"))
 
+    merged = F.aggregate("spans", start, sweep, lambda state: _not_empty(state["done"]))
+    return per_row.select(*region_key, *grid_ids, "row", merged.alias("spans"))
 
-def cells_in_regions(part_cells: DataFrame, region_key=("region_id",), extra=()) -> DataFrame:
-    """Cells inside any part of each region (union of the parts)."""
-    return part_cells.select(*region_key, *extra, "row", "col").distinct()
 
+def cells_of_spans(spans: DataFrame) -> DataFrame:
+    """One row (.., row, col) for each cell of the spans."""
+    others = [c for c in spans.columns if c != "spans"]
+    return spans.select(*others, F.inline("spans")).select(*others, F.explode(F.sequence("first", "last")).alias("col"))
 
 
 def project_parts(parts: DataFrame, project, key=("region_id", "part_id")) -> DataFrame:

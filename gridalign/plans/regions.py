@@ -88,16 +88,19 @@ def projected_stations(stations_with_region: DataFrame, grids: DataFrame) -> Dat
     return to_utm(s, "longitude", "latitude", "epsg", "x", "y")
 
 
+def ward_spans(parts: DataFrame, grids: DataFrame) -> DataFrame:
+    """Runs of common-grid cells whose centre is inside each projected ward."""
+    return G.spans_in_parts(G.edges(parts_utm(parts).drop("epsg")), grids)
+
+
 def ward_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
     """(region_id, part_id, row, col) of common-grid cells whose centre is inside the projected ward."""
-    projected = parts_utm(parts).drop("epsg")
-    e = G.edges(projected, key=("region_id", "part_id"))
-    return G.cells_in_parts(G.cells_in_rings(e, grids, ring_key=("region_id", "part_id"), join_key=("region_id",)))
+    return G.cells_of_spans(ward_spans(parts, grids))
 
 
 def boundary_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
     """(region_id, row, col) of common-grid cells whose centre is inside the projected boundary."""
-    return G.cells_in_regions(ward_mask(parts, grids))
+    return G.cells_of_spans(G.spans_in_regions(ward_spans(parts, grids)))
 
 
 def crop_windows(parts: DataFrame, grids: DataFrame) -> DataFrame:
@@ -170,14 +173,8 @@ def footprint_totals(grids: DataFrame, pop_grids: DataFrame, pop_cells: DataFram
 
 def cells_inside_source(parts: DataFrame, pop_grids: DataFrame, per_ward: bool) -> DataFrame:
     """Population-grid positions whose centre (in degrees) lies inside each region or ward."""
-    e = G.edges(parts, key=("region_id", "part_id"))
-    rings = G.cells_in_rings(
-        e, pop_grids, ring_key=("region_id", "part_id"), join_key=("region_id",), grid_ids=("grid_id",)
-    )
-    in_parts = G.cells_in_parts(rings, extra=("grid_id",))
-    if per_ward:
-        return in_parts
-    return G.cells_in_regions(in_parts, extra=("grid_id",))
+    spans = G.spans_in_parts(G.edges(parts), pop_grids, grid_ids=("grid_id",))
+    return G.cells_of_spans(spans if per_ward else G.spans_in_regions(spans, grid_ids=("grid_id",)))
 
 
 def population_inside(inside: DataFrame, pairs: DataFrame, pop_cells: DataFrame, key) -> DataFrame:

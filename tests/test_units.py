@@ -133,24 +133,32 @@ def _inside(px, py, ring):
     return inside
 
 
+def _ring(*points):
+    return [{"x": float(x), "y": float(y)} for x, y in [*points, points[0]]]
+
+
 def test_polygon_mask_matches_brute_force(spark):
-    # made-up square with a square hole, and a second overlapping part
-    outer = [{"x": float(x), "y": float(y)} for x, y in [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]]
-    hole = [{"x": float(x), "y": float(y)} for x, y in [(3, 3), (6, 3), (6, 6), (3, 6), (3, 3)]]
-    tri = [{"x": float(x), "y": float(y)} for x, y in [(8, 8), (14, 9), (9, 14), (8, 8)]]
-    parts = spark.createDataFrame(
-        [("r", 0, [outer, hole]), ("r", 1, [tri])], "region_id string, part_id int, rings array<array<struct<x:double,y:double>>>"
-    )
+    """Made-up parts that overlap, one with two holes that overlap each other and reach beyond it."""
+    parts = [
+        [_ring((0, 0), (10, 0), (10, 10), (0, 10)), _ring((3, 3), (6, 3), (6, 6), (3, 6)), _ring((5, 5), (12, 5), (12, 7), (5, 7))],
+        [_ring((8, 8), (14, 9), (9, 14))],
+        [_ring((1, 1), (4, 12), (7, 1), (4, 4))],
+        [_ring((20, 20), (30, 20), (30, 30))],
+    ]
+    rows = spark.createDataFrame([("r", i, p) for i, p in enumerate(parts)], "region_id string, part_id int, rings array<array<struct<x:double,y:double>>>")
     grids = spark.createDataFrame([("r", 0.7, -1.05, -0.65, 16.2, 24, 25)], "region_id string, a double, c double, e double, f double, width int, height int")
-    e = G.edges(parts)
-    got = {(r.row, r.col) for r in G.cells_in_regions(G.cells_in_parts(G.cells_in_rings(e, grids))).collect()}
+    spans = G.spans_in_parts(G.edges(rows), grids)
+    by_part = [tuple(r) for r in G.cells_of_spans(spans).select("part_id", "row", "col").collect()]
+    in_region = [tuple(r) for r in G.cells_of_spans(G.spans_in_regions(spans)).select("row", "col").collect()]
     want = set()
     for row in range(25):
         for col in range(24):
             x, y = -1.05 + 0.7 * (col + 0.5), 16.2 - 0.65 * (row + 0.5)
-            if (_inside(x, y, outer) and not _inside(x, y, hole)) or _inside(x, y, tri):
-                want.add((row, col))
-    assert got == want
+            for i, (outer, *holes) in enumerate(parts):
+                if _inside(x, y, outer) and not any(_inside(x, y, hole) for hole in holes):
+                    want.add((i, row, col))
+    assert sorted(by_part) == sorted(want)
+    assert sorted(in_region) == sorted({(row, col) for _, row, col in want})
 
 
 def test_points_in_parts_with_hole(spark):
