@@ -18,6 +18,7 @@ from ..operators import raster as R
 from ..operators.validate import usable_stations as _usable_stations
 from ..operators.validate import validate_stations
 from ..session import work_dir
+from ..sources import boundary_files
 from ..sources.sinks import write_table
 from ..sources.tables import read_registry, read_table
 
@@ -248,6 +249,24 @@ def load_city_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.dissolve(ward_parts(spark, tables_dir))
 
 
+def load_boundary_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every polygon of the boundary files, in a new folder below the shared one; ``save_boundary_files`` takes a folder."""
+    return save_boundary_files(read_table(spark, tables_dir, "boundary_files"), work_dir(spark, "boundary_files"))
+
+
+def save_boundary_files(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write what ``files`` (file_name, content) hold to ``out_dir`` and return their polygons.
+
+    ``polygons`` keeps every ward, ``outlines`` has one row per file with its wards dissolved, ``rejected``
+    says why a file gives nothing, and ``city_bounds.parquet`` is what the spatial jobs read.
+    """
+    parts = write_table(boundary_files.polygons(files), f"{out_dir}/polygons")
+    write_table(boundary_files.rejected_files(files), f"{out_dir}/rejected")
+    bounds = write_table(boundary_files.as_bounds(parts), f"{out_dir}/city_bounds.parquet")
+    write_table(G.dissolve(bounds).withColumnRenamed("region_id", "file_name"), f"{out_dir}/outlines")
+    return parts
+
+
 def ward_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boundary rows of accepted regions kept as separate wards, in degrees."""
     return ward_parts(spark, tables_dir).select("region_id", "part_id", "name", "level", "rings")
