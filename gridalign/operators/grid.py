@@ -194,13 +194,6 @@ def pixel_round(x: Column, y: Column, a: Column, c: Column, e: Column, f: Column
     return row, col
 
 
-def pixel_floor(x: Column, y: Column, a: Column, c: Column, e: Column, f: Column) -> tuple[Column, Column]:
-    """(row, col) of the cell containing the point."""
-    col = F.floor((x - c) / a).try_cast("int")
-    row = F.floor((y - f) / e).try_cast("int")
-    return row, col
-
-
 def on_grid(row: Column, col: Column, width: Column, height: Column) -> Column:
     return F.coalesce((row >= 0) & (row < height) & (col >= 0) & (col < width), F.lit(False))
 

@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 FLAG_PREFIX = "_flag_"
 
 
-def check_schema(df: DataFrame, required: Sequence[str]) -> list[str]:
-    """Required columns absent from ``df``, in the order required."""
-    present = set(df.columns)
-    return [c for c in required if c not in present]
-
-
 def flag_missing(df: DataFrame, cols: Sequence[str]) -> Column:
     """True when any listed column that exists is NULL; all true when none exists."""
     existing = [c for c in cols if c in df.columns]
@@ -75,11 +69,6 @@ def any_flag(df: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c) for c in flags])
 
 
-def drop_flagged(df: DataFrame) -> DataFrame:
-    """Rows with no flag set, without the flag columns."""
-    return df.filter(~any_flag(df)).drop(*flag_columns(df))
-
-
 def mask_range(value: Column, vmin: float, vmax: float) -> Column:
     """The value when it lies in [vmin, vmax], else NULL (NULL stays NULL)."""
     return F.when(value.between(F.lit(vmin), F.lit(vmax)), value)

@@ -154,14 +154,13 @@ def aligned_population(spark, tables_dir, r: Regions, out_dir: str) -> tuple[Dat
     return crop(scaled.join(r.mask, ["region_id", "row", "col"], "left_semi"), r.windows), fac
 
 
-def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
-    """Usable stations with the region they align to, projected into its zone.
+def align_to_regions(stations: DataFrame, r: Regions) -> DataFrame:
+    """Stations with the region they align to.
 
     A station belongs to the least region whose boundary contains it; failing
     that, to the least region whose grid footprint contains it. Stations outside every
     footprint stay, with a NULL region.
     """
-    stations = RG.stations_frame(spark, tables_dir)
     by_polygon = RG.station_regions(stations, r.parts)
     footprint = GR.grid_corners_lonlat(r.grids).select(
         "region_id",
@@ -174,7 +173,12 @@ def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
     near = G.points_in_boxes(stations, footprint, key, "longitude", "latitude").groupBy(*key).agg(
         F.min("region_id").alias("_near")
     )
-    s = by_polygon.join(near, list(key), "left").withColumn("region_id", F.coalesce("region_id", "_near")).drop("_near")
+    return by_polygon.join(near, list(key), "left").withColumn("region_id", F.coalesce("region_id", "_near")).drop("_near")
+
+
+def alignment_stations(spark, tables_dir, r: Regions) -> DataFrame:
+    """Usable stations with their region, projected into its zone."""
+    s = align_to_regions(RG.stations_frame(spark, tables_dir), r)
     outside = s.filter(F.col("region_id").isNull())
     return RG.projected_stations(s, r.grids).unionByName(outside, allowMissingColumns=True)
 
@@ -402,13 +406,11 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("reliable")).alias("n_reliable_rows"),
         F.count_distinct("month").alias("n_months"),
     )
-    # Regions of the aligned stations; duplicates and ground months follow their station id.
+    # Ground months follow their station id; a dropped duplicate counts where its own coordinates lie.
     station_region = table.select("station_id", "region_id").distinct()
     flagged = validate_stations(read_registry(spark, tables_dir))
-    dupes = flagged.filter(~F.col("_flag_missing_coords") & F.col("_flag_duplicate_station")).select("station_id")
-    n_dupe = dupes.join(station_region, "station_id").groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("n_duplicate_dropped")
-    )
+    dropped = align_to_regions(flagged.filter(~F.col("_flag_missing_coords") & F.col("_flag_duplicate_station")), r)
+    n_dupe = dropped.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_duplicate_dropped"))
     ground = (
         ground_means(spark, tables_dir)
         .withColumnRenamed("location_id", "station_id")
@@ -422,7 +424,7 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "left",
     )
     out = null_safe_join(shapes, per_region, "full")
-    out = null_safe_join(null_safe_join(out, n_dupe, "left"), ground, "left")
+    out = null_safe_join(null_safe_join(out, n_dupe, "full"), ground, "left")
     return out.select(
         "region_id",
         F.concat(F.lit("EPSG:"), F.col("epsg").cast("string")).alias("crs"),

@@ -71,24 +71,6 @@ def ingest_population(grids: DataFrame, axes: DataFrame, cells: DataFrame, out_d
     return RasterIngest(cells_out, defs, profile, records)
 
 
-def masked_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Masked concentration cells as a lazy plan."""
-    _, cells = concentration_inputs(spark, tables_dir)
-    return R.mask_concentration(cells)
-
-
-def masked_population(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Masked population cells as a lazy plan."""
-    grids, cells = population_inputs(spark, tables_dir)
-    return R.mask_population(cells, grids)
-
-
-def all_grid_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Affine, size and CRS of every grid, inferred from axes where no affine is stored."""
-    grids, axes, _ = _inputs(spark, tables_dir)
-    return R.grid_definitions(grids, axes)
-
-
 def ingest_concentration_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate monthly PM2.5 cells, mask implausible ones, write cells, grids and profile."""
     grids, axes, cells = _inputs(spark, tables_dir)

@@ -2,7 +2,7 @@
 
 Every table here is keyed by ``region_id`` (and ``grid_id`` for rasters), so one
 job aligns all cities; per-region tables (grids, windows, zones) are small and
-joined to cells and stations by checked broadcast.
+joined to cells and stations as Spark sees fit.
 """
 
 from __future__ import annotations

@@ -104,13 +104,8 @@ def colocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return colocated(flagged_registry(spark, tables_dir))
 
 
-def resolve_sheet_records(sheets: DataFrame) -> DataFrame:
-    """Records of ``sheets(registry_file, sheet_row, cells)`` as canonical text fields.
-
-    Row 1 of a file holds its headers. A field is read from the column of the first alias present,
-    the last such column if several headers are alike. ``_keyed`` lists the fields that have one.
-    A file without row 1 has none.
-    """
+def sheet_columns(sheets: DataFrame) -> DataFrame:
+    """For each file, the place of each canonical field's column, as ``_at_`` and the field; NULL if there is none."""
     headers = sheets.filter("sheet_row = 1").select(
         "registry_file",
         F.reverse(F.transform("cells", lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))).alias("_names"),
@@ -120,8 +115,24 @@ def resolve_sheet_records(sheets: DataFrame) -> DataFrame:
         from_end = F.coalesce(*(F.nullif(F.array_position("_names", a), F.lit(0)) for a in aliases))
         return (F.size("_names") - from_end).cast("int")
 
-    places = headers.select("registry_file", *(column(a).alias(f"_at_{f}") for f, a in config.STATION_ALIASES.items()))
-    records = sheets.filter("sheet_row > 1").join(places, "registry_file", "left")
+    return headers.select("registry_file", *(column(a).alias(f"_at_{f}") for f, a in config.STATION_ALIASES.items()))
+
+
+def missing_sheet_columns(sheets: DataFrame) -> DataFrame:
+    """(registry_file, missing_required) of every file, also of those that hold headers only or none."""
+    found = sheets.select("registry_file").distinct().join(sheet_columns(sheets), "registry_file", "left")
+    required = [F.when(F.col(f"_at_{f}").isNull(), F.lit(f)) for f in config.STATION_REQUIRED]
+    return found.select("registry_file", F.array_compact(F.array(*required)).alias("missing_required"))
+
+
+def resolve_sheet_records(sheets: DataFrame) -> DataFrame:
+    """Records of ``sheets(registry_file, sheet_row, cells)`` as canonical text fields.
+
+    Row 1 of a file holds its headers. A field is read from the column of the first alias present,
+    the last such column if several headers are alike. ``_keyed`` lists the fields that have one.
+    A file without row 1 has none.
+    """
+    records = sheets.filter("sheet_row > 1").join(sheet_columns(sheets), "registry_file", "left")
     keyed = F.array_compact(F.array(*(F.when(F.col(f"_at_{f}").isNotNull(), F.lit(f)) for f in config.STATION_ALIASES)))
     fields = [F.get("cells", F.col(f"_at_{f}")).alias(f) for f in config.STATION_ALIASES]
     return records.select("registry_file", "sheet_row", *fields, F.coalesce(keyed, F.array().cast("array<string>")).alias("_keyed"))
@@ -156,7 +167,7 @@ def flag_sheet_records(records: DataFrame) -> DataFrame:
 def ingest_registry_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load registry sheets as delivered, write the flagged records and each file's missing required columns."""
     out = work_dir(spark, "ingest_registry_sheets")
-    records = resolve_sheet_records(read_table(spark, tables_dir, "registry_sheets"))
-    flagged = write_table(flag_sheet_records(records), f"{out}/sheets_flagged")
-    write_table(flagged.select("registry_file", "missing_required").distinct(), f"{out}/missing_columns")
+    sheets = read_table(spark, tables_dir, "registry_sheets")
+    flagged = write_table(flag_sheet_records(resolve_sheet_records(sheets)), f"{out}/sheets_flagged")
+    write_table(missing_sheet_columns(sheets), f"{out}/missing_columns")
     return flagged

@@ -69,38 +69,3 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground readings delivered as CSV rows, with canonical column names."""
     df, _ = resolve_columns(read_table(spark, tables_dir, "aq_readings"), config.READING_ALIASES)
     return df
-
-
-def scan_readings_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Ground readings straight from CSV files, every field as text.
-
-    ``source_file`` is the file path and ``line_no`` a position that increases in
-    file order: Spark reads a split front to back, and the position combines the
-    split's start offset with the row's place in the split. It orders rows as the
-    file does, which is all the duplicate checks need, without gathering a file in
-    one task.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    df, _ = resolve_columns(df, config.READING_ALIASES)
-    return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn("line_no", _file_position())
-
-
-def scan_readings_json_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """JSON-lines files as (file_name, line_no, line) rows, the layout ``reading_json`` has."""
-    df = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        _file_position().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return df.filter(F.length(F.trim(F.col("line"))) > 0)
-
-
-def _file_position():
-    """Increasing position in file order: split start offset, then place within the split."""
-    within = F.monotonically_increasing_id() % F.lit(1 << 33)
-    return (F.col("_metadata.file_block_start") * F.lit(1 << 20) + within).cast("long")

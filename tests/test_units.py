@@ -223,6 +223,27 @@ def test_infinite_cells_are_out_of_range_not_missing(spark):
     assert (found.n_out_of_range, found.n_nodata, found.max_value) == (1, 2, 5.0)
 
 
+def test_flagged_cells_keep_infinite_values(spark):
+    from gridalign.operators import raster
+
+    grids = spark.createDataFrame([("g", "population", None)], "grid_id string, kind string, nodata double")
+    values = [float("inf"), float("nan"), 5.0]
+    cells = spark.createDataFrame([("g", None, 0, i, v) for i, v in enumerate(values)], "grid_id string, month date, row int, col int, value double")
+    found = {r.col: (r.value, r._flag_missing, r._flag_out_of_range) for r in raster.flag_cells(cells, grids).collect()}
+    assert found == {0: (float("inf"), False, True), 1: (None, True, False), 2: (5.0, False, False)}
+
+
+def test_sheets_with_headers_only_report_missing_columns(spark):
+    from gridalign.plans import stations
+
+    sheets = spark.createDataFrame(
+        [("a", 1, ["ID", "Lat"]), ("b", 1, ["Station Code", "City", "Latitude", "Longitude"]), ("b", 2, ["s", "c", "1", "2"]), ("c", 2, ["s"])],
+        "registry_file string, sheet_row long, cells array<string>",
+    )
+    found = {r.registry_file: r.missing_required for r in stations.missing_sheet_columns(sheets).collect()}
+    assert found["b"] == [] and "longitude" in found["a"] and "latitude" not in found["a"] and len(found["c"]) > len(found["a"])
+
+
 def test_stream_starts_with_a_file_without_pm25(spark, tmp_path):
     """Made-up readings: the first file has another pollutant only."""
     from gridalign.streaming import readings as stream
