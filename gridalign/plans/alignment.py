@@ -83,7 +83,9 @@ def _warp(sources: DataFrame, cells: DataFrame, grids: DataFrame, mask: DataFram
         own = grids.join(regions, "region_id", "left_semi")
         return _targets(own, mask)
 
-    return RS.bilinear(targets_of, RS.with_reach(sources, GR.cell_sizes_lonlat(grids)), cells)
+    # A row for each source grid, written because the plan uses it several times.
+    sized = write_table(RS.with_reach(sources, GR.cell_sizes_lonlat(grids)), f"{work_dir(grids.sparkSession, 'warp')}/sources")
+    return RS.bilinear(targets_of, sized, cells)
 
 
 def warp_concentration(spark, tables_dir, grids: DataFrame, mask: DataFrame | None = None) -> DataFrame:
@@ -410,7 +412,7 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     station_region = table.select("station_id", "region_id").distinct()
     flagged = validate_stations(read_registry(spark, tables_dir))
     dropped = align_to_regions(flagged.filter(~F.col("_flag_missing_coords") & F.col("_flag_duplicate_station")), r)
-    n_dupe = dropped.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_duplicate_dropped"))
+    n_dupe = write_table(dropped.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_duplicate_dropped")), f"{out}/duplicates")
     ground = (
         ground_means(spark, tables_dir)
         .withColumnRenamed("location_id", "station_id")
