@@ -44,18 +44,24 @@ def flag_out_of_bbox(df: DataFrame, lat_col: str, lon_col: str, bbox: dict) -> C
     return F.coalesce(~inside, F.lit(True))
 
 
-def flag_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
-    """True for every row after the first, in ``order_by`` order, with equal keys.
+def add_duplicate_flag(df: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``name``: true for every row after the first, in ``order_by`` order, with equal keys.
 
-    NULL keys equal each other, as in a window partition. Uses the key columns that
-    exist; all false when none does. One shuffle on the keys; the hot-station skew
-    of readings is spread because the key includes the timestamp.
+    NULL keys equal each other. Of exact copies of the first row one stays unflagged. Uses the key
+    columns that exist; all false when none does.
+
+    One key may hold most rows, so its rows are never sorted together: each task's rows of a key are
+    ranked by themselves, and only the first of every task are then compared with each other.
     """
     existing = [k for k in keys if k in df.columns]
     if not existing:
-        return F.lit(False)
-    w = Window.partitionBy(*existing).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return F.row_number().over(w) > 1
+        return df.withColumn(name, F.lit(False))
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    in_task = Window.partitionBy(*existing, "_task").orderBy(*order)
+    ranked = df.withColumn("_task", F.spark_partition_id()).withColumn("_later", F.row_number().over(in_task) > 1)
+    # Later rows are flagged already; they stay in groups of their own task.
+    among_firsts = Window.partitionBy(*existing, F.when(F.col("_later"), F.col("_task"))).orderBy(*order)
+    return ranked.withColumn(name, F.col("_later") | (F.row_number().over(among_firsts) > 1)).drop("_task", "_later")
 
 
 def flag_columns(df: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.parse import parse_decimal, parse_utc_timestamp
-from .quality import flag_duplicates, flag_missing, flag_out_of_bbox, flag_out_of_range
+from .quality import add_duplicate_flag, flag_missing, flag_out_of_bbox, flag_out_of_range
 
 STATION_ORDER = ("registry_file", "sheet_row")
 READING_ORDER = ("source_file", "line_no")
@@ -59,14 +59,14 @@ def flag_stations(stations: DataFrame, bbox: dict | None = None, order_by=STATIO
     """Add the four station flags; row count is unchanged."""
     bbox = bbox or config.VALID_BBOX
     df = stations
-    return df.withColumns(
+    df = df.withColumns(
         {
             "_flag_missing_coords": flag_missing(df, ["latitude", "longitude"]),
             "_flag_out_of_bbox": flag_out_of_bbox(df, "latitude", "longitude", bbox),
-            "_flag_duplicate_station": flag_duplicates(df, ["station_id"], order_by),
-            "_flag_duplicate_location": flag_duplicates(df, ["latitude", "longitude"], order_by),
         }
     )
+    df = add_duplicate_flag(df, "_flag_duplicate_station", ["station_id"], order_by)
+    return add_duplicate_flag(df, "_flag_duplicate_location", ["latitude", "longitude"], order_by)
 
 
 def validate_stations(raw: DataFrame, bbox: dict | None = None) -> DataFrame:
@@ -106,14 +106,14 @@ def flag_readings(
     """Add the four reading flags; row count is unchanged."""
     bbox = bbox or config.VALID_BBOX
     df = readings
-    return df.withColumns(
+    df = df.withColumns(
         {
             "_flag_missing_core": flag_missing(df, ["location_id", "latitude", "longitude", "value", "date"]),
             "_flag_out_of_bbox": flag_out_of_bbox(df, "latitude", "longitude", bbox),
             "_flag_out_of_range": flag_out_of_range(df, "value", *value_range),
-            "_flag_duplicate": flag_duplicates(df, ["location_id", "date", "parameter"], order_by),
         }
     )
+    return add_duplicate_flag(df, "_flag_duplicate", ["location_id", "date", "parameter"], order_by)
 
 
 def validate_readings(raw: DataFrame, bbox: dict | None = None) -> DataFrame:

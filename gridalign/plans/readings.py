@@ -15,7 +15,7 @@ from ..operators.temporal import low_completeness_summary as _low_completeness_s
 from ..operators.temporal import monthly_completeness as _monthly_completeness
 from ..operators.temporal import monthly_means
 from ..operators.nearest import nearest_station
-from ..operators.quality import flag_duplicates, flag_out_of_bbox, flag_out_of_range
+from ..operators.quality import add_duplicate_flag, flag_out_of_bbox, flag_out_of_range
 from ..operators.validate import READING_FLAGS, type_readings, usable_readings as _usable_readings, validate_readings
 from ..session import work_dir
 from ..sources.json_readings import canonical_json_readings, missing_fields, resolve_json_keys
@@ -122,10 +122,10 @@ def flag_json_readings(canonical: DataFrame, bbox: dict | None = None) -> DataFr
             "_flag_missing_core": reduce(or_, missing),
             "_flag_out_of_bbox": flag_out_of_bbox(typed, "latitude", "longitude", bbox),
             "_flag_out_of_range": keyed("value") & flag_out_of_range(typed, "value", *config.PM25_RANGE),
-            "_flag_duplicate": flag_duplicates(typed, ["location_id", "date", "parameter"], ("file_name", "line_no")),
         }
     )
-    return flagged.drop("_keyed")
+    order = ("file_name", "line_no")
+    return add_duplicate_flag(flagged, "_flag_duplicate", ["location_id", "date", "parameter"], order).drop("_keyed")
 
 
 def json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.parse import parse_decimal
 from ..operators.metrics import station_flag_counts as _station_flag_counts
-from ..operators.quality import flag_duplicates, flag_out_of_bbox
+from ..operators.quality import add_duplicate_flag, flag_out_of_bbox
 from ..operators.validate import (
     STATION_FLAGS,
     clean_stations,
@@ -148,7 +148,8 @@ def flag_sheet_records(records: DataFrame) -> DataFrame:
     has_id, has_lat, has_lon = (F.array_contains("_keyed", f) for f in ("station_id", "latitude", "longitude"))
     missing = (has_lat & F.col("latitude").isNull()) | (has_lon & F.col("longitude").isNull())
     required = [F.when(~F.array_contains("_keyed", f), F.lit(f)) for f in config.STATION_REQUIRED]
-    order = ("sheet_row",)
+    typed = add_duplicate_flag(typed, "_repeats_id", ["registry_file", "station_id"], ["sheet_row"])
+    typed = add_duplicate_flag(typed, "_repeats_place", ["registry_file", "latitude", "longitude"], ["sheet_row"])
     return typed.select(
         "registry_file",
         F.col("sheet_row").cast("long").alias("sheet_row"),
@@ -157,10 +158,8 @@ def flag_sheet_records(records: DataFrame) -> DataFrame:
         F.array_compact(F.array(*required)).alias("missing_required"),
         (missing | ~(has_lat | has_lon)).alias("_flag_missing_coords"),
         flag_out_of_bbox(typed, "latitude", "longitude", config.VALID_BBOX).alias("_flag_out_of_bbox"),
-        (has_id & flag_duplicates(typed, ["registry_file", "station_id"], order)).alias("_flag_duplicate_station"),
-        ((has_lat | has_lon) & flag_duplicates(typed, ["registry_file", "latitude", "longitude"], order)).alias(
-            "_flag_duplicate_location"
-        ),
+        (has_id & F.col("_repeats_id")).alias("_flag_duplicate_station"),
+        ((has_lat | has_lon) & F.col("_repeats_place")).alias("_flag_duplicate_location"),
     )
 
 
