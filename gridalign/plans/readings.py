@@ -18,6 +18,7 @@ from ..operators.nearest import nearest_station
 from ..operators.quality import add_duplicate_flag, flag_out_of_bbox, flag_out_of_range
 from ..operators.validate import READING_FLAGS, type_readings, usable_readings as _usable_readings, validate_readings
 from ..session import work_dir
+from ..sources import csv_files
 from ..sources.json_readings import canonical_json_readings, missing_fields, resolve_json_keys
 from ..sources.sinks import write_table
 from ..sources.tables import read_readings, read_table
@@ -103,11 +104,11 @@ def match_ground_locations_by_distance(spark: SparkSession, tables_dir: str) ->
     return found.withColumn("same_id", same)
 
 
-def flag_json_readings(canonical: DataFrame, bbox: dict | None = None) -> DataFrame:
-    """Type and flag canonical JSON readings as the CSV rows are, in (file_name, line_no) order.
+def flag_keyed_readings(canonical: DataFrame, number: str, bbox: dict | None = None) -> DataFrame:
+    """Type and flag canonical readings of files with differing fields, in the order of file and ``number``.
 
-    Fields without a key in their file are not checked: a file without a pollutant key keeps all
-    its lines, one without a value key raises no range flag.
+    Fields that a file has no key or header for are not checked: a file without a pollutant keeps all
+    its rows, one without a value raises no range flag. ``_keyed`` lists the others.
     """
     bbox = bbox or config.VALID_BBOX
 
@@ -115,7 +116,7 @@ def flag_json_readings(canonical: DataFrame, bbox: dict | None = None) -> DataFr
         return F.array_contains("_keyed", field)
 
     kept = canonical.filter(~keyed("parameter") | F.lower("parameter").isin(list(config.PM25_PARAMETERS)))
-    typed = type_readings(kept, order_cols=("file_name", "line_no", "_keyed"))
+    typed = type_readings(kept, order_cols=("file_name", number, "_keyed"))
     missing = [keyed(f) & F.col(f).isNull() for f in ("location_id", "latitude", "longitude", "value", "date")]
     flagged = typed.withColumns(
         {
@@ -124,8 +125,7 @@ def flag_json_readings(canonical: DataFrame, bbox: dict | None = None) -> DataFr
             "_flag_out_of_range": keyed("value") & flag_out_of_range(typed, "value", *config.PM25_RANGE),
         }
     )
-    order = ("file_name", "line_no")
-    return add_duplicate_flag(flagged, "_flag_duplicate", ["location_id", "date", "parameter"], order).drop("_keyed")
+    return add_duplicate_flag(flagged, "_flag_duplicate", ["location_id", "date", "parameter"], ("file_name", number))
 
 
 def json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +146,8 @@ def ingest_json_lines(lines: DataFrame, out_dir: str, bbox: dict | None = None)
     unresolved = write_table(
         resolution.filter(F.col("source_key").isNull()).select("file_name", "field"), f"{out_dir}/json_unresolved"
     )
-    flagged = flag_json_readings(canonical_json_readings(lines, resolution), bbox)
-    return write_table(flagged, f"{out_dir}/json_flagged"), unresolved
+    flagged = flag_keyed_readings(canonical_json_readings(lines, resolution), "line_no", bbox)
+    return write_table(flagged.drop("_keyed"), f"{out_dir}/json_flagged"), unresolved
 
 
 def ingest_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,6 +156,28 @@ def ingest_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged
 
 
+def ingest_csv_files(files: DataFrame, out_dir: str, bbox: dict | None = None) -> DataFrame:
+    """Type, filter and flag the readings of ``files(file_name, content)``; return the written table.
+
+    Also writes the missing required columns of every file, those without readings included, and the
+    count of each flag. Each reading carries what its file lacks.
+    """
+    records = write_table(csv_files.read_records(files), f"{out_dir}/csv_records")
+    columns = write_table(csv_files.file_columns(files, records), f"{out_dir}/csv_columns")
+    write_table(columns.select("file_name", csv_files.missing_required().alias("missing")), f"{out_dir}/csv_missing_columns")
+    flagged = flag_keyed_readings(csv_files.canonical_records(records, columns), "record_no", bbox)
+    fields = [c for c in flagged.columns if c != "_keyed" and c not in READING_FLAGS]
+    flagged = flagged.select(*fields, csv_files.missing_required().alias("missing_required"), *READING_FLAGS)
+    flagged = write_table(flagged, f"{out_dir}/csv_flagged")
+    write_table(_reading_flag_counts(flagged, READING_FLAGS), f"{out_dir}/csv_metrics")
+    return flagged
+
+
+def ingest_readings_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load ground readings from CSV files as downloaded, whose headers differ by file."""
+    return ingest_csv_files(read_table(spark, tables_dir, "csv_files"), work_dir(spark, "ingest_readings_files"))
+
+
 def resolve_json_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per JSON file and canonical field, the original key feeding it (NULL when unresolved)."""
     return resolve_json_keys(json_lines(spark, tables_dir)).select("file_name", "field", "source_key")

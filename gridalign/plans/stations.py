@@ -18,6 +18,7 @@ from ..operators.validate import (
     validate_stations,
 )
 from ..session import work_dir
+from ..sources.columns import column_place
 from ..sources.sinks import write_table
 from ..sources.tables import read_registry, read_table
 
@@ -106,16 +107,9 @@ def colocated_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_columns(sheets: DataFrame) -> DataFrame:
     """For each file, the place of each canonical field's column, as ``_at_`` and the field; NULL if there is none."""
-    headers = sheets.filter("sheet_row = 1").select(
-        "registry_file",
-        F.reverse(F.transform("cells", lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))).alias("_names"),
-    )
-
-    def column(aliases: list[str]):
-        from_end = F.coalesce(*(F.nullif(F.array_position("_names", a), F.lit(0)) for a in aliases))
-        return (F.size("_names") - from_end).cast("int")
-
-    return headers.select("registry_file", *(column(a).alias(f"_at_{f}") for f, a in config.STATION_ALIASES.items()))
+    names = F.transform("cells", lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")))
+    places = [column_place(names, aliases).alias(f"_at_{f}") for f, aliases in config.STATION_ALIASES.items()]
+    return sheets.filter("sheet_row = 1").select("registry_file", *places)
 
 
 def missing_sheet_columns(sheets: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def normalise_header(name: str) -> str:
@@ -48,3 +49,9 @@ def resolve_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]]) -> tupl
     """Rename ``df``'s columns to canonical fields; return it and the unresolved fields."""
     names, unresolved = resolve_header_names(df.columns, aliases)
     return df.toDF(*names), unresolved
+
+
+def column_place(names: Column, aliases: Sequence[str]) -> Column:
+    """Place, from 0, of the header that feeds a field: the last one of the first alias among ``names``, else NULL."""
+    from_end = F.coalesce(*(F.nullif(F.array_position(F.reverse(names), a), F.lit(0)) for a in aliases))
+    return (F.size(names) - from_end).cast("int")
