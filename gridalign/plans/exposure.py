@@ -84,6 +84,49 @@ def city_exposure_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure_gap(spark, Deliveries(tables_dir, CITIES_AND_TOWNS), work_dir(spark, "city_exposure_gap"))
 
 
+def split_changes(station_months: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each region's change of reported PM2.5 since the month before, split by which stations reported in both.
+
+    ``same_station_change`` is the mean change of stations that report in both months; ``network_effect``
+    is the rest, which comes from stations joining or leaving. Months whose previous month is not among
+    ``gaps`` (see ``exposure_gap``) are left out.
+    """
+    reported = station_months.filter(F.col("ground_pm25").isNotNull())
+    # Every value counts in its own month and, as the one before, in the next.
+    uses = F.array(
+        F.struct("month", F.col("ground_pm25").alias("now"), F.lit(None).cast("double").alias("before")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(None).cast("double").alias("now"), F.col("ground_pm25").alias("before")),
+    )
+    pairs = reported.select("region_id", "registry_file", "sheet_row", F.inline(uses))
+    pairs = pairs.groupBy("region_id", "month", "registry_file", "sheet_row").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    here, there = F.col("now").isNotNull(), F.col("before").isNotNull()
+    stations = pairs.groupBy("region_id", "month").agg(
+        F.avg(F.col("now") - F.col("before")).alias("same_station_change"),
+        F.count_if(here & there).alias("n_both"),
+        F.count_if(here & ~there).alias("n_joined"),
+        F.count_if(there & ~here).alias("n_left"),
+    )
+    before = gaps.select("region_id", F.add_months("month", 1).alias("month"), F.col("station_pm25").alias("_station"), F.col("exposure_pm25").alias("_exposure"))
+    found = gaps.join(before, ["region_id", "month"]).join(stations, ["region_id", "month"], "left")
+    change = F.col("station_pm25") - F.col("_station")
+    return found.select(
+        "region_id",
+        "month",
+        change.alias("reported_change"),
+        "same_station_change",
+        (change - F.col("same_station_change")).alias("network_effect"),
+        (F.col("exposure_pm25") - F.col("_exposure")).alias("exposure_change"),
+        *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_both", "n_joined", "n_left")),
+    )
+
+
+def explain_reported_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a city's reported PM2.5 moved because its air changed or because its stations did."""
+    out = work_dir(spark, "explain_reported_change")
+    gaps = exposure_gap(spark, Deliveries(tables_dir, CITIES_AND_TOWNS), out)
+    return split_changes(spark.read.parquet(f"{out}/station_months"), gaps)
+
+
 def people_under_cells(people: DataFrame, population_grids: DataFrame, satellite_grids: DataFrame) -> DataFrame:
     """People living under each satellite cell, for every pair of grids of one region.
 
