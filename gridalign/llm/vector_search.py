@@ -62,6 +62,14 @@ class InvertedFiles:
         return total
 
 
+def most_alike(likeness: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` highest values in ascending order; of equal ones the first are taken."""
+    least = np.partition(likeness, -n)[-n]
+    above = likeness > least
+    above[np.flatnonzero(likeness == least)[: n - np.count_nonzero(above)]] = True
+    return np.flatnonzero(above)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` nearest found to each query among all other rows of ``vectors(vec_id, embedding)``.
 
@@ -97,8 +105,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             asked = _units(queries["embedding"])
             depth = min(len(ids), max(RERANKED_LEAST, int(RERANKED * len(ids))) + 1)
             for query, unit, order in zip(queries["vec_id"], asked, pivot_order(asked, pivots, length)):
-                near = np.argpartition(-files.likeness(order), depth - 1)[:depth]
-                near = np.sort(near[ids[near] != query])
+                near = most_alike(files.likeness(order), depth)
+                near = near[ids[near] != query]
                 score = np.einsum("ij,j->i", units[near], unit)
                 best = np.argsort(-score, kind="stable")[:k]
                 found["query_id"].append(np.full(len(best), query))
