@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|=)*+)(?:>|\Z)""",
+    re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -24,6 +26,7 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+ALONE = VOID | RAW  # never hold elements
 HIDDEN = frozenset("head title script style template noscript iframe noembed noframes datalist audio video canvas object".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr menu".split())
 BLOCKS = SPACED | frozenset(
@@ -45,7 +48,9 @@ ENDS = {
     "tfoot": ({"caption", "thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 }
-MAX_DEPTH = 150  # elements nested deeper are kept side by side
+MAX_DEPTH = 150  # what elements nested deeper hold is kept side by side
+WIDE_CELL = 80  # longer cells don't widen their column
+ALIGNED_WIDTH = 400  # columns that would start further right follow the cell before them
 
 
 @dataclass
@@ -58,23 +63,33 @@ class Element:
 
 
 def parse(source: str) -> Element:
-    """The page's tree. Anything that isn't a tag is text; unmatched end tags are ignored."""
+    """The page's tree. Anything that isn't a tag is text; unmatched end tags and a tag cut off by the page's end are ignored."""
     root = Element("#page")
     open_: list[Element] = [root]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of open elements, by tag
+
+    def start(element: Element) -> None:
+        open_[-1].children.append(element)
+        if len(open_) >= MAX_DEPTH and _shown(element):
+            # What it holds goes on beside it. Hidden elements keep theirs, as nobody descends into them.
+            element = Element(element.tag, element.attributes, open_[-1].children)
+        places[element.tag].append(len(open_))
+        open_.append(element)
 
     def end(tags: set[str], shields: set[str]) -> None:
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in tags:
-                del open_[i:]
-                return
-            if open_[i].tag in shields:
-                return
+        innermost = max((places[t][-1] for t in tags if places[t]), default=0)
+        if innermost and all(not places[t] or places[t][-1] <= innermost for t in shields):
+            for element in open_[innermost:]:
+                places[element.tag].pop()
+            del open_[innermost:]
 
     at = 0
     while match := TOKEN.search(source, at):
         if match.start() > at:
             open_[-1].children.append(html.unescape(source[at : match.start()]))
         at = match.end()
+        if at == len(source) and source[-1] != ">":
+            break
         tag = (match[2] or "").lower()
         if not tag:
             continue
@@ -89,19 +104,18 @@ def parse(source: str) -> Element:
         if tag in ENDS:
             end(*ENDS[tag])
         if tag in ("td", "th") and open_[-1].tag in ("table", "thead", "tbody", "tfoot"):
-            row = Element("tr")
-            open_[-1].children.append(row)
-            open_.append(row)
+            start(Element("tr"))
         attributes = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(match[3])} if match[3] else {}
         element = Element(tag, attributes)
+        if tag not in ALONE:
+            start(element)
+            continue
         open_[-1].children.append(element)
         if tag in RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I).search(source, at)
             body = source[at : close.start()]
             element.children.append(html.unescape(body) if tag in ("textarea", "title") else body)
             at = close.end()
-        elif tag not in VOID and len(open_) < MAX_DEPTH:
-            open_.append(element)
     if at < len(source):
         open_[-1].children.append(html.unescape(source[at:]))
     return root
@@ -191,24 +205,48 @@ def _flat(element: Element) -> str:
     )
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    """Columns or rows that a cell covers; HTML itself sets the highest number."""
+    span = cell.attributes.get(name, "")
+    return min(int(span), most) if re.fullmatch(r"[1-9]\d{0,8}", span) else 1
+
+
 def _table(table: Element) -> list[str]:
     """A table's caption, and its rows with the cells of each column lined up."""
     lines: list[str] = []
-    rows: list[list[list[str]]] = []
+    rows: list[list[tuple[int, list[str]]]] = []  # each cell's column and lines
+    widths: defaultdict[int, int] = defaultdict(int)
+    covered: list[tuple[int, int, int]] = []  # columns (from, to) that cells of earlier rows cover, for how many rows
     for part in _parts(table):
-        if part.tag == "tr":
-            cells: list[list[str]] = []
-            for cell in (c for c in part.children if isinstance(c, Element) and _shown(c)):
-                span = cell.attributes.get("colspan", "")
-                cells += [render(cell), *[[]] * (min(int(span), 100) - 1 if re.fullmatch(r"[1-9]\d{0,8}", span) else 0)]
-            rows.append(cells)
-        else:
+        if part.tag != "tr":
             lines += render(part)
-    widths = [max((len(x) for r in rows if len(r) > i + 1 for x in r[i]), default=0) for i in range(max(map(len, rows), default=0))]
+            continue
+        column, cells, left = 0, [], list(reversed(covered))
+        covered = [(a, b, n - 1) for a, b, n in covered if n > 1]
+        for cell in (c for c in part.children if isinstance(c, Element) and _shown(c)):
+            while left and left[-1][0] <= column:
+                column = max(column, left.pop()[1])
+            cells.append((column, render(cell)))
+            until, down = column + _span(cell, "colspan", 1000), _span(cell, "rowspan", 65534)
+            if down > 1:
+                covered.append((column, until, down - 1))
+            column = until
+        covered.sort()
+        rows.append(cells)
+        for at, text in cells:
+            if at + 1 < column:
+                widths[at] = max([widths[at], *(len(x) for x in text if len(x) <= WIDE_CELL)])
+    begins, known = {}, 0
+    for at in sorted({at for cells in rows for at, _ in cells}):
+        begins[at] = min(known + 2 * at, ALIGNED_WIDTH)
+        known += widths[at]
     for cells in rows:
-        for i in range(max(map(len, cells), default=0)):
-            line = "  ".join((c[i] if i < len(c) else "").ljust(w) for c, w in zip(cells, widths)).rstrip()
-            lines.append(line)
+        for i in range(max((len(text) for _, text in cells), default=0)):
+            line = ""
+            for at, text in cells:
+                if i < len(text) and text[i]:
+                    line = (line + "  " if line else "").ljust(begins[at]) + text[i]
+            lines.append(line.rstrip())
     return lines
 
 

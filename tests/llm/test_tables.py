@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 
 import duckdb
 import numpy as np
@@ -96,6 +97,13 @@ def test_vector_search_of_odd_vectors(spark):
     assert vector_search.nearest(rows.filter("vec_id > 99"), F.lit(True)).count() == 0
 
 
+def test_equal_vectors_are_found_by_id(spark):
+    rows = spark.range(3_000).select(F.col("id").alias("vec_id"), F.array(F.lit(0.3), F.lit(0.4), F.lit(0.7)).alias("embedding"))
+    found = vector_search.nearest(rows, F.col("vec_id").isin(0, 3, 2_900)).collect()
+    ids = {q: [r.vec_id for r in sorted(found) if r.query_id == q] for q in (0, 3, 2_900)}
+    assert ids == {0: [1, 2, 3, 4, 5], 3: [0, 1, 2, 4, 5], 2_900: [0, 1, 2, 3, 4]}
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -106,6 +114,9 @@ def test_vector_search_of_odd_vectors(spark):
         ("<table><tr><th>name<th>n<tr><td>long name<td>1</table>", "name       n\nlong name  1"),
         ("<pre>\n a\n  b</pre>", " a\n  b"),
         ("a<br>b <b>bold</b>   c<!-- x --><span style='display: none'>no</span>", "a\nb bold c"),
+        ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>long<td>d</table>", "a     b\n      c\nlong  d"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab     c\n1   2  3"),
+        ('a<img alt="x>y">b<p title=">">c<i "d">e</i> <b cut off', "ab\n\nce"),
         ("<details><summary>more</summary>hidden</details>1 < 2 <", "more\n1 < 2 <"),
     ],
 )
@@ -118,6 +129,23 @@ def test_deep_and_unclosed_pages_do_not_fail():
     assert page_text("<table><td>x") == "x"
 
 
+def test_hidden_text_stays_hidden_at_any_depth():
+    for depth in (10, 149, 150, 5_000):
+        assert page_text("<div>" * depth + "<div hidden>no<p>no</p><div>no</div></div>yes") == "yes"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<div>", "<table><td>", "<!--", "<", "</p><p><b>", "<tr><td colspan=1000>"])
+def test_time_and_text_grow_with_the_page(part):
+    started = time.process_time()
+    text = page_text("<table>" + part * (500_000 // len(part)))
+    assert time.process_time() - started < 30 and len(text) <= 500_000
+
+
+def test_a_long_cell_does_not_pad_other_rows():
+    text = page_text("<table>" + "<tr><td>a<td>b" * 1_000 + "<tr><td>" + "w" * 10_000 + "<td>c</table>")
+    assert text.split("\n") == ["a  b"] * 1_000 + ["w" * 10_000 + "  c"]
+
+
 def test_pipeline_stages(spark, data_root):
     tables = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
