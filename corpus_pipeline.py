@@ -45,9 +45,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each of ``ids``."""
-    wanted = ids.distinct().withColumnRenamed("doc_id", "_wanted")
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each of ``ids``. Documents without an id can't be told apart by it, so all of them stay."""
+    known = docs.filter(F.col("doc_id").isNotNull()).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return known.select(*docs.columns).dropDuplicates(["doc_id"]).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 STAGES = [
