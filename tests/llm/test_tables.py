@@ -146,6 +146,16 @@ def test_a_long_cell_does_not_pad_other_rows():
     assert text.split("\n") == ["a  b"] * 1_000 + ["w" * 10_000 + "  c"]
 
 
+def test_documents_without_an_id_are_kept(spark):
+    rows = [(None, "one text", 1), (None, "another text", 2), (None, "a third", 3), (7, "one  more", 4), (8, "one more", 5), (8, "one more", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _wanted int")
+    for stage, ids in ((corpus_pipeline.drop_copies, [7]), (corpus_pipeline.drop_near_copies, [7])):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r.text for r in kept.collect() if r.doc_id is None) == ["a third", "another text", "one text"]
+        assert [r.doc_id for r in kept.collect() if r.doc_id is not None] == ids
+
+
 def test_pipeline_stages(spark, data_root):
     tables = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
