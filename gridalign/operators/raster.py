@@ -309,9 +309,9 @@ def date_raster_files(files: DataFrame, path_col: str = "path") -> DataFrame:
     name = F.element_at(F.split(path, "/"), -1)
     stem = F.regexp_replace(name, r"\.[^.]*$", "")
     year = F.regexp_extract(stem, MONTH_IN_NAME, 1)
-    month_no = F.regexp_extract(stem, MONTH_IN_NAME, 2)
+    month_no = F.regexp_extract(stem, MONTH_IN_NAME, 2).try_cast("int")
     matched = year != F.lit("")
-    valid = matched & month_no.cast("int").between(1, 12)
+    valid = matched & month_no.between(1, 12)
     status = F.when(valid, "dated").when(matched, "invalid").otherwise("undated")
-    month = F.when(valid, F.make_date(year.cast("int"), month_no.cast("int"), F.lit(1)))
+    month = F.when(valid, F.make_date(year.try_cast("int"), month_no, F.lit(1)))
     return rasters.select("file_id", path.alias("path"), month.alias("month"), status.alias("status"))

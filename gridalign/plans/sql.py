@@ -305,9 +305,9 @@ m AS (
   FROM f
 )
 SELECT file_id, path,
-       CASE WHEN y <> '' AND CAST(mo AS INTEGER) BETWEEN 1 AND 12
-            THEN make_date(CAST(y AS INTEGER), CAST(mo AS INTEGER), 1) END AS month,
-       CASE WHEN y = '' THEN 'undated' WHEN CAST(mo AS INTEGER) BETWEEN 1 AND 12 THEN 'dated' ELSE 'invalid' END AS status
+       CASE WHEN y <> '' AND TRY_CAST(mo AS INTEGER) BETWEEN 1 AND 12
+            THEN make_date(TRY_CAST(y AS INTEGER), TRY_CAST(mo AS INTEGER), 1) END AS month,
+       CASE WHEN y = '' THEN 'undated' WHEN TRY_CAST(mo AS INTEGER) BETWEEN 1 AND 12 THEN 'dated' ELSE 'invalid' END AS status
 FROM m
 """
 
