@@ -3,6 +3,7 @@
 import datetime
 
 from gridalign.operators.raster import date_raster_files
+from gridalign.plans.rasters import count_skipped
 from gridalign.sources.sinks import write_table
 
 NAMES = ["a/pm25_2023-07.tif", "a/run2_20241127.tiff", "a/pm25_2023-19.tif", "a/climatology.tif", "2024-01/mean.tif", "a/pm25_2023-07.TIF"]
@@ -21,3 +22,8 @@ def test_files_without_a_month_are_undated(spark, tmp_path):
         3: (None, "undated"),
         4: (None, "undated"),
     }
+
+
+def test_skipped_files_are_counted_by_status(spark, tmp_path):
+    found = count_skipped(date_raster_files(listing(spark, tmp_path))).collect()
+    assert {r.status: r.n_files for r in found} == {"invalid": 1, "undated": 2}
