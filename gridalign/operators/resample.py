@@ -19,10 +19,11 @@ Kernels:
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..functions.utm import to_utm
 from .overlap import overlaps
@@ -32,6 +33,8 @@ AREA_KERNELS = ("average", "sum", "min", "max", "mode", "rms", "med", "q1", "q3"
 ALL_KERNELS = ("nearest", "bilinear", *CONVOLUTION_KERNELS, *AREA_KERNELS)
 
 _RADIUS = {"cubic": 2, "cubicspline": 2, "lanczos": 3}
+TILE, MARGIN = 32, 3  # source cells along a side of a tile, and how far the widest kernel reaches out of it
+BAND = 32  # target rows that are added up in one place
 
 
 def with_reach(src_grids: DataFrame, steps: DataFrame, join_key=("region_id",)) -> DataFrame:
@@ -135,51 +138,64 @@ def bilinear(targets_of, src_grids: DataFrame, cells: DataFrame, key=("region_id
     return found[0].unionByName(found[1]).filter(F.col("value").isNotNull())
 
 
-def _kernel_weight(kernel: str, d: Column) -> Column:
+def _kernel_weight(kernel: str, d: np.ndarray) -> np.ndarray:
     """1-D kernel weight at signed distance ``d`` (in source cells)."""
-    ad = F.abs(d)
+    ad = np.abs(d)
     if kernel == "cubic":
         a = -0.5
         near = (a + 2) * ad**3 - (a + 3) * ad**2 + 1
         far = a * ad**3 - 5 * a * ad**2 + 8 * a * ad - 4 * a
-        return F.when(ad <= 1, near).when(ad < 2, far).otherwise(F.lit(0.0))
+        return np.where(ad <= 1, near, np.where(ad < 2, far, 0.0))
     if kernel == "cubicspline":
-        near = (F.lit(4.0) - 6 * ad**2 + 3 * ad**3) / 6
-        far = (F.lit(2.0) - ad) ** 3 / 6
-        return F.when(ad <= 1, near).when(ad < 2, far).otherwise(F.lit(0.0))
+        near = (4.0 - 6 * ad**2 + 3 * ad**3) / 6
+        far = (2.0 - ad) ** 3 / 6
+        return np.where(ad <= 1, near, np.where(ad < 2, far, 0.0))
     if kernel == "lanczos":
-        r = 3.0
-        px = F.lit(math.pi) * d
-        sinc = F.when(ad < 1e-12, F.lit(1.0)).otherwise(F.sin(px) / px)
-        sinc_r = F.when(ad < 1e-12, F.lit(1.0)).otherwise(F.sin(px / r) / (px / r))
-        return F.when(ad < r, sinc * sinc_r).otherwise(F.lit(0.0))
+        return np.where(ad < 3, np.sinc(d) * np.sinc(d / 3), 0.0)
     raise ValueError(f"unknown convolution kernel {kernel!r}")
 
 
-def taps(indexed: DataFrame, kernel: str) -> DataFrame:
-    """One row per (target, source tap) with its weight; taps off the source grid are dropped.
-
-    ``_contains`` marks the tap that is the source cell containing the target centre.
+def _convolve_tile(targets: pd.DataFrame, cells: pd.DataFrame, kernels) -> pd.DataFrame:
+    """The kernels' values at ``targets``, whose places all lie in one tile of the source grid ``cells`` are from."""
+    found = []
+    u, v = targets["_u"].to_numpy(), targets["_v"].to_numpy()
+    base_c, base_r = np.floor(u).astype(int), np.floor(v).astype(int)
+    for _, part in cells.groupby("month", dropna=False) if len(targets) else ():
+        row0, col0 = (targets[n].iloc[0] * TILE - MARGIN for n in ("_tile_r", "_tile_c"))
+        total, count = np.zeros((2, TILE + 2 * MARGIN, TILE + 2 * MARGIN))
+        at = part["row"].to_numpy() - row0, part["col"].to_numpy() - col0
+        np.add.at(total, at, part["value"].to_numpy())
+        np.add.at(count, at, 1)
+        values = targets.drop(columns=["_u", "_v", "_tile_r", "_tile_c"]).assign(month=part["month"].iloc[0])
+        for kernel in kernels:
+            num, den = np.zeros((2, len(targets)))
+            offsets = range(1 - _RADIUS[kernel], _RADIUS[kernel] + 1)
+            across = [_kernel_weight(kernel, u - (base_c + j)) for j in offsets]
+            for i in offsets:
+                down = _kernel_weight(kernel, v - (base_r + i))
+                for j, w in zip(offsets, across):
+                    near = base_r + i - row0, base_c + j - col0
+                    num += down * w * total[near]
+                    den += down * w * count[near]
+            values[kernel] = np.divide(num, den, out=np.full(len(targets), np.nan), where=den != 0)
+        found.append(values)
+    return pd.concat(found) if found else pd.DataFrame()
+
+
+def convolve(indexed: DataFrame, cells: DataFrame, kernels=CONVOLUTION_KERNELS, key=("region_id", "row", "col")) -> DataFrame:
+    """Warp ``cells`` with the wider kernels: (key, grid_id, month) and a column for each of ``kernels``.
+
+    The source grid is cut into tiles. Every target goes to the tile it lies in and every cell to all tiles
+    that it is near to, so both are shuffled about once, however many cells a kernel reads.
     """
-    radius = _RADIUS[kernel]
-    offsets = list(range(-radius + 1, radius + 1))
-    base_c, base_r = F.floor(F.col("_u")), F.floor(F.col("_v"))
-    pairs = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in offsets for j in offsets])
-    t = indexed.withColumns({"_c0": base_c, "_r0": base_r}).withColumn("_o", F.explode(pairs))
-    tc = (F.col("_c0") + F.col("_o.dj")).cast("int")
-    tr = (F.col("_r0") + F.col("_o.di")).cast("int")
-    wu = _kernel_weight(kernel, F.col("_u") - tc)
-    wv = _kernel_weight(kernel, F.col("_v") - tr)
-    containing = (tc == F.floor(F.col("_u") + 0.5)) & (tr == F.floor(F.col("_v") + 0.5))
-    t = t.withColumns({"_tc": tc, "_tr": tr})
-    t = t.filter((F.col("_tc") >= 0) & (F.col("_tc") < F.col("_sw")) & (F.col("_tr") >= 0) & (F.col("_tr") < F.col("_sh")))
-    return t.withColumns({"_w": wu * wv, "_contains": containing}).filter((F.col("_w") != 0) | F.col("_contains"))
-
-
-def convolve(indexed: DataFrame, cells: DataFrame, kernel: str, key=("region_id", "row", "col")) -> DataFrame:
-    """Warp ``cells`` with a wider kernel; columns and absent targets are as for ``bilinear``."""
-    found = _weighted(taps(indexed, kernel).select(*key, "grid_id", "_tr", "_tc", "_w", "_contains"), cells, key, needs_centre=False)
-    return found.filter(F.col("value").isNotNull())
+    tile = {"_tile_r": F.floor(F.col("_v") / TILE), "_tile_c": F.floor(F.col("_u") / TILE)}
+    targets = indexed.filter(F.col("_u").isNotNull() & F.col("_v").isNotNull()).select(*key, "grid_id", "_u", "_v", *[t.alias(n) for n, t in tile.items()])
+    near = cells.filter(F.col("value").isNotNull()).select("grid_id", "month", "row", "col", "value")
+    for name, at in (("_tile_r", "row"), ("_tile_c", "col")):
+        near = near.withColumn(name, F.explode(F.sequence(F.floor((F.col(at) - MARGIN) / TILE), F.floor((F.col(at) + MARGIN - 1) / TILE))))
+    schema = StructType([*targets.select(*key, "grid_id").schema, cells.schema["month"], *[StructField(k, DoubleType()) for k in kernels]])
+    by = ["grid_id", *tile]
+    return targets.groupBy(*by).cogroup(near.groupBy(*by)).applyInPandas(lambda t, c: _convolve_tile(t, c, kernels), schema)
 
 
 def _weighted(weights: DataFrame, cells: DataFrame, key, needs_centre: bool) -> DataFrame:
@@ -242,5 +258,10 @@ def area_kernels(rectangles: DataFrame, kernels=AREA_KERNELS) -> DataFrame:
         "q1": F.percentile(v, 0.25),
         "q3": F.percentile(v, 0.75),
     }
-    shared = overlaps(rectangles).withColumnsRenamed({"t_row": "row", "t_col": "col"})
-    return shared.groupBy("region_id", "grid_id", "row", "col").agg(*[found[k].alias(k) for k in kernels])
+    # Source cells are shuffled once, to the bands of target rows they touch; all that follows stays in its task.
+    low, high = F.least("v0", "v1"), F.greatest("v0", "v1")
+    first, last = F.greatest(low, F.lit(0.0)), F.least(high, F.col("height").cast("double"))
+    touched = rectangles.filter((high > 0) & (low < F.col("height"))).withColumn("_band", F.explode(F.sequence(F.floor(first / BAND), F.floor(last / BAND))))
+    shared = overlaps(touched.repartition("region_id", "grid_id", "_band")).filter(F.floor(F.col("t_row") / BAND) == F.col("_band"))
+    shared = shared.withColumnsRenamed({"t_row": "row", "t_col": "col"})
+    return shared.groupBy("region_id", "grid_id", "_band", "row", "col").agg(*[found[k].alias(k) for k in kernels]).drop("_band")

@@ -354,6 +354,13 @@ def align_stations(spark: SparkSession, tables_dir: str, out_dir: str, resolutio
     )
 
 
+def aligned_grids(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clipped PM2.5 and population grids that ``align_stations`` wrote to ``out_dir``."""
+    cell = "row int, col int, value double, region_id string"
+    concentration = spark.read.schema(f"grid_id string, month date, {cell}").parquet(f"{out_dir}/aligned_concentration")
+    return concentration, spark.read.schema(f"grid_id string, {cell}").parquet(f"{out_dir}/aligned_population")
+
+
 def align_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the station-month table for all regions; return the written table."""
     out = work_dir(spark, "align_station_months")
@@ -461,27 +468,31 @@ def reproject_with_kernels(spark, tables_dir, kernels=RS.ALL_KERNELS) -> DataFra
     """Population warped onto each region's common grid with each named kernel, stacked by kernel.
 
     The target positions and the masked source cells are written once to the work folder and shared by
-    the kernels. All area kernels come from one pass over the cells.
+    the kernels. All convolution kernels come from one pass over the targets, all area kernels from one
+    over the cells.
     """
     out_dir = work_dir(spark, "reproject_kernels")
     grids = write_table(RG.region_grids(RG.ward_parts(spark, tables_dir)), f"{out_dir}/grids")
     sources = RG.population_grids(spark, tables_dir)
     cells = write_table(RG.masked_population_cells(spark, tables_dir), f"{out_dir}/cells")
-    by_area = [k for k in kernels if k in RS.AREA_KERNELS]
+    by_area, wider = ([k for k in kernels if k in group] for group in (RS.AREA_KERNELS, RS.CONVOLUTION_KERNELS))
+    place = ["region_id", "grid_id", "row", "col"]
     out = []
-    if len(by_area) < len(kernels):
-        idx = write_table(RS.source_index(_targets(grids), sources), f"{out_dir}/targets")
-        for k in kernels:
-            if k == "nearest":
-                out.append(RS.nearest(idx, cells).withColumn("kernel", F.lit(k)))
-            elif k == "bilinear":
-                out.append(_warp(sources, cells, grids).withColumn("kernel", F.lit(k)))
-            elif k in RS.CONVOLUTION_KERNELS:
-                out.append(RS.convolve(idx, cells, k).withColumn("kernel", F.lit(k)))
+    if wider or "nearest" in kernels:
+        # Only the places in the source grid; they are written so that no filter repeats the projection.
+        idx = RS.source_index(_targets(grids), sources).select(*place, "_u", "_v", "_sw", "_sh")
+        idx = write_table(idx, f"{out_dir}/targets")
+    if "nearest" in kernels:
+        out.append(RS.nearest(idx, cells).withColumn("kernel", F.lit("nearest")))
+    if "bilinear" in kernels:
+        out.append(_warp(sources, cells, grids).withColumn("kernel", F.lit("bilinear")))
+    if wider:
+        found = RS.convolve(idx, cells, wider)
+        out.append(found.unpivot(place, wider, "kernel", "value").filter(F.col("value").isNotNull()))
     if by_area:
         rectangles = write_table(RS.projected_cells(cells, sources, grids), f"{out_dir}/rectangles")
         found = RS.area_kernels(rectangles, by_area)
-        out.append(found.unpivot(["region_id", "grid_id", "row", "col"], by_area, "kernel", "value"))
+        out.append(found.unpivot(place, by_area, "kernel", "value"))
     columns = ["region_id", "grid_id", "kernel", "row", "col", "value"]
     return reduce(DataFrame.unionByName, [found.select(*columns) for found in out])
 
