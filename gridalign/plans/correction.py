@@ -60,6 +60,5 @@ def correct_satellite_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, out = Deliveries(tables_dir, CITIES_AND_TOWNS), work_dir(spark, "correct_satellite_bias")
     training = write_training_table(spark, tables, out)
     write_table(bias.held_out_errors(training), f"{out}/held_out_errors")
-    types = "grid_id string, month date, row int, col int, value double, region_id string"
-    cells = spark.read.schema(types).parquet(f"{out}/aligned_concentration")
+    cells, _ = A.aligned_grids(spark, out)
     return write_table(correct_cells(cells, training), f"{out}/corrected_concentration")

@@ -22,12 +22,17 @@ def one_grid_each(cells: DataFrame, key) -> DataFrame:
     return cells.groupBy(*key).agg(F.min_by("value", "grid_id").alias("value"))
 
 
+def with_people(pm25: DataFrame, people: DataFrame) -> DataFrame:
+    """(region_id, row, col, month, pm25, people) of the cells that both grids have a value in."""
+    people = one_grid_each(people, ("region_id", "row", "col"))
+    pm25 = one_grid_each(pm25, ("region_id", "row", "col", "month"))
+    return pm25.withColumnRenamed("value", "pm25").join(people.withColumnRenamed("value", "people"), ["region_id", "row", "col"])
+
+
 def exposed_cells(spark: SparkSession, tables: Deliveries, r: A.Regions, out_dir: str) -> DataFrame:
-    """(region_id, row, col, month, pm25, people) of all mask cells with both values, on the uncropped grid."""
+    """``with_people`` for all mask cells, on the uncropped grid."""
     people = A.scaled_population(spark, tables, r.grids, out_dir)[0]
-    people = one_grid_each(people.join(r.mask, ["region_id", "row", "col"], "left_semi"), ("region_id", "row", "col"))
-    pm25 = one_grid_each(A.warp_concentration(spark, tables, r.grids, r.mask), ("region_id", "row", "col", "month"))
-    return pm25.withColumnRenamed("value", "pm25").join(people.withColumnRenamed("value", "people"), ["region_id", "row", "col"])
+    return with_people(A.warp_concentration(spark, tables, r.grids, r.mask), people.join(r.mask, ["region_id", "row", "col"], "left_semi"))
 
 
 def exposure(cells: DataFrame, places: DataFrame, key) -> DataFrame:
@@ -60,10 +65,8 @@ def exposure_gap(spark: SparkSession, tables: Deliveries, out_dir: str) -> DataF
     A positive gap means that the stations understate what people breathe.
     """
     stations = write_table(A.align_stations(spark, tables, out_dir=out_dir), f"{out_dir}/station_months")
-    read = spark.read.parquet
-    r = A.Regions(*(read(f"{out_dir}/{name}") for name in ("parts", "grids", "mask", "windows")))
-    cells = exposed_cells(spark, tables, r, f"{out_dir}/exposure")
-    months = r.grids.select("region_id").join(A.region_months(spark, tables), "region_id")
+    cells = with_people(*A.aligned_grids(spark, out_dir))
+    months = spark.read.parquet(f"{out_dir}/grids").select("region_id").join(A.region_months(spark, tables), "region_id")
     reported = stations.filter(F.col("ground_pm25").isNotNull()).groupBy("region_id", "month")
     reported = reported.agg(F.count(F.lit(1)).alias("n_stations"), F.avg("ground_pm25").alias("station_pm25"))
     found = exposure(cells, months, ("region_id", "month")).join(reported, ["region_id", "month"], "left")

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gridalign.plans import exposure
+from gridalign.sources.tables import CITIES_AND_TOWNS, Deliveries
 
 
 def test_exposure_weighs_by_people(spark):
@@ -14,6 +15,13 @@ def test_exposure_weighs_by_people(spark):
     assert found == {"a": (40.0, 62.5), "b": (0.0, None), "c": (0.0, None)}
 
 
+def test_exposure_reads_the_aligned_grids(spark, data_root, tmp_path):
+    """Population is warped once, for the stations and the people alike."""
+    tables = Deliveries(os.path.join(data_root, "sf0.001"), CITIES_AND_TOWNS)
+    assert exposure.exposure_gap(spark, tables, str(tmp_path)).filter("population > 0").count() > 0
+    assert len(list(tmp_path.rglob("warped_population"))) == 1
+
+
 def test_single_wards_are_their_city(spark, data_root):
     """Where a region has one polygon, its ward breathes what the city does."""
     tables = os.path.join(data_root, "sf0.001")
