@@ -65,12 +65,14 @@ def grid_cells(grids: DataFrame, key: str = "region_id", partitions: int | None
     """Every (row, col) of each grid with its centre (x, y).
 
     Rows are exploded and redistributed by (key, row) before the columns, so a
-    large grid spreads over all tasks instead of growing inside one.
+    large grid spreads over all tasks instead of growing inside one. Their number is
+    set, because Spark would merge partitions of rows that are small before they grow.
     """
     rows = grids.select(
         key, "a", "c", "e", "f", "width", F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("row")
     )
-    rows = rows.repartition(partitions, key, "row") if partitions else rows.repartition(key, "row")
+    partitions = partitions or int(grids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(partitions, key, "row")
     cells = rows.select(key, "a", "c", "e", "f", "row", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col"))
     return cells.select(
         key,
