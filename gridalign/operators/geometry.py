@@ -265,9 +265,13 @@ def spans_in_regions(part_spans: DataFrame, region_key=("region_id",), grid_ids=
 
 
 def cells_of_spans(spans: DataFrame) -> DataFrame:
-    """One row (.., row, col) for each cell of the spans."""
+    """One row (.., row, col) for each cell of the spans.
+
+    The spans are dealt to a set number of tasks: Spark would leave them in a few, since they are small.
+    """
     others = [c for c in spans.columns if c != "spans"]
-    return spans.select(*others, F.inline("spans")).select(*others, F.explode(F.sequence("first", "last")).alias("col"))
+    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(partitions, *others).select(*others, F.inline("spans")).select(*others, F.explode(F.sequence("first", "last")).alias("col"))
 
 
 def project_parts(parts: DataFrame, project, key=("region_id", "part_id")) -> DataFrame:

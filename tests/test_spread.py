@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from gridalign.operators import geometry as G
 from gridalign.operators import grid as GR
 
 
@@ -13,3 +14,9 @@ def test_grid_cells_are_spread(spark):
     grid = spark.createDataFrame([("r", 100.0, 0.0, -100.0, 0.0, 50, 60)], "region_id string, a double, c double, e double, f double, width int, height int")
     cells = GR.grid_cells(grid)
     assert cells.count() == 3000 and tasks(cells) > 4
+
+
+def test_cells_of_spans_are_spread(spark):
+    spans = spark.range(60).selectExpr("'r' AS region_id", "CAST(id AS int) AS row", "array(named_struct('first', 3, 'last', 52)) AS spans").coalesce(1)
+    cells = G.cells_of_spans(spans)
+    assert cells.count() == 3000 and tasks(cells) > 4
