@@ -268,10 +268,17 @@ def cells_of_spans(spans: DataFrame) -> DataFrame:
     """One row (.., row, col) for each cell of the spans.
 
     The spans are dealt to a set number of tasks: Spark would leave them in a few, since they are small.
+    They are dealt in turn, because Spark drops a repartitioning by columns that they are already placed by.
     """
     others = [c for c in spans.columns if c != "spans"]
     partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spans.repartition(partitions, *others).select(*others, F.inline("spans")).select(*others, F.explode(F.sequence("first", "last")).alias("col"))
+    return spans.repartition(partitions).select(*others, F.inline("spans")).select(*others, F.explode(F.sequence("first", "last")).alias("col"))
+
+
+def cells_in_spans(cells: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of ``cells`` whose ``col`` lies in the spans of their grid row, which has one row in ``spans``."""
+    inside = F.exists("spans", lambda s: F.col("col").between(s["first"], s["last"]))
+    return cells.join(spans, [c for c in spans.columns if c != "spans"]).filter(inside).select(*cells.columns)
 
 
 def project_parts(parts: DataFrame, project, key=("region_id", "part_id")) -> DataFrame:

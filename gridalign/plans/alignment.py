@@ -28,7 +28,10 @@ from . import regions as RG
 
 @dataclass
 class Regions:
-    """Per-region building blocks shared by the alignment queries."""
+    """Per-region building blocks shared by the alignment queries.
+
+    ``mask`` holds the cells inside the boundary as runs, one row for each grid row: (region_id, row, spans).
+    """
 
     parts: DataFrame
     grids: DataFrame
@@ -50,7 +53,7 @@ def regions_of(
     if out_dir is not None:
         parts = write_table(parts, f"{out_dir}/parts")
         grids = write_table(grids, f"{out_dir}/grids")
-    mask = RG.boundary_mask(parts, grids)
+    mask = RG.boundary_spans(parts, grids)
     windows = GR.nonempty(RG.crop_windows(parts, grids))
     if out_dir is not None:
         mask = write_table(mask, f"{out_dir}/mask")
@@ -58,12 +61,12 @@ def regions_of(
     return Regions(parts, grids, mask, windows)
 
 
-def _targets(grids: DataFrame, cells: DataFrame | None = None) -> DataFrame:
-    """Target cell centres (metres and degrees); all grid cells, or only ``cells`` (region_id, row, col)."""
-    if cells is None:
+def _targets(grids: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """Target cell centres (metres and degrees); all grid cells, or only those of ``spans`` (region_id, row, spans)."""
+    if spans is None:
         return GR.grid_cells_lonlat(grids)
     g = grids.select("region_id", "epsg", "a", "c", "e", "f")
-    t = cells.join(g, "region_id").select(
+    t = G.cells_of_spans(spans.join(g, "region_id")).select(
         "region_id",
         "row",
         "col",
@@ -153,7 +156,7 @@ def scaled_population(spark, tables_dir, grids: DataFrame, out_dir: str) -> tupl
 def aligned_population(spark, tables_dir, r: Regions, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Total-preserving population on each region's cropped grid, and the per-region totals."""
     scaled, fac = scaled_population(spark, tables_dir, r.grids, out_dir)
-    return crop(scaled.join(r.mask, ["region_id", "row", "col"], "left_semi"), r.windows), fac
+    return crop(G.cells_in_spans(scaled, r.mask), r.windows), fac
 
 
 def align_to_regions(stations: DataFrame, r: Regions) -> DataFrame:
@@ -206,7 +209,8 @@ def station_samples(spark, tables_dir, r: Regions, conc: DataFrame, pop: DataFra
     Station pixels are rounded on the cropped grid. The cell tables are first
     inner-joined to the (small) station pixels, and only that result is
     left-joined back, so no large table sits on the preserved side of a join.
-    Stations off every grid have empty samples.
+    The pixels are written first, so that Spark knows how few they are and sends
+    them to the cells. Stations off every grid have empty samples.
     """
     w = r.windows.select("region_id", "width", "height", "c", "f", "a", "e")
     s = stations.join(w, "region_id", "left")
@@ -215,6 +219,7 @@ def station_samples(spark, tables_dir, r: Regions, conc: DataFrame, pop: DataFra
     on_grid = GR.on_grid(F.col("row"), F.col("col"), F.col("width"), F.col("height"))
     s = s.withColumn("on_grid", F.coalesce(on_grid, F.lit(False)))
     pix = s.select("registry_file", "sheet_row", "station_id", "region_id", "row", "col", "on_grid")
+    pix = write_table(pix, f"{work_dir(spark, 'station-pixels')}/pixels")
     key = ["region_id", "row", "col"]
     pix_b = pix.filter("on_grid").select(*key).distinct()
     conc_hit = conc.join(pix_b, key).groupBy(*key, "month").agg(F.min_by("value", "grid_id").alias("satellite_pm25"))

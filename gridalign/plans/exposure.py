@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import geometry as G
 from ..operators import overlap
 from ..session import work_dir
 from ..sources.sinks import write_table
@@ -32,7 +33,7 @@ def with_people(pm25: DataFrame, people: DataFrame) -> DataFrame:
 def exposed_cells(spark: SparkSession, tables: Deliveries, r: A.Regions, out_dir: str) -> DataFrame:
     """``with_people`` for all mask cells, on the uncropped grid."""
     people = A.scaled_population(spark, tables, r.grids, out_dir)[0]
-    return with_people(A.warp_concentration(spark, tables, r.grids, r.mask), people.join(r.mask, ["region_id", "row", "col"], "left_semi"))
+    return with_people(A.warp_concentration(spark, tables, r.grids, r.mask), G.cells_in_spans(people, r.mask))
 
 
 def exposure(cells: DataFrame, places: DataFrame, key) -> DataFrame:

@@ -99,9 +99,14 @@ def ward_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
     return G.cells_of_spans(ward_spans(parts, grids))
 
 
+def boundary_spans(parts: DataFrame, grids: DataFrame) -> DataFrame:
+    """Runs of common-grid cells whose centre is inside the projected boundary: (region_id, row, spans)."""
+    return G.spans_in_regions(ward_spans(parts, grids))
+
+
 def boundary_mask(parts: DataFrame, grids: DataFrame) -> DataFrame:
     """(region_id, row, col) of common-grid cells whose centre is inside the projected boundary."""
-    return G.cells_of_spans(G.spans_in_regions(ward_spans(parts, grids)))
+    return G.cells_of_spans(boundary_spans(parts, grids))
 
 
 def crop_windows(parts: DataFrame, grids: DataFrame) -> DataFrame:

@@ -20,3 +20,18 @@ def test_cells_of_spans_are_spread(spark):
     spans = spark.range(60).selectExpr("'r' AS region_id", "CAST(id AS int) AS row", "array(named_struct('first', 3, 'last', 52)) AS spans").coalesce(1)
     cells = G.cells_of_spans(spans)
     assert cells.count() == 3000 and tasks(cells) > 4
+
+
+def test_spans_already_placed_by_row_are_spread(spark):
+    """Spans come out of a grouping by region and row, whose few small partitions Spark merges."""
+    parts = spark.range(60).selectExpr("'r' AS region_id", "CAST(id AS int) AS row", "array(named_struct('first', 3, 'last', 52)) AS spans")
+    cells = G.cells_of_spans(G.spans_in_regions(parts.repartition("region_id", "row")))
+    assert cells.count() == 3000 and tasks(cells) > 4
+
+
+def test_cells_in_spans_are_kept_once(spark):
+    spans = spark.sql("SELECT 'r' AS region_id, 1 AS row, array(named_struct('first', 2, 'last', 3), named_struct('first', 6, 'last', 6)) AS spans")
+    cells = spark.range(20).selectExpr("CAST(id % 10 AS int) AS col", "'r' AS region_id", "CAST(id DIV 10 AS int) AS row", "id AS value")
+    found = G.cells_in_spans(cells, spans)
+    assert found.columns == cells.columns
+    assert sorted((r.row, r.col) for r in found.collect()) == [(1, 2), (1, 3), (1, 6)]
