@@ -328,6 +328,11 @@ def station_satellite_samples(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def write_by_region(cells: DataFrame, path: str) -> DataFrame:
+    """Write a folder for each region. Its cells are brought together first, or every task would write a file for every region."""
+    return write_table(cells.hint("rebalance", "region_id"), path, ["region_id"])
+
+
 def align_stations(spark: SparkSession, tables_dir: str, out_dir: str, resolution: float = config.RESOLUTION_M) -> DataFrame:
     """The station-month table for all regions.
 
@@ -335,8 +340,8 @@ def align_stations(spark: SparkSession, tables_dir: str, out_dir: str, resolutio
     of the alignment, and reading them back keeps the final plan short.
     """
     r = regions_of(spark, tables_dir, resolution, out_dir)
-    conc = write_table(aligned_concentration(spark, tables_dir, r), f"{out_dir}/aligned_concentration", ["region_id"])
-    pop = write_table(aligned_population(spark, tables_dir, r, out_dir)[0], f"{out_dir}/aligned_population", ["region_id"])
+    conc = write_by_region(aligned_concentration(spark, tables_dir, r), f"{out_dir}/aligned_concentration")
+    pop = write_by_region(aligned_population(spark, tables_dir, r, out_dir)[0], f"{out_dir}/aligned_population")
     stations = write_table(alignment_stations(spark, tables_dir, r), f"{out_dir}/stations")
     samples = station_samples(spark, tables_dir, r, conc, pop, stations)
     table = join_ground(samples, RG.stations_frame(spark, tables_dir), ground_means(spark, tables_dir))

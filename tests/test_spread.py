@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gridalign.operators import geometry as G
 from gridalign.operators import grid as GR
+from gridalign.plans.alignment import write_by_region
 
 
 def tasks(cells):
@@ -35,3 +36,9 @@ def test_cells_in_spans_are_kept_once(spark):
     found = G.cells_in_spans(cells, spans)
     assert found.columns == cells.columns
     assert sorted((r.row, r.col) for r in found.collect()) == [(1, 2), (1, 3), (1, 6)]
+
+
+def test_a_region_is_written_by_few_tasks(spark, tmp_path):
+    cells = spark.range(0, 400, numPartitions=20).selectExpr("concat('r', id % 5) AS region_id", "CAST(id AS int) AS row", "1.0 AS value")
+    assert write_by_region(cells, str(tmp_path / "cells")).count() == 400
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 5
