@@ -336,15 +336,16 @@ def write_by_region(cells: DataFrame, path: str) -> DataFrame:
 def align_stations(spark: SparkSession, tables_dir: str, out_dir: str, resolution: float = config.RESOLUTION_M) -> DataFrame:
     """The station-month table for all regions.
 
-    The region tables and the aligned grids are written to ``out_dir`` first: they are the saved rasters
-    of the alignment, and reading them back keeps the final plan short.
+    The region tables, the aligned grids and the ground means are written to ``out_dir`` first: the grids are
+    the saved rasters of the alignment, and reading them back keeps the final plan short.
     """
     r = regions_of(spark, tables_dir, resolution, out_dir)
     conc = write_by_region(aligned_concentration(spark, tables_dir, r), f"{out_dir}/aligned_concentration")
     pop = write_by_region(aligned_population(spark, tables_dir, r, out_dir)[0], f"{out_dir}/aligned_population")
     stations = write_table(alignment_stations(spark, tables_dir, r), f"{out_dir}/stations")
     samples = station_samples(spark, tables_dir, r, conc, pop, stations)
-    table = join_ground(samples, RG.stations_frame(spark, tables_dir), ground_means(spark, tables_dir))
+    means = write_table(ground_means(spark, tables_dir), f"{out_dir}/ground_means")
+    table = join_ground(samples, RG.stations_frame(spark, tables_dir), means)
     return table.select(
         "station_id",
         "month",
@@ -431,7 +432,7 @@ def alignment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     dropped = align_to_regions(flagged.filter(~F.col("_flag_missing_coords") & F.col("_flag_duplicate_station")), r)
     n_dupe = write_table(dropped.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_duplicate_dropped")), f"{out}/duplicates")
     ground = (
-        ground_means(spark, tables_dir)
+        read(f"{out}/ground_means")
         .withColumnRenamed("location_id", "station_id")
         .join(station_region, "station_id")
         .groupBy("region_id")
