@@ -24,10 +24,14 @@ def one_grid_each(cells: DataFrame, key) -> DataFrame:
 
 
 def with_people(pm25: DataFrame, people: DataFrame) -> DataFrame:
-    """(region_id, row, col, month, pm25, people) of the cells that both grids have a value in."""
-    people = one_grid_each(people, ("region_id", "row", "col"))
-    pm25 = one_grid_each(pm25, ("region_id", "row", "col", "month"))
-    return pm25.withColumnRenamed("value", "pm25").join(people.withColumnRenamed("value", "people"), ["region_id", "row", "col"])
+    """(region_id, row, col, month, pm25, people) of the cells that both grids have a value in.
+
+    All months of a cell are brought to one place, where choosing the grid and the join both find them.
+    """
+    place = ["region_id", "row", "col"]
+    people = one_grid_each(people.repartition(*place), place)
+    pm25 = one_grid_each(pm25.repartition(*place), [*place, "month"])
+    return pm25.withColumnRenamed("value", "pm25").join(people.withColumnRenamed("value", "people"), place)
 
 
 def exposed_cells(spark: SparkSession, tables: Deliveries, r: A.Regions, out_dir: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_single_wards_are_their_city(spark, data_root):
     assert both["exposure_pm25"].dropna().tolist() == pytest.approx(both["exposure_pm25_city"].dropna().tolist())
     gap = cities.dropna(subset=["gap"])
     assert (gap["gap"] - (gap["exposure_pm25"] - gap["station_pm25"])).abs().max() == pytest.approx(0) and (cities["n_stations"] >= 0).all()
+
+
+def test_months_of_a_cell_move_once(spark, capsys):
+    """Choosing the first grid and joining the people take one shuffle of the PM2.5 cells, not two."""
+    cell = "region_id string, grid_id string, row int, col int, value double"
+    pm25 = spark.createDataFrame([("r", g, 0, 0, v, m) for g, v, m in (("b", 9.0, 1), ("a", 5.0, 1), ("a", 7.0, 2))], f"{cell}, month int")
+    found = exposure.with_people(pm25, spark.createDataFrame([("r", "p", 0, 0, 3.0), ("r", "p", 0, 1, 4.0)], cell))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert sorted((r.month, r.pm25, r.people) for r in found.collect()) == [(1, 5.0, 3.0), (2, 7.0, 3.0)]
