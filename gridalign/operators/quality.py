@@ -64,6 +64,19 @@ def add_duplicate_flag(df: DataFrame, name: str, keys: Sequence[str], order_by:
     return ranked.withColumn(name, F.col("_later") | (F.row_number().over(among_firsts) > 1)).drop("_task", "_later")
 
 
+def first_of_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Only the rows that ``add_duplicate_flag`` leaves unflagged, for jobs that don't use the others.
+
+    Spark drops the later rows of each task before the shuffle, so here too no task sorts all rows of a
+    frequent key, and the rows are shuffled once.
+    """
+    existing = [k for k in keys if k in df.columns]
+    if not existing:
+        return df
+    order = Window.partitionBy(*existing).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return df.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") == 1).drop("_place")
+
+
 def flag_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith(FLAG_PREFIX)]
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.parse import parse_decimal, parse_utc_timestamp
-from .quality import add_duplicate_flag, flag_missing, flag_out_of_bbox, flag_out_of_range
+from .quality import add_duplicate_flag, first_of_duplicates, flag_missing, flag_out_of_bbox, flag_out_of_range
 
 STATION_ORDER = ("registry_file", "sheet_row")
 READING_ORDER = ("source_file", "line_no")
-READING_KEYS = ("location_id", "date", "parameter")  # equal in duplicates
+READING_KEYS = ("date", "location_id", "parameter")  # equal in duplicates; times differ most, so sorting compares them first
 
 STATION_COLUMNS = (
     "station_id",
@@ -121,9 +121,16 @@ def flag_readings(
     return add_duplicate_flag(flag_reading_values(readings, bbox, value_range), "_flag_duplicate", READING_KEYS, order_by)
 
 
-def validate_readings(raw: DataFrame, bbox: dict | None = None) -> DataFrame:
-    """PM2.5 readings, typed and flagged, exact repeats included."""
-    return flag_readings(type_readings(filter_pm25(raw)), bbox)
+def validate_readings(raw: DataFrame, bbox: dict | None = None, duplicates: bool = True) -> DataFrame:
+    """PM2.5 readings, typed and flagged, exact repeats included.
+
+    Without ``duplicates``, the rows that would be flagged as such are left out, which costs less.
+    """
+    readings = type_readings(filter_pm25(raw))
+    if duplicates:
+        return flag_readings(readings, bbox)
+    firsts = first_of_duplicates(readings, READING_KEYS, READING_ORDER)
+    return flag_reading_values(firsts, bbox).withColumn("_flag_duplicate", F.lit(False))
 
 
 def usable_stations(flagged: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ def correct_cells(cells: DataFrame, training: DataFrame) -> DataFrame:
     one = F.lit(0).alias("model")
     pairs = training.select(one, "region_id", "month", "satellite_pm25", "ground_pm25")
     model = bias.learn_bias(pairs, cells.select(one, "region_id", "month").distinct()).drop("model")
+    # A row for each region and month, written so that Spark knows its size and needn't shuffle the cells to meet it.
+    model = write_table(model, f"{work_dir(cells.sparkSession, 'bias')}/model")
     found = cells.join(model, ["region_id", "month"])
     value = F.col("value")
     return found.select("region_id", "grid_id", "month", "row", "col", value.alias("satellite_pm25"), bias.corrected(value).alias("corrected_pm25"))

@@ -42,9 +42,9 @@ def ingest_readings(raw: DataFrame, out_dir: str, bbox: dict | None = None) -> R
     return ReadingIngest(flagged=flagged, metrics=metrics)
 
 
-def flagged_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagged PM2.5 readings as a lazy plan (nothing written)."""
-    return validate_readings(read_readings(spark, tables_dir))
+def flagged_readings(spark: SparkSession, tables_dir: str, duplicates: bool = True) -> DataFrame:
+    """Flagged PM2.5 readings, with or without duplicates, as a lazy plan (nothing written)."""
+    return validate_readings(read_readings(spark, tables_dir), duplicates=duplicates)
 
 
 def ingest_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def ingest_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usable_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean PM2.5 readings: no flag raised and id, value and time present."""
-    return _usable_readings(flagged_readings(spark, tables_dir))
+    return _usable_readings(flagged_readings(spark, tables_dir, duplicates=False))
 
 
 def monthly_ground_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean PM2.5 per station from clean readings, with completeness and reliability."""
-    return monthly_means(_usable_readings(flagged_readings(spark, tables_dir)))
+    return monthly_means(usable_readings(spark, tables_dir))
 
 
 def monthly_ground_means_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_nothing_to_learn_from_changes_nothing(spark):
     assert correction.correct_cells(cells, spark.createDataFrame([], PAIR)).first().corrected_pm25 == 40.0
 
 
+def test_cells_are_not_shuffled_to_be_corrected(spark, tmp_path):
+    columns = "'a' AS region_id, 'g' AS grid_id, DATE'2024-01-01' AS month, 0 AS row, CAST(id AS int) AS col, 40.0D AS value"
+    spark.range(1_000).selectExpr(*columns.split(", ")).write.parquet(str(tmp_path / "cells"))
+    found = correction.correct_cells(spark.read.parquet(str(tmp_path / "cells")), station_pairs(spark, {"a": 0.0}))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_changes_split_into_air_and_network(spark):
     values = {("s", 1): (10.0, 14.0, 15.0), ("s", 2): (20.0, 22.0, None), ("s", 3): (None, 60.0, None), ("s", 4): (None, None, None)}
     rows = [("r", *station, MONTHS[i], v) for station, series in values.items() for i, v in enumerate(series)]

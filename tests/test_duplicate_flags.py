@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from gridalign.operators.quality import add_duplicate_flag
+from gridalign.operators.quality import add_duplicate_flag, first_of_duplicates
 
 
 def test_one_row_of_a_hot_key_stays_unflagged(spark):
@@ -42,3 +42,16 @@ def test_no_task_gets_most_rows_of_a_hot_key(spark):
 def test_without_key_columns_nothing_repeats(spark):
     df = spark.createDataFrame([(1,), (1,)], "line int")
     assert [r.again for r in add_duplicate_flag(df, "again", ["station"], ["line"]).collect()] == [False, False]
+
+
+def test_firsts_are_the_unflagged_rows_after_one_shuffle(spark):
+    rows = spark.range(0, 9_000, numPartitions=16).select(
+        F.when(F.col("id") % 3 != 0, F.lit("busy")).when(F.col("id") % 5 != 0, (F.col("id") % 70).cast("string")).alias("station"),
+        (F.col("id") * 7 % 4_001).alias("line"),
+    )
+    firsts = first_of_duplicates(rows, ["station", "absent"], ["line"])
+    assert firsts.columns == rows.columns
+    expected = add_duplicate_flag(rows, "again", ["station"], ["line"]).filter("NOT again").drop("again")
+    assert sorted(map(tuple, firsts.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    plan = firsts._jdf.queryExecution().sparkPlan().toString(), firsts._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan[0] and plan[1].split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
